@@ -8,11 +8,19 @@ result DataFrame without running it, so callers can write, show or explain it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from rollsight.functions.numeric import oi_change_pct
 
 from rollsight import catalog
-from rollsight.plans import premium, screener
 from rollsight.operators import contracts
+from rollsight.plans import backtest, bundle, coverage, premium, quality, refresh, screener, views
+from rollsight.session import run_folder
+from rollsight.sources.history import stored_sessions
+from rollsight.sources import archives as archive_source
+from rollsight.sources import picks as picks_source
 from rollsight.sources import reports as report_source
+from rollsight.sources import scanner as scanner_source
 
 
 def _reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,9 +144,234 @@ def expiry_ladder(spark: SparkSession, folder: str) -> DataFrame:
 
 def combined_oi(spark: SparkSession, folder: str) -> DataFrame:
     """Open interest summed over all expiries per session and stock."""
-    from pyspark.sql import functions as F
-
-    from rollsight.functions.numeric import oi_change_pct
-
     totals = contracts.combined_open_interest(report_source.stock_future_rows(_reports(spark, folder)))
     return totals.withColumn("oi_change_pct", oi_change_pct(F.col("combined_oi_change"), F.col("combined_prev_oi")))
+
+
+# -- quality ------------------------------------------------------------------
+
+def session_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: the counting file and how many files claimed the session."""
+    return quality.session_files(_reports(spark, folder))
+
+
+def session_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session: row counts and counts of each known flaw."""
+    return quality.session_quality(_reports(spark, folder))
+
+
+def duplicate_contracts(spark: SparkSession, folder: str) -> DataFrame:
+    """Stock-futures contracts listed more than once in a session."""
+    return quality.duplicate_contracts(_reports(spark, folder))
+
+
+def expiry_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stock-futures expiry in each date spelling."""
+    return quality.expiry_labels(_reports(spark, folder))
+
+
+# -- coverage -----------------------------------------------------------------
+
+def _files(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.read_table(spark, folder, catalog.REPORT_FILES)
+
+
+def report_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Status of every weekday between the first and last landed session."""
+    return coverage.report_coverage(_files(spark, folder))
+
+
+def coverage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of weekdays checked, present, missing and unreadable."""
+    return coverage.coverage_summary(report_coverage(spark, folder))
+
+
+def missing_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekdays without a usable report file."""
+    return coverage.missing_sessions(report_coverage(spark, folder))
+
+
+def preferred_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """One usable archive per session, legacy style first."""
+    return coverage.preferred_archive(_files(spark, folder))
+
+
+def archive_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Published archive names of every weekday of the audited window."""
+    return coverage.archive_names(_files(spark, folder))
+
+
+def download_window(spark: SparkSession, folder: str) -> DataFrame:
+    """The default download window and which of its weekdays are on disk."""
+    return coverage.download_window(_files(spark, folder))
+
+
+# -- history views --------------------------------------------------------------
+
+def available_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions of the updated history, newest first."""
+    return views.available_dates(premium_history_update(spark, folder))
+
+
+def premium_bands(spark: SparkSession, folder: str) -> DataFrame:
+    """Colour band of every roll premium of the updated history."""
+    return views.premium_bands(premium_history_update(spark, folder))
+
+
+def premium_band_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session, stocks in each band of the near roll premium."""
+    return views.premium_band_counts(premium_history_update(spark, folder))
+
+
+def premium_extremes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session, the ten richest and ten cheapest near roll premiums."""
+    return views.premium_extremes(premium_history_update(spark, folder))
+
+
+def premium_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Per session, approximate quartiles of the near roll premium."""
+    return views.premium_quantiles_approx(premium_history_update(spark, folder))
+
+
+def premium_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored symbol against the newest ten sessions, in symbol order."""
+    return views.premium_grid(premium_history_update(spark, folder), days=10)
+
+
+def premium_grid_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The grid over five sessions, searched for 'kri', sorted by the newest near premium."""
+    return views.premium_grid(
+        premium_history_update(spark, folder), days=5, search="  kri ",
+        metrics=["next_current", "far_next"], sort_by="next_current",
+    )
+
+
+# -- picks views ----------------------------------------------------------------
+
+def picks_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest session's long picks in rank order."""
+    return views.picks_view(daily_picks(spark, folder))
+
+
+def picks_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest seven pick dates, with the sides that have picks."""
+    return views.picks_dates(daily_picks(spark, folder))
+
+
+def pick_directions(spark: SparkSession, folder: str) -> DataFrame:
+    """Direction classes of every pick."""
+    return views.pick_directions(daily_picks(spark, folder))
+
+
+def picks_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per side: sessions, picks, newest session and symbols."""
+    return views.picks_summary(daily_picks(spark, folder))
+
+
+def pick_frequency(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each stock was picked on each side."""
+    return views.pick_frequency(daily_picks(spark, folder))
+
+
+def picks_both_sides(spark: SparkSession, folder: str) -> DataFrame:
+    """Stocks on both lists in the same session."""
+    return views.picks_both_sides(daily_picks(spark, folder))
+
+
+def picks_followthrough(spark: SparkSession, folder: str) -> DataFrame:
+    """Next-session move of every pick's contract and its outcome."""
+    reports = _reports(spark, folder)
+    stf = report_source.stock_future_rows(reports)
+    picks = screener.picks_from_candidates(screener.candidates_from_stf(stf))
+    return backtest.picks_followthrough(picks, stf)
+
+
+def picks_with_scanner(spark: SparkSession, folder: str) -> DataFrame:
+    """Picks the external scanner listed the same day."""
+    rows = scanner_source.read_scanner(catalog.read_table(spark, folder, catalog.SCANNER_DAYS))
+    return views.picks_with_scanner(daily_picks(spark, folder), rows)
+
+
+# -- stored picks, bundle, scanner ------------------------------------------------
+
+def _stored_picks(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.read_table(spark, folder, catalog.STORED_PICKS)
+
+
+def read_stored_picks(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored pick files as rows with side and session from each name."""
+    return picks_source.read_stored_picks(_stored_picks(spark, folder))
+
+
+def stored_pick_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Dates of stored long-side pick files, newest first."""
+    return picks_source.stored_pick_dates(_stored_picks(spark, folder))
+
+
+def stored_picks_for_date(spark: SparkSession, folder: str, date: str = "20251211") -> DataFrame:
+    """Stored long picks of one session, in rank order."""
+    return picks_source.stored_picks_for_date(_stored_picks(spark, folder), date)
+
+
+def picks_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """The bundle document (one row) of every session's picks on both sides."""
+    return bundle.picks_bundle(daily_picks(spark, folder))
+
+
+def read_bundle(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored picks written as the bundle JSON and read back into rows."""
+    rows = read_stored_picks(spark, folder)
+    return bundle.bundle_round_trip(spark, rows, run_folder(spark, "bundle"))
+
+
+def _scanner_days(spark: SparkSession, folder: str) -> DataFrame:
+    return catalog.read_table(spark, folder, catalog.SCANNER_DAYS)
+
+
+def read_scanner(spark: SparkSession, folder: str) -> DataFrame:
+    """External scanner picks, one row per day and listed stock."""
+    return scanner_source.read_scanner(_scanner_days(spark, folder))
+
+
+def scanner_view(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest scanner day's picks by market cap, largest first."""
+    days = _scanner_days(spark, folder)
+    return views.scanner_view(days, scanner_source.read_scanner(days))
+
+
+def scanner_sector_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Per scanned day and sector: entries, symbols, combined market cap."""
+    return views.scanner_sector_mix(read_scanner(spark, folder))
+
+
+# -- archives -------------------------------------------------------------------
+
+def _expanded_archives(spark: SparkSession, folder: str) -> DataFrame:
+    return archive_source.expand_archives(catalog.read_table(spark, folder, catalog.LANDED_ARCHIVES))
+
+
+def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Report rows of every readable current-style archive."""
+    return archive_source.archive_rows(_expanded_archives(spark, folder))
+
+
+def archive_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Archives that gave no rows, with the reason."""
+    return archive_source.archive_quarantine(_expanded_archives(spark, folder))
+
+
+def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Updated history plus archive sessions that neither it nor the stored file holds."""
+    updated = premium_history_update(spark, folder)
+    wide = _wide(spark, folder)
+    rows = read_archives(spark, folder)
+    return premium.backfill_from_archives(updated, stored_sessions(wide), rows)
+
+
+# -- refresh --------------------------------------------------------------------
+
+def refresh_all(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Run the scheduled refresh into ``warehouse`` (a fresh shared folder by default)."""
+    target = warehouse or run_folder(spark, "warehouse")
+    result = refresh.refresh(spark, _reports(spark, folder), _wide(spark, folder), target)
+    return refresh.refresh_frame(spark, result)

@@ -23,6 +23,7 @@ from rollsight.operators.contracts import nearest_contracts
 from rollsight.operators.ranking import with_position
 from rollsight.schemas import HISTORY_COLUMNS, HISTORY_METRICS
 from rollsight.sources.history import stored_sessions, wide_to_long
+from rollsight.functions.dates import base_name
 from rollsight.sources.reports import report_rows, session_from_name, typed_report_columns
 
 
@@ -119,37 +120,50 @@ def new_sessions(wide: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def landed_rows(batch: DataFrame) -> DataFrame:
+    """Typed report rows with ``trade_date`` from the file name and ``landed_at``; undated files dropped."""
+    return batch.select(
+        session_from_name(F.col("source_file")).alias("trade_date"),
+        base_name(F.col("source_file")).alias("source_file"),
+        F.col("landed_at"),
+        *typed_report_columns(batch),
+    ).where(F.col("trade_date").isNotNull())
+
+
+def first_landed_rows(rows: DataFrame, stored: list[dt.date]) -> DataFrame:
+    """Per session not in ``stored``: the premium rows of the first landed file that has any.
+
+    ``rows`` come from :func:`landed_rows`.  Premium rows are computed per file
+    (grouping by session, file and symbol); the winning file per session is the
+    minimum of (first landing, name) among files with rows.  That choice is one
+    row per session and is broadcast back.  Output: history columns and
+    ``source_file``.
+    """
+    rows = rows.where(_not_in_dates("trade_date", stored))
+    per_file = premium_rows(_stf(rows), keys=["trade_date", "source_file", "TckrSymb"])
+    landed = rows.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
+    with_rows = per_file.select("trade_date", "source_file").distinct().join(F.broadcast(landed), "source_file")
+    winners = with_rows.groupBy("trade_date").agg(
+        F.min(F.struct("landed_at", "source_file")).getField("source_file").alias("source_file")
+    )
+    return per_file.join(F.broadcast(winners), ["trade_date", "source_file"], "left_semi").select(
+        *HISTORY_COLUMNS, "source_file"
+    )
+
+
 def history_by_arrival(wide: DataFrame, reports: DataFrame) -> DataFrame:
     """History as runs that take report files one landing at a time would leave it.
 
     Files are taken in order of their earliest ``landed_at`` (ties by name).  A
     file is computed alone; its rows are added when its session is not stored
     yet and it yields at least one row.  So per session the first landed file
-    with stock-futures rows wins, even if a corrected file lands later.
-
-    Set-based form: premium rows are computed per file (grouping by file and
-    symbol), the winning file per session is the minimum of (landed_at, name)
-    among files with rows, and that choice (one row per session) is broadcast.
+    with stock-futures rows wins, even if a corrected file lands later.  The
+    result does not depend on how files are split into runs, which is what
+    lets the stream of :mod:`rollsight.streaming.history` match it.
     """
-    stored = stored_sessions(wide)
-    dated = reports.select(
-        session_from_name(F.col("source_file")).alias("trade_date"),
-        F.col("source_file"),
-        F.col("landed_at"),
-        *[c for c in reports.columns if c not in ("source_file", "landed_at")],
-    ).where(F.col("trade_date").isNotNull() & _not_in_dates("trade_date", stored))
-    typed = dated.select("trade_date", "source_file", "landed_at", *typed_report_columns(dated))
-    per_file = premium_rows(_stf(typed), keys=["trade_date", "source_file", "TckrSymb"])
-    landed = typed.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
-    files_with_rows = per_file.select("trade_date", "source_file").distinct().join(
-        F.broadcast(landed), "source_file"
-    )
-    winners = files_with_rows.groupBy("trade_date").agg(
-        F.min(F.struct("landed_at", "source_file")).getField("source_file").alias("source_file")
-    )
-    added = per_file.join(F.broadcast(winners), ["trade_date", "source_file"], "left_semi")
     start = stored_long(wide).withColumn("source_file", F.lit(None).cast("string"))
-    return start.unionByName(added.select(*HISTORY_COLUMNS, "source_file"))
+    added = first_landed_rows(landed_rows(reports), stored_sessions(wide))
+    return start.unionByName(added)
 
 
 def history_summary(history: DataFrame) -> DataFrame:
@@ -243,3 +257,20 @@ def to_wide(history: DataFrame, sessions: list[dt.date] | None = None) -> DataFr
     )
     ordered = [F.col(f"`{lab}_{m}`").alias(f"d{lab}_{m}") for lab in labels for m in HISTORY_METRICS]
     return piv.select("TckrSymb", *ordered)
+
+
+def backfill_from_archives(updated: DataFrame, stored: list[dt.date], archive_rows: DataFrame) -> DataFrame:
+    """``updated`` plus premium rows of archive sessions it lacks and ``stored`` does not name.
+
+    Archive rows (``trade_date, archive`` + report columns) follow the report
+    rules: per session only the archive whose name sorts last counts.
+    """
+    rows = archive_rows.withColumn("source_file", base_name(F.col("archive")))
+    winners = F.broadcast(
+        rows.groupBy("trade_date").agg(F.max("source_file").alias("source_file"))
+    )
+    counting = rows.join(winners, ["trade_date", "source_file"], "left_semi")
+    present = updated.select("trade_date").distinct()
+    fresh = counting.where(_not_in_dates("trade_date", stored)).join(present, "trade_date", "left_anti")
+    added = premium_rows(_stf(fresh))
+    return updated.unionByName(added.select(*HISTORY_COLUMNS))

@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollsight.functions.classify import quadrant
 from rollsight.functions.dates import picks_date
 from rollsight.functions.numeric import (
     oi_change_pct,
@@ -39,16 +40,18 @@ PICK_OUTPUT = [
 ]
 
 
-def candidates_from_stf(stf: DataFrame) -> DataFrame:
+def candidates_from_stf(stf: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Front-month candidates with raw metrics from counting stock-futures rows.
 
     OI totals cover every expiry and are summed before the front month is
     chosen; a symbol whose front month has a bad price is dropped (the next
-    expiry is not promoted).
+    expiry is not promoted).  ``keys`` defaults to (session, symbol); the stream
+    screens each file alone with (session, file, symbol).
     """
-    fm = front_month_with_oi(stf).where((F.col("ClsPric") > 0) & (F.col("PrvsClsgPric") > 0))
+    keys = keys or ["trade_date", "TckrSymb"]
+    fm = front_month_with_oi(stf, keys).where((F.col("ClsPric") > 0) & (F.col("PrvsClsgPric") > 0))
     return fm.select(
-        "trade_date", "TckrSymb", "ClsPric", "PrvsClsgPric", "UndrlygPric", "TtlTrfVal",
+        *keys, "ClsPric", "PrvsClsgPric", "UndrlygPric", "TtlTrfVal",
         price_change_pct("ClsPric", "PrvsClsgPric").alias("price_chg_pct"),
         spot_premium_pct("ClsPric", "UndrlygPric").alias("futures_premium_pct"),
         to_crores("TtlTrfVal").alias("turnover_cr"),
@@ -161,8 +164,6 @@ def build_up_for_date(reports: DataFrame, date: str, n: int = TOP_N) -> DataFram
 
 def buildup_quadrants(reports: DataFrame) -> DataFrame:
     """Each candidate's quadrant by the signs of price change and combined OI change."""
-    from rollsight.functions.classify import quadrant
-
     c = build_up_candidates(reports)
     return c.select(
         "trade_date", "TckrSymb", "price_chg_pct", "combined_oi_change",
