@@ -200,13 +200,19 @@ def picks_summary(picks: DataFrame) -> DataFrame:
 
 
 def pick_frequency(picks: DataFrame) -> DataFrame:
-    """How often each stock was picked per side, best rank, first and last dates, mean score."""
+    """How often each stock was picked per side, best rank, first and last dates, mean score.
+
+    Scores are rounded to tenths, so the mean is taken over whole tenths with
+    one final division: the result is the correctly rounded average and does
+    not depend on the order in which partitions are summed.
+    """
+    tenths = F.rint(F.col("score") * F.lit(10.0)).cast("bigint")
     return picks.groupBy("side", "TckrSymb").agg(
         F.count_distinct("trade_date").cast("bigint").alias("picks"),
         F.min("rank").cast("int").alias("best_rank"),
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
-        F.avg("score").alias("mean_score"),
+        (F.sum(tenths).cast("double") / (F.lit(10.0) * F.count("score"))).alias("mean_score"),
     )
 
 
