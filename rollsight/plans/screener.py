@@ -149,11 +149,14 @@ def build_up_latest(reports: DataFrame, n: int = TOP_N) -> DataFrame:
 def build_up_for_date(reports: DataFrame, date: str, n: int = TOP_N) -> DataFrame:
     """Both sides for one session given as ``yyyyMMdd``; an unknown date gives no rows.
 
-    The session filter sits on the file-name date, so Catalyst applies it right
-    after the scan and only that session's rows reach the shuffle.
+    The session filter sits on the file name, so it is pushed to the scan and
+    only that session's rows reach the shuffle.
     """
     day = F.try_to_date(F.lit(date), "yyyyMMdd")
-    rows = report_rows(reports).where(F.col("trade_date") == day)
+    # Every file of the session carries the date in its name: a filter on the raw
+    # column reaches the scan, and the file choice is still made among all of them.
+    named = reports.where(F.col("source_file").contains(date))
+    rows = report_rows(named).where(F.col("trade_date") == day)
     stf = rows.where(F.col("FinInstrmTp") == "STF")
     picks = picks_from_candidates(candidates_from_stf(stf), n)
     return picks.select(

@@ -52,6 +52,9 @@ def premium_grid(
     a missing value counting as 0, descending unless told otherwise.
     """
     metrics = metrics or list(HISTORY_METRICS)
+    # The grid runs several small jobs over the history (session list, range
+    # bounds, counts); a reliable checkpoint computes it once for all of them.
+    history = history.select("trade_date", "TckrSymb", *metrics).checkpoint(eager=True)
     sessions = newest_sessions(history, days)
     symbols = history.select("TckrSymb").distinct().where(_symbol_filter(search))
     if not sessions:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -46,44 +46,53 @@ def typed_report_columns(df: DataFrame) -> list[Column]:
     return cols
 
 
-def counting_files(dated: DataFrame) -> DataFrame:
-    """One row per session: the file that counts for it (name sorting last).
+def file_sessions(df: DataFrame) -> DataFrame:
+    """One row per landed file: ``source_file`` (as in the rows), its base name, session and status.
 
-    The input needs ``trade_date`` and ``source_file``.  The aggregation runs
-    map-side first, so its shuffle carries one row per (task, session).  The
-    result has at most one row per calendar date, which bounds its size by the
-    span of dates and makes it safe to broadcast.
+    Works on the distinct file names only, so the name parsing runs once per
+    file instead of once per row.  The distinct step combines map-side; the
+    result has one row per landed report file (a few per calendar day at
+    most), which bounds it and makes it safe to broadcast.  ``reason`` is NULL
+    for the counting file of a session, else ``undated`` or ``superseded``.
     """
-    return (
-        dated.where(F.col("trade_date").isNotNull())
-        .groupBy("trade_date")
-        .agg(F.max("source_file").alias("counting_file"))
+    files = df.select("source_file").distinct()
+    named = files.select(
+        F.col("source_file"),
+        base_name(F.col("source_file")).alias("base"),
+        session_from_name(F.col("source_file")).alias("trade_date"),
+    )
+    tagged = named.select("*", F.max("base").over(Window.partitionBy("trade_date")).alias("counting_file"))
+    return tagged.select(
+        "source_file",
+        "base",
+        "trade_date",
+        F.when(F.col("trade_date").isNull(), F.lit(UNDATED))
+        .when(F.col("base") != F.col("counting_file"), F.lit(SUPERSEDED))
+        .alias("reason"),
     )
 
 
 def resolve_sessions(df: DataFrame, extra: list[str] | None = None) -> ReportRead:
     """Attach ``trade_date`` from ``source_file`` and split rows by whether they count.
 
-    ``df`` holds raw report rows with a ``source_file`` base name (and
-    optionally ``landed_at``).  Output columns: ``trade_date, source_file``, the
-    typed report columns, then ``extra`` columns; the quarantine adds ``reason``.
+    ``df`` holds raw report rows with a ``source_file`` name (and optionally
+    ``landed_at``).  Output columns: ``trade_date, source_file`` (base name),
+    the typed report columns, then ``extra`` columns; the quarantine adds
+    ``reason``.  The per-file table is broadcast, so the rows are never shuffled
+    for this step.
     """
     extra = [c for c in (extra or []) if c in df.columns]
-    named = df.select(
-        session_from_name(F.col("source_file")).alias("trade_date"),
-        base_name(F.col("source_file")).alias("source_file"),
+    df = df.drop("trade_date", "base", "reason", "counting_file")
+    info = F.broadcast(file_sessions(df))
+    joined = df.join(info, "source_file")
+    cols = [
+        F.col("trade_date"),
+        F.col("base").alias("source_file"),
         *typed_report_columns(df),
         *[F.col(c) for c in extra],
-    )
-    winners = F.broadcast(counting_files(named))
-    tagged = named.join(winners, "trade_date", "left").select(
-        *[F.col(c) for c in named.columns],
-        F.when(F.col("trade_date").isNull(), F.lit(UNDATED))
-        .when(F.col("source_file") != F.col("counting_file"), F.lit(SUPERSEDED))
-        .alias("reason"),
-    )
-    rows = tagged.where(F.col("reason").isNull()).drop("reason")
-    quarantine = tagged.where(F.col("reason").isNotNull())
+    ]
+    rows = joined.where(F.col("reason").isNull()).select(*cols)
+    quarantine = joined.where(F.col("reason").isNotNull()).select(*cols, F.col("reason"))
     return ReportRead(rows, quarantine)
 
 
