@@ -1,19 +1,51 @@
-"""Ranks within groups: average-tie percentile ranks, top-N cuts and positions."""
+"""Ranks within groups: average-tie percentile ranks, top-N cuts and positions.
+
+Two plans compute the same exact numbers:
+
+* **window**: one ordered window per rank over each group.  One group is
+  sorted in one task, which is the cheapest plan while groups are small.
+* **bucketed**: values are first counted per distinct (group, value) map-side,
+  then split into buckets at approximate quantile boundaries of each group;
+  counts below a value are the counts of earlier buckets (a small broadcast
+  table) plus a running count inside its bucket.  No task ever holds more than
+  one bucket of one group, and a value held by many rows is a single row.
+
+:func:`choose_plan` picks the window plan only when Catalyst's size estimate of
+the whole input (an upper bound, no job needed) is below a limit, so any one
+group provably fits in a task; beyond it the bucketed plan runs.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+WINDOW = "window"
+BUCKETED = "bucketed"
+# Inputs estimated below this size rank with plain windows.
+WINDOW_PLAN_MAX_BYTES = 256 * 1024 * 1024
+BUCKETS = 64
+SKETCH_ACCURACY = 1000
+
+
+def plan_size_bytes(df: DataFrame) -> int:
+    """Catalyst's estimate of the size of ``df`` (no job runs)."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(size if isinstance(size, int) else size.toString())
+
+
+def choose_plan(df: DataFrame, max_bytes: int = WINDOW_PLAN_MAX_BYTES) -> str:
+    return WINDOW if plan_size_bytes(df) <= max_bytes else BUCKETED
+
 
 def avg_percentile_rank(value: Column, group: list[str]) -> Column:
-    """Average-tie percentile rank of ``value`` within ``group``, 0-100.
+    """Average-tie percentile rank of ``value`` within ``group``, 0-100 (window plan).
 
     ``p(v) = (count below v + (count equal to v + 1) / 2) / count * 100`` over the
     group's non-null values, NULL for a NULL value.  It equals
     ``(rank + count of values <= v) / 2 / count * 100``: ``rank`` comes from an
-    ordered window and the count of values up to ``v`` from a RANGE frame, and
-    both share one sort, so each percentile costs a sort and no extra shuffle.
+    ordered window and the count of values up to ``v`` from a RANGE frame over
+    the same order, so each percentile costs one sort.
     """
     ordered = Window.partitionBy(*group).orderBy(value.asc_nulls_last())
     rank = F.rank().over(ordered)
@@ -22,6 +54,59 @@ def avg_percentile_rank(value: Column, group: list[str]) -> Column:
     return F.when(value.isNotNull(), (rank + upto) / F.lit(2.0) / n * F.lit(100.0))
 
 
+def _percentile_from_counts(below: Column, equal: Column, n: Column) -> Column:
+    # (2 * below + equal + 1) / 2 is the same double as rank + count up to v, halved.
+    return (below * 2 + equal + 1) / F.lit(2.0) / n * F.lit(100.0)
+
+
+def bucketed_percentile_rank(
+    df: DataFrame, group: list[str], value: Column, name: str, buckets: int = BUCKETS
+) -> DataFrame:
+    """Add ``name``: the average-tie percentile rank of ``value`` within ``group`` (bucketed plan)."""
+    v = f"_{name}_v"
+    base = df.withColumn(v, value)
+    hist = base.where(F.col(v).isNotNull()).groupBy(*group, v).agg(F.count(F.lit(1)).alias("_cnt"))
+    probs = [i / buckets for i in range(1, buckets)]
+    # One row per group with buckets - 1 boundaries: bounded by the number of groups.
+    bounds = hist.groupBy(*group).agg(F.percentile_approx(v, probs, SKETCH_ACCURACY).alias("_bounds"))
+    placed = hist.join(F.broadcast(bounds), group).select(
+        *group, v, "_cnt", F.size(F.filter("_bounds", lambda b: b < F.col(v))).alias("_bucket")
+    )
+    per_bucket = placed.groupBy(*group, "_bucket").agg(F.sum("_cnt").alias("_bt"))
+    bw = Window.partitionBy(*group).orderBy("_bucket")
+    # At most ``buckets`` rows per group: small, broadcast back.
+    offsets = per_bucket.select(
+        *group,
+        "_bucket",
+        F.coalesce(F.sum("_bt").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+        F.sum("_bt").over(Window.partitionBy(*group)).alias("_n"),
+    )
+    iw = Window.partitionBy(*group, "_bucket").orderBy(v)
+    inside = placed.select(
+        *group, v, "_cnt", "_bucket",
+        F.coalesce(F.sum("_cnt").over(iw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_in"),
+    )
+    ranked = inside.join(F.broadcast(offsets), [*group, "_bucket"]).select(
+        *group,
+        v,
+        _percentile_from_counts(F.col("_off") + F.col("_in"), F.col("_cnt"), F.col("_n")).alias(name),
+    )
+    return base.join(ranked, [*group, v], "left").drop(v)
+
+
+def with_percentile_ranks(
+    df: DataFrame, group: list[str], values: dict[str, Column], plan: str | None = None
+) -> DataFrame:
+    """Add one average-tie percentile column per entry of ``values`` (name -> value)."""
+    plan = plan or choose_plan(df)
+    if plan == WINDOW:
+        return df.select("*", *[avg_percentile_rank(v, group).alias(n) for n, v in values.items()])
+    out = df
+    for n, v in values.items():
+        out = bucketed_percentile_rank(out, group, v, n)
+    return out
+
+
 def top_n(df: DataFrame, group: list[str], order: list[Column], n: int, name: str = "rank") -> DataFrame:
     """First ``n`` rows of each group in ``order``, numbered from 1 in ``name``.
 
@@ -33,6 +118,53 @@ def top_n(df: DataFrame, group: list[str], order: list[Column], n: int, name: st
 
 
 def with_position(df: DataFrame, group: list[str], order: list[Column], name: str = "position") -> DataFrame:
-    """Number every row of each group from 1 in ``order``."""
+    """Number every row of each group from 1 in ``order`` (window plan)."""
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w))
+
+
+def bucketed_position(
+    df: DataFrame, group: list[str], key: Column, tie: str, name: str = "position", buckets: int = BUCKETS
+) -> DataFrame:
+    """Number rows of each group from 1 by ``key`` descending (missing last), then ``tie`` ascending.
+
+    ``tie`` must make the order total within a group.  Rows are bucketed at
+    approximate quantiles of ``key`` (missing keys form the last bucket); a
+    row's position is the row count of earlier buckets plus its place inside
+    its bucket.
+    """
+    k = f"_{name}_k"
+    base = df.withColumn(k, key)
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = base.where(F.col(k).isNotNull()).groupBy(*group).agg(
+        F.percentile_approx(k, probs, SKETCH_ACCURACY).alias("_bounds")
+    )
+    placed = base.join(F.broadcast(bounds), group, "left").withColumn(
+        "_bucket",
+        F.when(F.col(k).isNull(), F.lit(buckets)).otherwise(
+            F.size(F.filter(F.coalesce("_bounds", F.array().cast("array<double>")), lambda b: b > F.col(k)))
+        ),
+    ).drop("_bounds")
+    per_bucket = placed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_bt"))
+    bw = Window.partitionBy(*group).orderBy("_bucket")
+    offsets = per_bucket.select(
+        *group, "_bucket",
+        F.coalesce(F.sum("_bt").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
+    )
+    iw = Window.partitionBy(*group, "_bucket").orderBy(F.col(k).desc_nulls_last(), F.col(tie).asc())
+    inside = placed.withColumn("_in", F.row_number().over(iw))
+    return (
+        inside.join(F.broadcast(offsets), [*group, "_bucket"])
+        .withColumn(name, (F.col("_off") + F.col("_in")).cast("int"))
+        .drop(k, "_bucket", "_in", "_off")
+    )
+
+
+def position_desc(
+    df: DataFrame, group: list[str], key: Column, tie: str, name: str = "position", plan: str | None = None
+) -> DataFrame:
+    """Position by ``key`` descending (missing last), then ``tie``, with the plan chosen by size."""
+    plan = plan or choose_plan(df)
+    if plan == WINDOW:
+        return with_position(df, group, [key.desc_nulls_last(), F.col(tie).asc()], name)
+    return bucketed_position(df, group, key, tie, name)

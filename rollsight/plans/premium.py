@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rollsight.functions.numeric import roll_premium, zero_to_null
 from rollsight.operators.contracts import nearest_contracts
-from rollsight.operators.ranking import with_position
+from rollsight.operators.ranking import position_desc
 from rollsight.schemas import HISTORY_COLUMNS, HISTORY_METRICS
 from rollsight.sources.history import stored_sessions, wide_to_long
 from rollsight.functions.dates import base_name
@@ -63,16 +63,14 @@ def premium_history(reports: DataFrame) -> DataFrame:
     return premium_rows(_stf(report_rows(reports)))
 
 
-def premium_snapshot(reports: DataFrame) -> DataFrame:
+def premium_snapshot(reports: DataFrame, plan: str | None = None) -> DataFrame:
     """Per session: the three nearest contracts of each stock with premiums and a position.
 
     ``position`` orders a session's rows by ``M2_vs_M1_pct`` descending (missing
-    last), then by symbol.
+    last), then by symbol; the window or bucketed plan is chosen by size.
     """
     snap = premium_rows(_stf(report_rows(reports)), with_names=True)
-    ranked = with_position(
-        snap, ["trade_date"], [F.col("M2_vs_M1_pct").desc_nulls_last(), F.col("TckrSymb").asc()]
-    )
+    ranked = position_desc(snap, ["trade_date"], F.col("M2_vs_M1_pct"), "TckrSymb", plan=plan)
     return ranked.select(
         "trade_date", F.col("position").cast("int"), "TckrSymb",
         "M1_Contract", "M1_Close", "M2_Contract", "M2_Close", "M2_vs_M1_pct",

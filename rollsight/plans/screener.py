@@ -27,7 +27,7 @@ from rollsight.functions.numeric import (
     to_crores,
 )
 from rollsight.operators.contracts import front_month_with_oi
-from rollsight.operators.ranking import avg_percentile_rank, top_n, with_position
+from rollsight.operators.ranking import choose_plan, position_desc, top_n, with_percentile_ranks
 from rollsight.sources.reports import report_rows
 
 TOP_N = 5
@@ -69,11 +69,13 @@ def build_up_candidates(reports: DataFrame) -> DataFrame:
     return candidates_from_stf(stf).drop("expiry")
 
 
-def scored(candidates: DataFrame, group: list[str] | None = None) -> DataFrame:
+def scored(candidates: DataFrame, group: list[str] | None = None, plan: str | None = None) -> DataFrame:
     """Both sides' percentile ranks and score for every candidate.
 
     ``group`` defaults to (session,); ``side`` is always added to it.  A short
-    row exists only for a negative rounded price change.
+    row exists only for a negative rounded price change.  ``plan`` forces the
+    window or bucketed rank plan (see :mod:`rollsight.operators.ranking`);
+    by default it is chosen from the size of the input.
     """
     group = [*(group or ["trade_date"]), "side"]
     sides = F.when(F.col("price_chg_pct") < 0, F.array(F.lit("long"), F.lit("short"))).otherwise(
@@ -81,11 +83,11 @@ def scored(candidates: DataFrame, group: list[str] | None = None) -> DataFrame:
     )
     both = candidates.withColumn("side", F.explode(sides))
     price_key = F.when(F.col("side") == "short", -F.col("price_chg_pct")).otherwise(F.col("price_chg_pct"))
-    ranked = both.select(
-        "*",
-        avg_percentile_rank(price_key, group).alias("price_rank"),
-        avg_percentile_rank(F.col("TtlTrfVal"), group).alias("vol_rank"),
-        avg_percentile_rank(F.col("combined_oi_change"), group).alias("oi_rank"),
+    ranked = with_percentile_ranks(
+        both,
+        group,
+        {"price_rank": price_key, "vol_rank": F.col("TtlTrfVal"), "oi_rank": F.col("combined_oi_change")},
+        plan,
     )
     return ranked.withColumn(
         "score",
@@ -101,18 +103,20 @@ def pick_order():
     return [F.col("score").desc_nulls_last(), F.col("TckrSymb").asc()]
 
 
-def picks_from_candidates(candidates: DataFrame, n: int = TOP_N, group: list[str] | None = None) -> DataFrame:
+def picks_from_candidates(
+    candidates: DataFrame, n: int = TOP_N, group: list[str] | None = None, plan: str | None = None
+) -> DataFrame:
     """Top ``n`` per (group, side), with the pick columns."""
     group = group or ["trade_date"]
-    s = scored(candidates, group)
+    s = scored(candidates, group, plan)
     top = top_n(s, [*group, "side"], pick_order(), n)
     return top.select(*group, "side", F.col("rank").cast("int"), *PICK_OUTPUT[1:], "expiry")
 
 
-def daily_picks(reports: DataFrame, n: int = TOP_N) -> DataFrame:
+def daily_picks(reports: DataFrame, n: int = TOP_N, plan: str | None = None) -> DataFrame:
     """Both sides' top ``n`` for every session."""
     stf = report_rows(reports).where(F.col("FinInstrmTp") == "STF")
-    return picks_from_candidates(candidates_from_stf(stf), n).drop("expiry")
+    return picks_from_candidates(candidates_from_stf(stf), n, plan=plan).drop("expiry")
 
 
 def side_picks(reports: DataFrame, side: str, n: int = TOP_N) -> DataFrame:
@@ -120,11 +124,13 @@ def side_picks(reports: DataFrame, side: str, n: int = TOP_N) -> DataFrame:
     return daily_picks(reports, n).where(F.col("side") == side).drop("side")
 
 
-def build_up_scores(reports: DataFrame) -> DataFrame:
+def build_up_scores(reports: DataFrame, plan: str | None = None) -> DataFrame:
     """Every candidate's ranks and score on both sides, with its place in the pick order."""
     stf = report_rows(reports).where(F.col("FinInstrmTp") == "STF")
-    s = scored(candidates_from_stf(stf))
-    placed = with_position(s, ["trade_date", "side"], pick_order())
+    cands = candidates_from_stf(stf)
+    plan = plan or choose_plan(cands)
+    s = scored(cands, plan=plan)
+    placed = position_desc(s, ["trade_date", "side"], F.col("score"), "TckrSymb", plan=plan)
     return placed.select(
         "trade_date", "side", "TckrSymb", "price_rank", "vol_rank", "oi_rank", "score",
         F.col("position").cast("int"),

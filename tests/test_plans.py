@@ -54,3 +54,34 @@ def test_counting_file_choice_is_broadcast(spark, sf001):
 def test_single_session_filter_reaches_the_scan(spark, sf001):
     text = _plan(jobs.build_up_for_date(spark, sf001))
     assert "StringContains(source_file,20260325)" in text
+
+
+def test_bucketed_rank_plan_equals_window_plan(spark, sf001):
+    from rollsight import catalog
+    from rollsight.operators.ranking import BUCKETED, WINDOW
+    from rollsight.plans import premium, screener
+    from tests.sqlcheck import spark_rows
+
+    reports = catalog.read_table(spark, sf001, catalog.REPORTS)
+    for fn in (screener.build_up_scores, screener.daily_picks, premium.premium_snapshot):
+        a = fn(reports, plan=WINDOW)
+        b = fn(reports, plan=BUCKETED)
+        assert spark_rows(a) == spark_rows(b), fn.__name__
+
+
+def test_bucketed_rank_with_hot_value_and_nulls(spark):
+    from pyspark.sql import functions as F
+
+    from rollsight.operators.ranking import BUCKETED, WINDOW, with_percentile_ranks, position_desc
+    from tests.sqlcheck import spark_rows
+
+    # Made-up values: one value repeated by a third of the rows, some nulls, two groups.
+    rows = [(g, f"S{i:04d}", None if i % 17 == 0 else (5.0 if i % 3 == 0 else float(i % 50)))
+            for g in (1, 2) for i in range(600)]
+    df = spark.createDataFrame(rows, "g int, sym string, v double")
+    a = with_percentile_ranks(df, ["g"], {"p": F.col("v")}, WINDOW)
+    b = with_percentile_ranks(df, ["g"], {"p": F.col("v")}, BUCKETED)
+    assert spark_rows(a) == spark_rows(b)
+    pa = position_desc(df, ["g"], F.col("v"), "sym", plan=WINDOW)
+    pb = position_desc(df, ["g"], F.col("v"), "sym", plan=BUCKETED)
+    assert spark_rows(pa) == spark_rows(pb)
