@@ -35,11 +35,12 @@ def typed_report_columns(df: DataFrame) -> list[Column]:
     """Select the report columns by name and cast them; NaN becomes NULL.
 
     Binding by name makes the column order of a file irrelevant and lets extra
-    columns pass unread.
+    columns pass unread.  Text that does not parse as the column's type (in CSV
+    input) becomes NULL rather than failing the job.
     """
     cols = []
     for name, dtype in REPORT_COLUMNS:
-        c = F.col(name).cast(dtype)
+        c = F.col(name).try_cast(dtype)
         if name in DOUBLE_REPORT_COLUMNS:
             c = nan_to_null(c)
         cols.append(c.alias(name))

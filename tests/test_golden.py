@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from rollsight.operators import contracts
 from rollsight.plans import premium, screener
 from tests import golden
 
@@ -77,3 +78,25 @@ def test_name_date_wins_and_last_file_counts(spark):
     hist = {r["TckrSymb"]: r for r in premium.premium_history(df).collect()}
     assert hist["AAA"]["current_px"] == 103.0
     assert {r["trade_date"] for r in premium.premium_history(df).collect()} == {golden.SESSION}
+
+
+def test_many_copies_of_one_symbol_change_nothing_but_its_oi(spark):
+    # Made-up skew: one symbol's rows repeated 400 times, against a brute-force pandas screen.
+    import pandas as pd
+
+    copies = [r for r in golden.rows() if r[2] == "AAA"] * 400
+    df = golden.reports(spark, copies)
+    got = {r["TckrSymb"]: r for r in screener.build_up_candidates(df).collect()}
+    pdf = pd.DataFrame(golden.rows() + copies, columns=golden.SCHEMA.fieldNames())
+    stf = pdf[pdf.FinInstrmTp == "STF"]
+    for sym, g in stf.groupby("TckrSymb"):
+        front = g.sort_values(["XpryDt", "FinInstrmNm", "ClsPric"]).iloc[0]
+        if not (front.ClsPric > 0 and front.PrvsClsgPric > 0):
+            assert sym not in got
+            continue
+        assert got[sym]["combined_oi_change"] == int(g.ChngInOpnIntrst.sum())
+        assert got[sym]["combined_prev_oi"] == int((g.OpnIntrst - g.ChngInOpnIntrst).sum())
+        assert got[sym]["ClsPric"] == front.ClsPric
+    ladder = {(r["TckrSymb"], r["expiry_rank"]) for r in contracts.expiry_ladder(
+        df.where("FinInstrmTp = 'STF'").withColumn("trade_date", F.lit(golden.SESSION))).collect()}
+    assert len([k for k in ladder if k[0] == "AAA"]) == 4 * 401

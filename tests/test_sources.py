@@ -134,3 +134,29 @@ def test_snapshot_csv_has_header_and_order(spark, scratch):
     lines = (path / files[0]).read_text().splitlines()
     assert lines[0].split(",")[:3] == ["TckrSymb", "M1_Contract", "M1_Close"]
     assert [ln.split(",")[0] for ln in lines[1:]] == ["DDD", "AAA", "BBB", "CCC", "EEE"]
+
+
+def test_archive_backfill_adds_only_unheld_sessions(spark):
+    import datetime as dt
+
+    rows = _golden_dicts()
+    shifted = [dict(r, TradDt="2026-04-10") for r in rows]
+    table = [
+        ("landing/BhavCopy_NSE_FO_0_0_0_20260409_F_0000.csv.zip", _zip({"a.csv": _csv(HEADER, rows)})),
+        ("landing/BhavCopy_NSE_FO_0_0_0_20260410_F_0000.csv.zip", _zip({"b.csv": _csv(HEADER, shifted)})),
+        ("landing/BhavCopy_NSE_FO_0_0_0_20260401_F_0000.csv.zip", _zip({"c.csv": _csv(HEADER, rows)})),
+    ]
+    arch = archives.archive_rows(archives.expand_archives(spark.createDataFrame(table, "path string, content binary")))
+    reports_df = golden.reports(spark)
+    # Stored wide history names 2026-04-01 (all values missing), so that archive is skipped too.
+    wide = spark.createDataFrame([("AAA", None, None, None)],
+                                 "TckrSymb string, d20260401_current_px double, d20260401_next_current double, "
+                                 "d20260401_far_next double")
+    updated = premium.update_history(wide, reports_df)
+    got = premium.backfill_from_archives(updated, stored_sessions(wide), arch)
+    days = sorted({r[0] for r in got.select("trade_date").distinct().collect()})
+    assert days == [dt.date(2026, 4, 9), dt.date(2026, 4, 10)]
+    added = got.where(F.col("trade_date") == dt.date(2026, 4, 10)).drop("trade_date")
+    as_reports = golden.reports(spark).withColumn("source_file", F.lit("BhavCopy_NSE_FO_0_0_0_20260410_F_0000.csv"))
+    brute = premium.premium_history(as_reports).drop("trade_date")
+    assert spark_rows(added) == spark_rows(brute)

@@ -67,3 +67,27 @@ def test_picks_stream_keeps_latest_landed_file(spark, scratch):
     want = screener.daily_picks(spark.createDataFrame(reissued, golden.SCHEMA)).select("side", "rank", "TckrSymb")
     mine = got.where(F.col("trade_date") == dt.date(2026, 4, 9)).select("side", "rank", "TckrSymb")
     assert spark_rows(mine) == spark_rows(want)
+
+
+def test_history_stream_over_landed_csv_files(spark, scratch):
+    from pyspark.sql import types as T
+
+    from rollsight.schemas import REPORT_NAMES
+
+    landing = scratch / "landing"
+    landing.mkdir()
+    header = ",".join(REPORT_NAMES)
+    files = _files()
+    for i, (_, rows) in enumerate(files):
+        name = rows[0][11]
+        lines = [header] + [",".join(str(x) for x in r[:11]) for r in rows]
+        path = landing / name
+        path.write_text("\n".join(lines) + "\n")
+        os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
+    schema = T.StructType([T.StructField(n, T.StringType()) for n in REPORT_NAMES])
+    store = HistoryStore(spark, str(scratch / "history"))
+    got = run_history_stream(spark, str(landing), store, str(scratch / "ckpt"), schema, fmt="csv",
+                             files_per_trigger=1)
+    all_rows = spark.createDataFrame([r for _, rows in files for r in rows], golden.SCHEMA)
+    want = premium.history_by_arrival(spark.createDataFrame([], "TckrSymb string"), all_rows).drop("source_file")
+    assert spark_rows(got) == spark_rows(want)
