@@ -42,10 +42,10 @@ def latest_file_picks(rows: DataFrame, n: int = TOP_N) -> DataFrame:
 def picks_batch(path: str, n: int = TOP_N):
     def run(batch: DataFrame, batch_id: int) -> None:
         picks = latest_file_picks(landed_rows(batch), n)
-        batch.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         (
             picks.repartition("side", "trade_date")
             .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
             .partitionBy("side", "trade_date")
             .parquet(path)
         )

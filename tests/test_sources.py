@@ -160,3 +160,23 @@ def test_archive_backfill_adds_only_unheld_sessions(spark):
     as_reports = golden.reports(spark).withColumn("source_file", F.lit("BhavCopy_NSE_FO_0_0_0_20260410_F_0000.csv"))
     brute = premium.premium_history(as_reports).drop("trade_date")
     assert spark_rows(added) == spark_rows(brute)
+
+
+def test_store_backfill_appends_only_new_archive_sessions(spark, scratch):
+    from rollsight.plans.store import HistoryStore
+
+    rows = _golden_dicts()
+    table = [
+        ("landing/BhavCopy_NSE_FO_0_0_0_20260409_F_0000.csv.zip", _zip({"a.csv": _csv(HEADER, rows)})),
+        ("landing/BhavCopy_NSE_FO_0_0_0_20260401_F_0000.csv.zip", _zip({"c.csv": _csv(HEADER, rows)})),
+    ]
+    arch = archives.archive_rows(archives.expand_archives(spark.createDataFrame(table, "path string, content binary")))
+    wide = spark.createDataFrame([("AAA", 1.0, None, None)],
+                                 "TckrSymb string, d20260401_current_px double, d20260401_next_current double, "
+                                 "d20260401_far_next double")
+    store = HistoryStore(spark, str(scratch / "store"))
+    store.initialise_from_wide(wide)
+    assert store.backfill(arch) == 1
+    assert store.backfill(arch) == 0
+    days = {r[0]: r[1] for r in store.rows().groupBy("trade_date").count().collect()}
+    assert days == {dt.date(2026, 4, 1): 1, dt.date(2026, 4, 9): 5}

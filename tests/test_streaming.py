@@ -91,3 +91,18 @@ def test_history_stream_over_landed_csv_files(spark, scratch):
     all_rows = spark.createDataFrame([r for _, rows in files for r in rows], golden.SCHEMA)
     want = premium.history_by_arrival(spark.createDataFrame([], "TckrSymb string"), all_rows).drop("source_file")
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_retried_batch_rewrites_the_same_partitions(spark, scratch):
+    from rollsight.streaming.history import history_batch
+
+    store = HistoryStore(spark, str(scratch / "history"))
+    batch = spark.createDataFrame([r for _, rows in _files()[:2] for r in rows], golden.SCHEMA)
+    run = history_batch(store)
+    run(batch, 0)
+    first = spark_rows(store.rows())
+    sessions_first = spark_rows(store.sessions())
+    run(batch, 0)
+    assert spark_rows(store.rows()) == first
+    assert spark_rows(store.sessions()) == sessions_first
+    assert {r[0] for r in first} == {dt.date(2026, 4, 8), dt.date(2026, 4, 9)}
