@@ -49,13 +49,16 @@ def counted_files(files: DataFrame) -> DataFrame:
     ).where(F.col("trade_date").isNotNull())
 
 
-def _window(counted: DataFrame) -> DataFrame:
+def _window(counted: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Weekdays from ``start`` to ``end`` (``yyyy-MM-dd``), each defaulting to the first / last counted date."""
     bounds = counted.agg(F.min("trade_date").alias("lo"), F.max("trade_date").alias("hi"))
-    return weekdays_between(bounds, F.col("lo"), F.col("hi"))
+    lo = F.lit(start).cast("date") if start else F.col("lo")
+    hi = F.lit(end).cast("date") if end else F.col("hi")
+    return weekdays_between(bounds, lo, hi)
 
 
-def report_coverage(files: DataFrame) -> DataFrame:
-    """One row per weekday from the first to the last counted date, with its status."""
+def report_coverage(files: DataFrame, start: str | None = None, end: str | None = None) -> DataFrame:
+    """One row per weekday of the window (by default first to last counted date), with its status."""
     counted = counted_files(files)
     good = F.col("size_bytes") > 0
     per_day = counted.groupBy("trade_date").agg(
@@ -64,7 +67,7 @@ def report_coverage(files: DataFrame) -> DataFrame:
         F.max((good & (F.col("style") == "udiff")).cast("int")).alias("udiff"),
         F.max((good & (F.col("style") == "legacy")).cast("int")).alias("legacy"),
     )
-    days = _window(counted)
+    days = _window(counted, start, end)
     j = days.join(per_day, "trade_date", "left")
     return j.select(
         "trade_date",

@@ -40,6 +40,16 @@ PICK_OUTPUT = [
 ]
 
 
+def valid_prices(df: DataFrame) -> DataFrame:
+    """Rows whose close and previous close are both positive."""
+    return df.where((F.col("ClsPric") > 0) & (F.col("PrvsClsgPric") > 0))
+
+
+def decliners(df: DataFrame) -> DataFrame:
+    """Candidates whose rounded price change is negative (a fall that rounds to 0 is out)."""
+    return df.where(F.col("price_chg_pct") < 0)
+
+
 def candidates_from_stf(stf: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Front-month candidates with raw metrics from counting stock-futures rows.
 
@@ -49,7 +59,7 @@ def candidates_from_stf(stf: DataFrame, keys: list[str] | None = None) -> DataFr
     screens each file alone with (session, file, symbol).
     """
     keys = keys or ["trade_date", "TckrSymb"]
-    fm = front_month_with_oi(stf, keys).where((F.col("ClsPric") > 0) & (F.col("PrvsClsgPric") > 0))
+    fm = valid_prices(front_month_with_oi(stf, keys))
     return fm.select(
         *keys, "ClsPric", "PrvsClsgPric", "UndrlygPric", "TtlTrfVal",
         price_change_pct("ClsPric", "PrvsClsgPric").alias("price_chg_pct"),

@@ -102,6 +102,20 @@ def report_rows(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
     return resolve_sessions(df, extra).rows
 
 
+def select_sessions(rows: DataFrame, which: str = "all") -> DataFrame:
+    """Counting rows of ``'all'`` sessions, the ``'latest'`` one, or one ``yyyyMMdd`` date.
+
+    The latest session is a one-row aggregate, broadcast into a semi join; a
+    date is a plain filter on ``trade_date``.
+    """
+    if which == "all":
+        return rows
+    if which == "latest":
+        newest = rows.agg(F.max("trade_date").alias("trade_date"))
+        return rows.join(F.broadcast(newest), "trade_date", "left_semi")
+    return rows.where(F.col("trade_date") == F.try_to_date(F.lit(which), "yyyyMMdd"))
+
+
 def stock_future_rows(df: DataFrame) -> DataFrame:
     """Counting rows of stock futures (``FinInstrmTp == 'STF'``, exact)."""
     return report_rows(df).where(F.col("FinInstrmTp") == "STF")

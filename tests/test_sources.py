@@ -180,3 +180,46 @@ def test_store_backfill_appends_only_new_archive_sessions(spark, scratch):
     assert store.backfill(arch) == 0
     days = {r[0]: r[1] for r in store.rows().groupBy("trade_date").count().collect()}
     assert days == {dt.date(2026, 4, 1): 1, dt.date(2026, 4, 9): 5}
+
+
+def test_wide_csv_round_trip(spark, sf001, scratch):
+    from rollsight.sinks.writers import write_wide_history
+    from rollsight.sources.history import read_wide_history
+
+    wide = spark.read.parquet(f"{sf001}/premium_db.parquet")
+    long1 = wide_to_long(wide)
+    path = str(scratch / "wide")
+    write_wide_history(premium.to_wide(long1), path)
+    back = read_wide_history(spark, path, fmt="csv")
+    assert back.columns[0] == "TckrSymb"
+    assert spark_rows(wide_to_long(back)) == spark_rows(long1)
+
+
+def test_select_sessions(spark):
+    from rollsight.sources.reports import report_rows, select_sessions
+
+    extra = golden.rows("BhavCopy_NSE_FO_0_0_0_20260408_F_0000.csv", trade_date=dt.date(2026, 4, 8))
+    rows = report_rows(golden.reports(spark, extra))
+    def days(df):
+        return sorted({r[0] for r in df.select("trade_date").distinct().collect()})
+
+    assert days(select_sessions(rows, "all")) == [dt.date(2026, 4, 8), dt.date(2026, 4, 9)]
+    assert days(select_sessions(rows, "latest")) == [dt.date(2026, 4, 9)]
+    assert days(select_sessions(rows, "20260408")) == [dt.date(2026, 4, 8)]
+    assert days(select_sessions(rows, "20260101")) == []
+
+
+def test_coverage_window_can_be_given(spark):
+    from rollsight.plans.coverage import report_coverage
+
+    files = spark.createDataFrame(
+        [("r/BhavCopy_NSE_FO_0_0_0_20260105_F_0000.csv", 10, None), ("r/FO07JAN2026BHAV.CSV.ZIP", 0, None),
+         ("r/fo09jan2026bhav.csv.zip", 5, None), ("r/fo30FEB2026bhav.csv.zip", 5, None)],
+        "path string, size_bytes long, modified_at timestamp",
+    )
+    got = {r["trade_date"]: r["status"] for r in report_coverage(files, "2026-01-02", "2026-01-12").collect()}
+    assert got == {
+        dt.date(2026, 1, 2): "missing", dt.date(2026, 1, 5): "present", dt.date(2026, 1, 6): "missing",
+        dt.date(2026, 1, 7): "unreadable", dt.date(2026, 1, 8): "missing", dt.date(2026, 1, 9): "present",
+        dt.date(2026, 1, 12): "missing",
+    }
