@@ -59,13 +59,26 @@ def _percentile_from_counts(below: Column, equal: Column, n: Column) -> Column:
     return (below * 2 + equal + 1) / F.lit(2.0) / n * F.lit(100.0)
 
 
-def bucketed_percentile_rank(
-    df: DataFrame, group: list[str], value: Column, name: str, buckets: int = BUCKETS
-) -> DataFrame:
-    """Add ``name``: the average-tie percentile rank of ``value`` within ``group`` (bucketed plan)."""
+def _materialised(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` into the shared folder: each later use reads it instead of recomputing."""
+    from rollsight.session import shared_folder
+
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def bucketed_rank_table(df: DataFrame, group: list[str], value: Column, name: str, buckets: int = BUCKETS) -> DataFrame:
+    """One row per distinct (group, value) with the average-tie percentile rank ``name``.
+
+    The value column is called ``_{name}_v``.
+    """
     v = f"_{name}_v"
-    base = df.withColumn(v, value)
-    hist = base.where(F.col(v).isNotNull()).groupBy(*group, v).agg(F.count(F.lit(1)).alias("_cnt"))
+    hist = (
+        df.select(*group, value.alias(v))
+        .where(F.col(v).isNotNull())
+        .groupBy(*group, v)
+        .agg(F.count(F.lit(1)).alias("_cnt"))
+    )
     probs = [i / buckets for i in range(1, buckets)]
     # One row per group with buckets - 1 boundaries: bounded by the number of groups.
     bounds = hist.groupBy(*group).agg(F.percentile_approx(v, probs, SKETCH_ACCURACY).alias("_bounds"))
@@ -86,24 +99,29 @@ def bucketed_percentile_rank(
         *group, v, "_cnt", "_bucket",
         F.coalesce(F.sum("_cnt").over(iw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_in"),
     )
-    ranked = inside.join(F.broadcast(offsets), [*group, "_bucket"]).select(
+    return inside.join(F.broadcast(offsets), [*group, "_bucket"]).select(
         *group,
         v,
         _percentile_from_counts(F.col("_off") + F.col("_in"), F.col("_cnt"), F.col("_n")).alias(name),
     )
-    return base.join(ranked, [*group, v], "left").drop(v)
 
 
 def with_percentile_ranks(
     df: DataFrame, group: list[str], values: dict[str, Column], plan: str | None = None
 ) -> DataFrame:
-    """Add one average-tie percentile column per entry of ``values`` (name -> value)."""
+    """Add one average-tie percentile column per entry of ``values`` (name -> value).
+
+    On the bucketed plan the input is checkpointed once, and every rank table is
+    built from that copy and joined back on (group, value).
+    """
     plan = plan or choose_plan(df)
     if plan == WINDOW:
         return df.select("*", *[avg_percentile_rank(v, group).alias(n) for n, v in values.items()])
-    out = df
+    base = _materialised(df)
+    out = base
     for n, v in values.items():
-        out = bucketed_percentile_rank(out, group, v, n)
+        key = f"_{n}_v"
+        out = out.withColumn(key, v).join(bucketed_rank_table(base, group, v, n), [*group, key], "left").drop(key)
     return out
 
 
@@ -134,7 +152,7 @@ def bucketed_position(
     its bucket.
     """
     k = f"_{name}_k"
-    base = df.withColumn(k, key)
+    base = _materialised(df.withColumn(k, key))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = base.where(F.col(k).isNotNull()).groupBy(*group).agg(
         F.percentile_approx(k, probs, SKETCH_ACCURACY).alias("_bounds")
