@@ -52,34 +52,35 @@ def session_files(reports: DataFrame) -> DataFrame:
 def session_quality(reports: DataFrame) -> DataFrame:
     """Per session: rows, stock-futures rows and symbols, and counts of each known flaw.
 
-    ``exact_duplicates`` is rows minus distinct rows over every read column;
-    the distinct count comes from a map-side-combined aggregation, so many
-    copies of one row cost one row in the shuffle per task.
+    One aggregation over every read column gives each distinct row with its
+    number of copies (combined map-side, so many copies of a row cost one row
+    per task in the shuffle); every count is then a sum over those distinct
+    rows per session.  ``exact_duplicates`` is rows minus distinct rows.
     """
     rows = report_rows(reports)
+    listed = ["trade_date", "source_file", *REPORT_NAMES]
+    distinct = rows.groupBy(*listed).agg(F.count(F.lit(1)).alias("copies"))
     stf = F.col("FinInstrmTp") == "STF"
-    counts = rows.groupBy("trade_date").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count(F.when(stf, 1)).alias("stf_rows"),
+    copies = F.col("copies")
+
+    def copies_where(cond):
+        return F.sum(F.when(cond, copies).otherwise(F.lit(0)))
+
+    out = distinct.groupBy("trade_date").agg(
+        F.sum(copies).alias("rows"),
+        copies_where(stf).alias("stf_rows"),
         F.count_distinct(F.when(stf, F.col("TckrSymb"))).alias("stf_symbols"),
-        F.count(F.when(stf & (F.col("ClsPric") == 0), 1)).alias("zero_close"),
-        F.count(F.when(stf & (F.col("PrvsClsgPric") == 0), 1)).alias("zero_prev"),
-        F.count(F.when(stf & (F.col("UndrlygPric") == 0), 1)).alias("zero_spot"),
-        F.count(F.when(stf & F.col("TtlTrfVal").isNull(), 1)).alias("null_turnover"),
-    )
-    listed = ["trade_date", "source_file", *REPORT_NAMES]
-    dupes = (
-        rows.groupBy(*listed)
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .groupBy("trade_date")
-        .agg(F.sum(F.col("copies") - 1).alias("exact_duplicates"))
+        copies_where(stf & (F.col("ClsPric") == 0)).alias("zero_close"),
+        copies_where(stf & (F.col("PrvsClsgPric") == 0)).alias("zero_prev"),
+        copies_where(stf & (F.col("UndrlygPric") == 0)).alias("zero_spot"),
+        copies_where(stf & F.col("TtlTrfVal").isNull()).alias("null_turnover"),
+        F.sum(copies - 1).alias("exact_duplicates"),
     )
-    out = counts.join(dupes, "trade_date", "left")
     return out.select(
         "trade_date",
         *[F.col(c).cast("bigint").alias(c) for c in
-          ["rows", "stf_rows", "stf_symbols", "zero_close", "zero_prev", "zero_spot", "null_turnover"]],
-        F.coalesce(F.col("exact_duplicates"), F.lit(0)).cast("bigint").alias("exact_duplicates"),
+          ["rows", "stf_rows", "stf_symbols", "zero_close", "zero_prev", "zero_spot", "null_turnover",
+           "exact_duplicates"]],
     )
 
 
