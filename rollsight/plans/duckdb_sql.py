@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB, an independent statement of what the jobs return.
+"""SQL for DuckDB: an independent statement of what the exact jobs return.
 
 Each constant is one SELECT over the input tables registered as views under
 their table names (``fo_reports``, ``premium_db``, ...).  The test suite runs
