@@ -188,7 +188,7 @@ per_session AS (
   WHERE trade_date IS NOT NULL GROUP BY trade_date
 )
 SELECT r.trade_date, max(r.source_file) AS source_file, max(p.n_files)::BIGINT AS n_files,
-       count(*)::BIGINT AS rows, min(r.landed_at) AS landed_at,
+       count(*)::BIGINT AS rows, timezone('UTC', min(r.landed_at)) AS landed_at,
        bool_or(r.TradDt IS DISTINCT FROM r.trade_date) AS tradd_mismatch
 FROM report_rows r JOIN per_session p ON r.trade_date = p.trade_date
 GROUP BY r.trade_date
