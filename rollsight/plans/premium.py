@@ -24,7 +24,7 @@ from rollsight.operators.ranking import position_desc
 from rollsight.schemas import HISTORY_COLUMNS, HISTORY_METRICS
 from rollsight.sources.history import stored_sessions, wide_to_long
 from rollsight.functions.dates import base_name
-from rollsight.sources.reports import report_rows, session_from_name, typed_report_columns
+from rollsight.sources.reports import dated_rows, dates_frame, report_rows
 
 
 def _stf(rows: DataFrame) -> DataFrame:
@@ -95,8 +95,7 @@ def new_history_rows(reports: DataFrame, stored: list[dt.date]) -> DataFrame:
     The filter on the session runs before the shuffle, so stored sessions are
     never ranked or pivoted.
     """
-    rows = report_rows(reports).where(_not_in_dates("trade_date", stored))
-    return premium_rows(_stf(rows))
+    return premium_rows(_stf(report_rows(reports, skip=stored)))
 
 
 def update_history(wide: DataFrame, reports: DataFrame) -> DataFrame:
@@ -111,21 +110,19 @@ def new_sessions(wide: DataFrame, reports: DataFrame) -> DataFrame:
     A session whose counting file has no STF rows is still listed (with 0): it
     adds nothing and is retried on the next run.
     """
-    stored = stored_sessions(wide)
-    rows = report_rows(reports).where(_not_in_dates("trade_date", stored))
+    rows = report_rows(reports, skip=stored_sessions(wide))
     return rows.groupBy("trade_date").agg(
         F.count(F.when(F.col("FinInstrmTp") == "STF", 1)).cast("bigint").alias("stf_rows")
     )
 
 
-def landed_rows(batch: DataFrame) -> DataFrame:
-    """Typed report rows with ``trade_date`` from the file name and ``landed_at``; undated files dropped."""
-    return batch.select(
-        session_from_name(F.col("source_file")).alias("trade_date"),
-        base_name(F.col("source_file")).alias("source_file"),
-        F.col("landed_at"),
-        *typed_report_columns(batch),
-    ).where(F.col("trade_date").isNotNull())
+def landed_rows(batch: DataFrame, skip: list[dt.date] | None = None) -> DataFrame:
+    """Typed rows of every dated file with ``trade_date``, ``source_file`` and ``landed_at``.
+
+    Undated files and sessions in ``skip`` are left out (see
+    :func:`rollsight.sources.reports.dated_rows`).
+    """
+    return dated_rows(batch, skip)
 
 
 def first_landed_rows(rows: DataFrame, stored: list[dt.date]) -> DataFrame:
@@ -137,7 +134,8 @@ def first_landed_rows(rows: DataFrame, stored: list[dt.date]) -> DataFrame:
     row per session and is broadcast back.  Output: history columns and
     ``source_file``.
     """
-    rows = rows.where(_not_in_dates("trade_date", stored))
+    if stored:
+        rows = rows.join(F.broadcast(dates_frame(rows.sparkSession, stored)), "trade_date", "left_anti")
     per_file = premium_rows(_stf(rows), keys=["trade_date", "source_file", "TckrSymb"])
     landed = rows.groupBy("source_file").agg(F.min("landed_at").alias("landed_at"))
     with_rows = per_file.select("trade_date", "source_file").distinct().join(F.broadcast(landed), "source_file")
@@ -160,7 +158,8 @@ def history_by_arrival(wide: DataFrame, reports: DataFrame) -> DataFrame:
     lets the stream of :mod:`rollsight.streaming.history` match it.
     """
     start = stored_long(wide).withColumn("source_file", F.lit(None).cast("string"))
-    added = first_landed_rows(landed_rows(reports), stored_sessions(wide))
+    stored = stored_sessions(wide)
+    added = first_landed_rows(landed_rows(reports, stored), [])
     return start.unionByName(added)
 
 
@@ -181,7 +180,7 @@ def history_drift(wide: DataFrame, reports: DataFrame) -> DataFrame:
     fresh = premium_history(reports)
     stored_dates = stored_sessions(wide)
     report_dates = report_rows(reports).select("trade_date").distinct()
-    both = report_dates.where(~_not_in_dates("trade_date", stored_dates) if stored_dates else F.lit(False))
+    both = report_dates.join(F.broadcast(dates_frame(wide.sparkSession, stored_dates)), "trade_date", "left_semi")
     s = stored.join(F.broadcast(both), "trade_date", "left_semi").select(
         "trade_date", "TckrSymb", F.lit(True).alias("in_stored"),
         F.col("current_px").alias("stored_px"), F.col("next_current").alias("stored_next"),

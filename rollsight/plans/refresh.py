@@ -55,13 +55,9 @@ def refresh(spark: SparkSession, reports: DataFrame, wide: DataFrame, warehouse:
 
     # Stage 1: history.
     stored = store.session_dates()
-    counting = report_rows(reports)
+    new_dates = report_rows(reports, skip=stored)
     added = new_history_rows(reports, stored).persist()
     try:
-        if stored:
-            new_dates = counting.where(~F.col("trade_date").isin(*[F.lit(d) for d in stored]))
-        else:
-            new_dates = counting
         stf_sessions = (
             new_dates.where(F.col("FinInstrmTp") == "STF")
             .groupBy("trade_date", "source_file")

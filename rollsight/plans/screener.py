@@ -28,7 +28,7 @@ from rollsight.functions.numeric import (
 )
 from rollsight.operators.contracts import front_month_with_oi
 from rollsight.operators.ranking import choose_plan, position_desc, top_n, with_percentile_ranks
-from rollsight.sources.reports import report_rows
+from rollsight.sources.reports import report_rows, select_sessions
 
 TOP_N = 5
 # Weights of the price, traded-value and open-interest ranks in the score.
@@ -168,11 +168,10 @@ def build_up_for_date(reports: DataFrame, date: str, n: int = TOP_N) -> DataFram
     The session filter sits on the file name, so it is pushed to the scan and
     only that session's rows reach the shuffle.
     """
-    day = F.try_to_date(F.lit(date), "yyyyMMdd")
     # Every file of the session carries the date in its name: a filter on the raw
     # column reaches the scan, and the file choice is still made among all of them.
     named = reports.where(F.col("source_file").contains(date))
-    rows = report_rows(named).where(F.col("trade_date") == day)
+    rows = select_sessions(report_rows(named), date)
     stf = rows.where(F.col("FinInstrmTp") == "STF")
     picks = picks_from_candidates(candidates_from_stf(stf), n)
     return picks.select(

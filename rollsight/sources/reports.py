@@ -9,6 +9,8 @@ sorts last counts; rows of the other files are set aside as ``superseded``.
 
 from __future__ import annotations
 
+import datetime as dt
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -73,18 +75,35 @@ def file_sessions(df: DataFrame) -> DataFrame:
     )
 
 
-def resolve_sessions(df: DataFrame, extra: list[str] | None = None) -> ReportRead:
+def skip_sessions(files: DataFrame, sessions: list | None) -> DataFrame:
+    """The per-file table without files of ``sessions`` (a list of dates, one per stored session).
+
+    Written as an anti join against a small table of dates rather than a
+    ``NOT IN`` filter: Catalyst would copy such a filter through the join on
+    ``source_file`` onto every report row, re-parsing each row's file name.
+    """
+    if not sessions:
+        return files
+    return files.join(F.broadcast(dates_frame(files.sparkSession, sessions)), "trade_date", "left_anti")
+
+
+def dates_frame(spark: SparkSession, dates: list) -> DataFrame:
+    """A one-column table ``trade_date`` of the given dates (one row per session)."""
+    return spark.createDataFrame([(d,) for d in sorted(set(dates))], "trade_date date")
+
+
+def resolve_sessions(df: DataFrame, extra: list[str] | None = None, skip: list | None = None) -> ReportRead:
     """Attach ``trade_date`` from ``source_file`` and split rows by whether they count.
 
     ``df`` holds raw report rows with a ``source_file`` name (and optionally
     ``landed_at``).  Output columns: ``trade_date, source_file`` (base name),
     the typed report columns, then ``extra`` columns; the quarantine adds
     ``reason``.  The per-file table is broadcast, so the rows are never shuffled
-    for this step.
+    for this step.  Sessions in ``skip`` (already stored) are left out of both.
     """
     extra = [c for c in (extra or []) if c in df.columns]
     df = df.drop("trade_date", "base", "reason", "counting_file")
-    info = F.broadcast(file_sessions(df))
+    info = F.broadcast(skip_sessions(file_sessions(df), skip))
     joined = df.join(info, "source_file")
     cols = [
         F.col("trade_date"),
@@ -97,23 +116,40 @@ def resolve_sessions(df: DataFrame, extra: list[str] | None = None) -> ReportRea
     return ReportRead(rows, quarantine)
 
 
-def report_rows(df: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def report_rows(df: DataFrame, extra: list[str] | None = None, skip: list | None = None) -> DataFrame:
     """Counting report rows only (see :func:`resolve_sessions`)."""
-    return resolve_sessions(df, extra).rows
+    return resolve_sessions(df, extra, skip).rows
+
+
+def dated_rows(df: DataFrame, skip: list | None = None) -> DataFrame:
+    """Rows of every dated file (counting or not) with ``trade_date``, base-name ``source_file``
+    and ``landed_at``; undated files and sessions in ``skip`` are left out."""
+    df = df.drop("trade_date", "base", "reason", "counting_file")
+    info = F.broadcast(skip_sessions(file_sessions(df), skip).where(F.col("trade_date").isNotNull()))
+    return df.join(info, "source_file").select(
+        F.col("trade_date"), F.col("base").alias("source_file"), F.col("landed_at"), *typed_report_columns(df)
+    )
 
 
 def select_sessions(rows: DataFrame, which: str = "all") -> DataFrame:
     """Counting rows of ``'all'`` sessions, the ``'latest'`` one, or one ``yyyyMMdd`` date.
 
-    The latest session is a one-row aggregate, broadcast into a semi join; a
-    date is a plain filter on ``trade_date``.
+    The latest session is a one-row aggregate and a date a one-row table, each
+    broadcast into a semi join (a filter on ``trade_date`` would be copied onto
+    every row as a parse of its file name).
     """
     if which == "all":
         return rows
     if which == "latest":
         newest = rows.agg(F.max("trade_date").alias("trade_date"))
         return rows.join(F.broadcast(newest), "trade_date", "left_semi")
-    return rows.where(F.col("trade_date") == F.try_to_date(F.lit(which), "yyyyMMdd"))
+    try:
+        day = dt.datetime.strptime(which, "%Y%m%d").date() if re.fullmatch(r"\d{8}", which) else None
+    except ValueError:
+        day = None
+    if day is None:
+        return rows.limit(0)
+    return rows.join(F.broadcast(dates_frame(rows.sparkSession, [day])), "trade_date", "left_semi")
 
 
 def stock_future_rows(df: DataFrame) -> DataFrame:

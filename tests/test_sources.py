@@ -223,3 +223,9 @@ def test_coverage_window_can_be_given(spark):
         dt.date(2026, 1, 7): "unreadable", dt.date(2026, 1, 8): "missing", dt.date(2026, 1, 9): "present",
         dt.date(2026, 1, 12): "missing",
     }
+
+
+def test_select_sessions_impossible_date(spark):
+    from rollsight.sources.reports import report_rows, select_sessions
+
+    assert select_sessions(report_rows(golden.reports(spark)), "20260230").count() == 0
