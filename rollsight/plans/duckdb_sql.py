@@ -812,3 +812,12 @@ SELECT (SELECT count(DISTINCT trade_date) FROM stf WHERE trade_date NOT IN (SELE
        (SELECT count(*) FROM picks WHERE side = 'short')::BIGINT AS short_rows,
        (SELECT count(DISTINCT trade_date) FROM picks)::INTEGER AS bundle_dates
 """
+
+REPORT_QUARANTINE = f"""
+WITH {REPORT_CTES}
+SELECT n.trade_date, n.source_file, TradDt, FinInstrmTp, TckrSymb, XpryDt, FinInstrmNm, ClsPric, PrvsClsgPric,
+       UndrlygPric, OpnIntrst, ChngInOpnIntrst, TtlTrfVal,
+       CASE WHEN n.trade_date IS NULL THEN 'undated' ELSE 'superseded' END AS reason
+FROM named n LEFT JOIN winners w ON n.trade_date = w.trade_date
+WHERE n.trade_date IS NULL OR n.source_file <> w.counting_file
+"""

@@ -8,7 +8,7 @@ from rollsight.plans import duckdb_sql, jobs
 from tests.sqlcheck import assert_same
 
 EXACT = [
-    "read_reports", "session_files", "session_quality", "duplicate_contracts", "expiry_labels", "expiry_ladder",
+    "read_reports", "report_quarantine", "session_files", "session_quality", "duplicate_contracts", "expiry_labels", "expiry_ladder",
     "combined_oi", "premium_history", "premium_snapshot", "premium_history_update", "premium_history_by_arrival",
     "stored_history_long", "new_sessions", "history_summary", "stored_history_drift", "symbol_lifespan",
     "build_up_candidates", "build_up_scores", "build_up_long", "build_up_short", "daily_picks", "build_up_latest",
@@ -22,7 +22,7 @@ EXACT = [
 
 # Queries whose odd-table run adds something the regular tables do not exercise.
 ODD = [
-    "read_reports", "session_quality", "duplicate_contracts", "premium_history", "premium_history_update",
+    "read_reports", "report_quarantine", "session_quality", "duplicate_contracts", "premium_history", "premium_history_update",
     "premium_history_by_arrival", "build_up_scores", "daily_picks", "picks_followthrough", "read_stored_picks",
     "read_scanner", "scanner_sector_mix",
 ]
