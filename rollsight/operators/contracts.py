@@ -87,6 +87,49 @@ def front_month_with_oi(stf: DataFrame, keys: list[str] | None = None) -> DataFr
     )
 
 
+def contract_summary(stf: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """One row per (session, symbol, expiry): its first row in expiry order and OI sums.
+
+    ``first`` is the minimum of a struct led by the contract name and close
+    (missing close last), so it is the row of lowest expiry rank among that
+    expiry's rows.  Sums skip nulls and stay NULL when all are missing.
+    """
+    keys = keys or SESSION_SYMBOL
+    return stf.groupBy(*keys, "XpryDt").agg(
+        F.min(
+            F.struct(
+                F.col("FinInstrmNm"),
+                F.col("ClsPric").isNull().alias("close_missing"),
+                F.col("ClsPric"),
+                F.col("PrvsClsgPric"),
+                F.col("UndrlygPric"),
+                F.col("TtlTrfVal"),
+                F.col("TradDt"),
+            )
+        ).alias("first"),
+        F.sum("ChngInOpnIntrst").alias("chg"),
+        F.sum(F.col("OpnIntrst") - F.col("ChngInOpnIntrst")).alias("prev"),
+    )
+
+
+def front_month_from_summary(summary: DataFrame, keys: list[str] | None = None) -> DataFrame:
+    """:func:`front_month_with_oi` computed from :func:`contract_summary` rows."""
+    keys = keys or SESSION_SYMBOL
+    agg = summary.groupBy(*keys).agg(
+        F.min(F.struct(F.col("XpryDt"), F.col("first"))).alias("m"),
+        F.coalesce(F.sum("chg"), F.lit(0)).cast("bigint").alias("combined_oi_change"),
+        F.coalesce(F.sum("prev"), F.lit(0)).cast("bigint").alias("combined_prev_oi"),
+    )
+    return agg.select(
+        *keys,
+        F.col("m.XpryDt").alias("XpryDt"),
+        *[F.col(f"m.first.{c}").alias(c) for c in
+          ["FinInstrmNm", "ClsPric", "PrvsClsgPric", "UndrlygPric", "TtlTrfVal", "TradDt"]],
+        "combined_oi_change",
+        "combined_prev_oi",
+    )
+
+
 def combined_open_interest(stf: DataFrame) -> DataFrame:
     """Per (session, symbol): OI, its change and the previous OI summed over every expiry."""
     return stf.groupBy(*SESSION_SYMBOL).agg(

@@ -15,7 +15,7 @@ from rollsight.functions.numeric import oi_change_pct
 from rollsight import catalog
 from rollsight.operators import contracts
 from rollsight.plans import backtest, bundle, coverage, premium, quality, refresh, screener, views
-from rollsight.session import run_folder
+from rollsight.session import run_folder, shared_folder
 from rollsight.sources.history import stored_sessions
 from rollsight.sources import archives as archive_source
 from rollsight.sources import picks as picks_source
@@ -281,9 +281,12 @@ def picks_both_sides(spark: SparkSession, folder: str) -> DataFrame:
 def picks_followthrough(spark: SparkSession, folder: str) -> DataFrame:
     """Next-session move of every pick's contract and its outcome."""
     reports = _reports(spark, folder)
-    stf = report_source.stock_future_rows(reports)
-    picks = screener.picks_from_candidates(screener.candidates_from_stf(stf))
-    return backtest.picks_followthrough(picks, stf)
+    shared_folder(spark)
+    # The candidates, the session list and the next closes all read this one
+    # summary; a checkpoint makes the report scan happen once.
+    summary = contracts.contract_summary(report_source.stock_future_rows(reports)).checkpoint(eager=True)
+    picks = screener.picks_from_candidates(screener.candidates_from_summary(summary))
+    return backtest.picks_followthrough(picks, summary=summary)
 
 
 def picks_with_scanner(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,7 +26,7 @@ from rollsight.functions.numeric import (
     spot_premium_pct,
     to_crores,
 )
-from rollsight.operators.contracts import front_month_with_oi
+from rollsight.operators.contracts import front_month_from_summary, front_month_with_oi
 from rollsight.operators.ranking import choose_plan, position_desc, top_n, with_percentile_ranks
 from rollsight.sources.reports import report_rows, select_sessions
 
@@ -59,7 +59,10 @@ def candidates_from_stf(stf: DataFrame, keys: list[str] | None = None) -> DataFr
     screens each file alone with (session, file, symbol).
     """
     keys = keys or ["trade_date", "TckrSymb"]
-    fm = valid_prices(front_month_with_oi(stf, keys))
+    return _candidate_columns(valid_prices(front_month_with_oi(stf, keys)), keys)
+
+
+def _candidate_columns(fm: DataFrame, keys: list[str]) -> DataFrame:
     return fm.select(
         *keys, "ClsPric", "PrvsClsgPric", "UndrlygPric", "TtlTrfVal",
         price_change_pct("ClsPric", "PrvsClsgPric").alias("price_chg_pct"),
@@ -73,6 +76,11 @@ def candidates_from_stf(stf: DataFrame, keys: list[str] | None = None) -> DataFr
     )
 
 
+def candidates_from_summary(summary: DataFrame) -> DataFrame:
+    """Candidates from per-contract summaries (:func:`rollsight.operators.contracts.contract_summary`)."""
+    return _candidate_columns(valid_prices(front_month_from_summary(summary)), ["trade_date", "TckrSymb"])
+
+
 def build_up_candidates(reports: DataFrame) -> DataFrame:
     """Every valid front-month stock future per session with the screen's raw metrics."""
     stf = report_rows(reports).where(F.col("FinInstrmTp") == "STF")
