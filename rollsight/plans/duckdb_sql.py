@@ -821,3 +821,29 @@ SELECT n.trade_date, n.source_file, TradDt, FinInstrmTp, TckrSymb, XpryDt, FinIn
 FROM named n LEFT JOIN winners w ON n.trade_date = w.trade_date
 WHERE n.trade_date IS NULL OR n.source_file <> w.counting_file
 """
+
+PREMIUM_CHANGE = f"""
+{_HISTORY}
+SELECT trade_date, TckrSymb, lag(trade_date) OVER (PARTITION BY TckrSymb ORDER BY trade_date) AS prev_date,
+       next_current,
+       {r2('next_current - lag(next_current) OVER (PARTITION BY TckrSymb ORDER BY trade_date)')} AS next_change,
+       far_next,
+       {r2('far_next - lag(far_next) OVER (PARTITION BY TckrSymb ORDER BY trade_date)')} AS far_change
+FROM updated
+"""
+
+ROLLOVER_SHARE = f"""
+WITH {REPORT_CTES},
+per_expiry AS (
+  SELECT trade_date, TckrSymb, XpryDt, coalesce(sum(OpnIntrst), 0) AS oi FROM stf GROUP BY 1, 2, 3
+),
+per_stock AS (
+  SELECT trade_date, TckrSymb, min(XpryDt) AS front_expiry, arg_min(oi, XpryDt) AS front_oi,
+         sum(oi) AS total_oi, count(*) AS n_expiries
+  FROM per_expiry GROUP BY 1, 2
+)
+SELECT trade_date, TckrSymb, front_expiry, front_oi::BIGINT AS front_oi, total_oi::BIGINT AS total_oi,
+       n_expiries::BIGINT AS n_expiries,
+       {r2('(total_oi - front_oi)::DOUBLE / nullif(total_oi, 0)::DOUBLE * 100.0')} AS rollover_pct
+FROM per_stock
+"""

@@ -14,7 +14,7 @@ from rollsight.functions.numeric import oi_change_pct
 
 from rollsight import catalog
 from rollsight.operators import contracts
-from rollsight.plans import backtest, bundle, coverage, premium, quality, refresh, screener, views
+from rollsight.plans import backtest, bundle, coverage, premium, quality, refresh, rolls, screener, views
 from rollsight.session import run_folder, shared_folder
 from rollsight.sources.history import stored_sessions
 from rollsight.sources import archives as archive_source
@@ -378,3 +378,15 @@ def refresh_all(spark: SparkSession, folder: str, warehouse: str | None = None)
     target = warehouse or run_folder(spark, "warehouse")
     result = refresh.refresh(spark, _reports(spark, folder), _wide(spark, folder), target)
     return refresh.refresh_frame(spark, result)
+
+
+# -- rolls ----------------------------------------------------------------------
+
+def premium_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of each stock's roll premiums since its previous session in the updated history."""
+    return rolls.premium_change(premium_history_update(spark, folder))
+
+
+def rollover_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each stock's futures open interest beyond the front expiry, per session."""
+    return rolls.rollover_share(report_source.stock_future_rows(_reports(spark, folder)))

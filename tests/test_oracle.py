@@ -18,13 +18,14 @@ EXACT = [
     "picks_view", "picks_dates", "pick_directions", "picks_summary", "pick_frequency", "picks_both_sides",
     "picks_followthrough", "picks_with_scanner", "read_stored_picks", "stored_pick_dates", "stored_picks_for_date",
     "read_bundle", "read_scanner", "scanner_view", "scanner_sector_mix", "refresh_all",
+    "premium_change", "rollover_share",
 ]
 
 # Queries whose odd-table run adds something the regular tables do not exercise.
 ODD = [
     "read_reports", "report_quarantine", "session_quality", "duplicate_contracts", "premium_history", "premium_history_update",
     "premium_history_by_arrival", "build_up_scores", "daily_picks", "picks_followthrough", "read_stored_picks",
-    "read_scanner", "scanner_sector_mix",
+    "read_scanner", "scanner_sector_mix", "premium_change", "rollover_share",
 ]
 
 
