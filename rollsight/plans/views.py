@@ -14,6 +14,7 @@ from rollsight.functions.dates import compact_date
 from rollsight.operators.positions import global_position
 from rollsight.operators.ranking import top_n
 from rollsight.schemas import HISTORY_METRICS
+from rollsight.session import shared_folder
 
 GRID_DAYS = 10
 PICK_DATES = 7
@@ -54,6 +55,7 @@ def premium_grid(
     metrics = metrics or list(HISTORY_METRICS)
     # The grid runs several small jobs over the history (session list, range
     # bounds, counts); a reliable checkpoint computes it once for all of them.
+    shared_folder(history.sparkSession)
     history = history.select("trade_date", "TckrSymb", *metrics).checkpoint(eager=True)
     sessions = newest_sessions(history, days)
     symbols = history.select("TckrSymb").distinct().where(_symbol_filter(search))
