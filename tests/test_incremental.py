@@ -50,3 +50,22 @@ def test_refresh_twice_adds_nothing_the_second_time(spark, sf001, scratch):
     assert first.history_rows == second.history_rows
     assert (first.long_rows, first.short_rows, first.bundle_dates) == (
         second.long_rows, second.short_rows, second.bundle_dates)
+
+
+def test_refresh_stops_at_the_first_failing_stage(spark, sf001, scratch, monkeypatch):
+    import os
+
+    import pytest
+
+    from rollsight.plans import refresh as refresh_module
+
+    def broken(*args, **kwargs):
+        raise RuntimeError("screen failed")
+
+    monkeypatch.setattr(refresh_module, "daily_picks", broken)
+    wide, reports = _tables(spark, sf001)
+    target = scratch / "wh"
+    with pytest.raises(RuntimeError, match="screen failed"):
+        refresh(spark, reports, wide, str(target))
+    assert os.path.isdir(target / "history" / "rows")
+    assert not os.path.exists(target / "picks") and not os.path.exists(target / "bundle")

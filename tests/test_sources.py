@@ -229,3 +229,15 @@ def test_select_sessions_impossible_date(spark):
     from rollsight.sources.reports import report_rows, select_sessions
 
     assert select_sessions(report_rows(golden.reports(spark)), "20260230").count() == 0
+
+
+def test_bundle_json_is_compact_and_keeps_nulls(spark, scratch):
+    from rollsight.sinks.writers import write_bundle
+
+    path = scratch / "bundle"
+    write_bundle(picks_bundle(screener.daily_picks(golden.reports(spark))), str(path))
+    texts = [p.read_text() for p in path.iterdir() if p.name.startswith("part-")]
+    text = "".join(texts).strip()
+    assert text.startswith('{"dates":["20260409"],"picks":{"20260409":[{"rank":1,"TckrSymb":"AAA"')
+    assert '"oi_change_pct":null' in text and '"futures_premium_pct":null' in text
+    assert "\n" not in text and ": " not in text
