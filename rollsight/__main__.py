@@ -36,6 +36,7 @@ def _write(df, path: str, fmt: str) -> None:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line and run one command; returns the exit code."""
     p = argparse.ArgumentParser(prog="rollsight")
     sub = p.add_subparsers(dest="cmd", required=True)
     j = sub.add_parser("job")

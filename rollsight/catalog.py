@@ -18,8 +18,10 @@ SCANNER_DAYS = "scanner_days"
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` under ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read table ``name`` of ``folder`` (Parquet)."""
     return spark.read.parquet(table_path(folder, name))

@@ -41,14 +41,17 @@ def legacy_session(path: Column | str) -> Column:
 
 
 def legacy_archive_name(d: Column | str) -> Column:
+    """``fo{ddMMMyyyy}bhav.csv.zip`` with an upper-case month."""
     return F.concat(F.lit("fo"), legacy_date(_col(d)), F.lit("bhav.csv.zip"))
 
 
 def udiff_archive_name(d: Column | str) -> Column:
+    """Current-style archive name of a session, file number 0000."""
     return F.concat(F.lit(UDIFF_PREFIX), compact_date(_col(d)), F.lit(UDIFF_SUFFIX))
 
 
 def historical_archive_path(d: Column | str) -> Column:
+    """Path of a session's legacy archive in the historical tree (year, month folders)."""
     d = _col(d)
     return F.concat(
         F.lit("historical/DERIVATIVES/"),

@@ -35,6 +35,7 @@ def plan_size_bytes(df: DataFrame) -> int:
 
 
 def choose_plan(df: DataFrame, max_bytes: int = WINDOW_PLAN_MAX_BYTES) -> str:
+    """``window`` when the estimated size of ``df`` is at most ``max_bytes``, else ``bucketed``."""
     return WINDOW if plan_size_bytes(df) <= max_bytes else BUCKETED
 
 

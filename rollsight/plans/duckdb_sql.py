@@ -16,6 +16,7 @@ def r2(x: str) -> str:
 
 
 def r1(x: str) -> str:
+    """Round half to even at one place, with -0.0 written as 0.0."""
     return f"(round_even(({x}) * 10.0, 0) / 10.0 + 0.0)"
 
 

@@ -64,6 +64,7 @@ def session_quality(reports: DataFrame) -> DataFrame:
     copies = F.col("copies")
 
     def copies_where(cond):
+        """Copies of the distinct rows meeting ``cond``."""
         return F.sum(F.when(cond, copies).otherwise(F.lit(0)))
 
     out = distinct.groupBy("trade_date").agg(

@@ -40,6 +40,8 @@ RESULT_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class RefreshResult:
+    """What one refresh wrote."""
+
     sessions_added: int
     history_rows: int
     long_rows: int

@@ -118,6 +118,7 @@ def scored(candidates: DataFrame, group: list[str] | None = None, plan: str | No
 
 
 def pick_order():
+    """Order of the picks within a session and side: score descending (missing last), then symbol."""
     return [F.col("score").desc_nulls_last(), F.col("TckrSymb").asc()]
 
 

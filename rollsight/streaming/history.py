@@ -27,6 +27,7 @@ def history_batch(store: HistoryStore):
     """The ``foreachBatch`` function that adds a batch's new sessions to ``store``."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        """Add the batch's new sessions; a retry of the same batch rewrites the same partitions."""
         rows = landed_rows(batch).persist()
         try:
             files = rows.select("source_file").distinct()

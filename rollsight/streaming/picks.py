@@ -40,7 +40,10 @@ def latest_file_picks(rows: DataFrame, n: int = TOP_N) -> DataFrame:
 
 
 def picks_batch(path: str, n: int = TOP_N):
+    """The ``foreachBatch`` function that replaces the stored picks of the batch's sessions and sides."""
+
     def run(batch: DataFrame, batch_id: int) -> None:
+        """Screen the batch's files and overwrite the (side, session) partitions they give picks for."""
         picks = latest_file_picks(landed_rows(batch), n)
         (
             picks.repartition("side", "trade_date")
@@ -70,11 +73,13 @@ PICKS_STORE_SCHEMA = T.StructType(
 
 
 def read_picks_store(spark: SparkSession, path: str) -> DataFrame:
+    """The stored stream picks as rows."""
     return spark.read.schema(PICKS_STORE_SCHEMA).parquet(path).select(*STREAM_PICK_COLUMNS)
 
 
 def start_picks_stream(spark: SparkSession, landing: str, path: str, checkpoint: str, schema,
                        fmt: str = "parquet", files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the picks stream over ``landing`` (whole files per batch, oldest first)."""
     reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
     if fmt == "csv":
         reader = reader.option("header", True)
@@ -97,6 +102,7 @@ def start_picks_stream(spark: SparkSession, landing: str, path: str, checkpoint:
 
 def run_picks_stream(spark: SparkSession, landing: str, path: str, checkpoint: str, schema,
                      fmt: str = "parquet", files_per_trigger: int | None = None) -> DataFrame:
+    """Drain everything landed so far and return the stored picks."""
     q = start_picks_stream(spark, landing, path, checkpoint, schema, fmt, files_per_trigger)
     q.awaitTermination()
     if q.exception():
