@@ -69,3 +69,12 @@ def test_refresh_stops_at_the_first_failing_stage(spark, sf001, scratch, monkeyp
         refresh(spark, reports, wide, str(target))
     assert os.path.isdir(target / "history" / "rows")
     assert not os.path.exists(target / "picks") and not os.path.exists(target / "bundle")
+
+
+def test_input_order_and_partitioning_do_not_matter(spark, odd):
+    from rollsight.plans import screener
+
+    reports = spark.read.parquet(f"{odd}/fo_reports.parquet")
+    shuffled = reports.repartition(13).orderBy(F.rand(7)).repartition(5)
+    for fn in (premium.premium_history, premium.premium_snapshot, screener.daily_picks, screener.build_up_scores):
+        assert spark_rows(fn(reports)) == spark_rows(fn(shuffled)), fn.__name__
