@@ -44,27 +44,25 @@ def _columns_by_session(wide: DataFrame) -> dict[str, dict[str, str]]:
 def wide_to_long(wide: DataFrame) -> DataFrame:
     """One row per (session, symbol) with at least one non-null value.
 
-    Each symbol row is exploded into an array of per-session structs (a narrow
-    transformation, no shuffle); all-null sessions are dropped.
+    The stored sessions' columns are unpivoted with one ``stack`` generator (a
+    narrow transformation, no shuffle), written as a single SQL expression so
+    that planning costs one call however many sessions the file holds;
+    all-null sessions are then dropped.
     """
     spark = wide.sparkSession
     by_date = _columns_by_session(wide)
     if not by_date:
         return spark.createDataFrame([], HISTORY_SCHEMA)
-    entries = []
+    args = []
     for ymd, cols in sorted(by_date.items()):
-        day = F.try_to_date(F.lit(ymd), "yyyyMMdd")
-        vals = [
-            (F.col(f"`{cols[m]}`").cast("double") if m in cols else F.lit(None).cast("double")).alias(m)
-            for m in HISTORY_METRICS
-        ]
-        entries.append(F.struct(day.alias("trade_date"), *vals))
-    exploded = wide.select(F.col("TckrSymb"), F.explode(F.array(*entries)).alias("e"))
-    return exploded.select(
-        F.col("e.trade_date").alias("trade_date"),
+        args.append(f"try_to_date('{ymd}', 'yyyyMMdd')")
+        for m in HISTORY_METRICS:
+            args.append(f"CAST(`{cols[m]}` AS DOUBLE)" if m in cols else "CAST(NULL AS DOUBLE)")
+    stacked = wide.selectExpr(
         "TckrSymb",
-        *[F.col(f"e.{m}").alias(m) for m in HISTORY_METRICS],
-    ).where(
+        f"stack({len(by_date)}, {', '.join(args)}) AS (trade_date, {', '.join(HISTORY_METRICS)})",
+    )
+    return stacked.select("trade_date", "TckrSymb", *HISTORY_METRICS).where(
         F.col("trade_date").isNotNull()
         & (F.col("current_px").isNotNull() | F.col("next_current").isNotNull() | F.col("far_next").isNotNull())
     )
