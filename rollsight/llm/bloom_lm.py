@@ -229,7 +229,7 @@ def _scorer(sent, sent_head, total: int, pair_weight: float):
 
 
 def score_texts(docs: DataFrame, learn: Column, pair_weight: float = 0.3, head_words: int = HEAD_WORDS, shard_bytes: int = SHARD_BYTES) -> DataFrame:
-    """One row for each different (``doc_id``, ``text``) of ``docs``, scored by a model of the rows where ``learn`` holds.
+    """One row for each row of ``docs``, scored by a model of the rows where ``learn`` holds.
 
     Tokens are the words and one end token; a null text is empty.  Returns ``doc_id``, ``held_out``,
     ``n_tokens``, ``n_known`` (tokens seen in learning), ``train_tokens``, ``base_score`` (log10 with
@@ -250,14 +250,15 @@ def score_texts(docs: DataFrame, learn: Column, pair_weight: float = 0.3, head_w
         score = _scorer(spark.sparkContext.broadcast((words, shard)), sent_head, n + v + 1, pair_weight)
         judged = docs.select("doc_id", identity.alias("id"), (~learn).alias("held_out"), F.arrow_udf(score, SCORE)("text").alias("r"))
         if scored is None:
-            scored = written(judged.select("doc_id", "id", "held_out", "r.*").dropDuplicates(["id"]), "text-scores")
+            scored = written(judged.groupBy("id").agg(F.first(F.struct("doc_id", "held_out", "r.*")).alias("s"), F.count("*").alias("copies")).select("id", "copies", "s.*"), "text-scores")
         else:
             more = judged.select("id", F.col("r.score").alias("more")).dropDuplicates(["id"])
             scored = written(scored.join(more, "id").withColumn("score", F.col("score") + F.col("more")).drop("more"), "text-scores")
     # Words outside the broadcast head are rare, so joining them on the word meets no hot key.
     rare = scored.select("id", F.explode("rare").alias("word")).join(counts, "word").groupBy("id").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("count") + 1)).alias("tail"))
     zero = lambda c: F.coalesce(F.col(c), F.lit(0))
-    return scored.drop("rare").join(rare, "id", "left").select(
+    every = scored.drop("rare").join(rare, "id", "left").withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies")))
+    return every.select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + zero("more_known")).alias("n_known"), F.lit(n).cast("long").alias("train_tokens"),
         (F.col("head") + zero("tail") - F.col("n_tokens") * F.lit(float(base))).alias("base_score"), "score",
     )

@@ -85,7 +85,7 @@ def fit(docs: DataFrame, per_language: int = 1000, clusters: int = 4, slack: flo
     ``slack`` times the cosine that 99.9 % of its language's sample reach.
     """
     labelled = docs.where("text is not null and lang is not null").select("text", "lang")
-    sample = written(bounded_sample(labelled, F.col("lang"), F.col("text"), per_language), "language-sample")
+    sample = written(bounded_sample(labelled, "lang", "text", per_language), "language-sample")
 
     def frequencies(batches: Rows[pa.RecordBatch]) -> Rows[pa.RecordBatch]:
         seen, n = np.zeros(DIMENSIONS, np.int64), 0

@@ -152,7 +152,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     """One row per row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked if their sets of ``width``-word shingles share at least ``percent`` % of their union;
-    ``component_id`` is the smallest ``doc_id`` reachable over links, and ``kept`` marks the row that has it.
+    ``component_id`` is the smallest ``doc_id`` reachable over links, and ``kept`` marks one text of each group, with that id
+    (null only if no row of the group has one).
     Null, empty and wordless texts have no shingle and are linked with nothing.
 
     Within a band's bucket, each class is first compared with one other, chosen anew in every
@@ -194,9 +195,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     test(open_.join(other, "bucket").where("group < group_b").select(F.col("class").alias("a"), "b"))
 
     grouped = sketches.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("component", "class"))
-    first = grouped.where("n_shingles > 0").groupBy("group").agg(F.min("doc_id").alias("first"))
+    least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    first = grouped.where("n_shingles > 0").groupBy("group").agg(least)
+    alone = F.col("n_shingles") == 0
+    chosen = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & F.col("text_key").eqNullSafe(F.col("first.text_key"))
     return (
         grouped.join(first, "group", "left")
-        .withColumn("component_id", F.when(F.col("n_shingles") > 0, F.col("first")).otherwise(F.col("doc_id")))
-        .select("doc_id", "text_key", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+        .select("doc_id", "text_key", "n_shingles", F.when(alone, F.col("doc_id")).otherwise(F.col("first.doc_id")).alias("component_id"), (alone | chosen).alias("kept"))
     )
+
+
+def without_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with one row left of each group of near duplicates, the one with the smallest ``doc_id`` (see :func:`near_duplicates`)."""
+    kept = near_duplicates(docs, width, percent).where("kept")
+    key = F.xxhash64("doc_id", "text_key")
+    rows = docs.withColumn("row_key", F.xxhash64("doc_id", F.xxhash64("text")))
+    return rows.join(kept.select(key.alias("row_key")), "row_key", "left_semi").dropDuplicates(["row_key"]).drop("row_key")

@@ -10,7 +10,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollsight.llm import bloom_lm, language_id, mixing, near_duplicates, token_counts, url_filter
+from rollsight.llm import bloom_lm, decontamination, language_id, mixing, near_duplicates, nearest_neighbours, quality, token_counts, url_filter, warc
+from rollsight.session import run_folder
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
 
@@ -26,7 +27,8 @@ def _fold(parts: int) -> Column:
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Which rule decides on each page's URL, and how."""
-    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    listed = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict")) for rule, verdict in URL_RULES])
+    rules = spark.range(1).select(F.inline(listed))
     return url_filter.filter_urls(table(spark, folder, "pages").select("page_id", "url"), rules).select("page_id", "host", "path", "rule", "verdict")
 
 
@@ -55,4 +57,29 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of near-duplicate documents: three-word shingles, 85 % in common."""
-    return near_duplicates.near_duplicates(table(spark, folder, "documents").select("doc_id", "text"), width=3, percent=85).drop("text_key")
+    found = near_duplicates.near_duplicates(table(spark, folder, "documents").select("doc_id", "text"), width=3, percent=85)
+    return found.select("doc_id", "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of each document under a model of trusted text, and whether its language's limit allows it."""
+    docs = table(spark, folder, "documents")
+    trusted = quality.trusted_texts(docs, table(spark, folder, "labels"))
+    return quality.judge_quality(docs.select("doc_id", "lang", "text"), trusted).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, with a few edits at most."""
+    return decontamination.contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector among all vectors."""
+    return nearest_neighbours.nearest_neighbours(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, then list the records that the archives hold."""
+    archives = run_folder(spark, "archives")
+    warc.write_archives(table(spark, folder, "pages"), archives)
+    return warc.read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollsight.session import run_folder
@@ -22,18 +22,18 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
 
 
-def bounded_sample(df: DataFrame, group: Column, key: Column, size: int) -> DataFrame:
+def bounded_sample(df: DataFrame, group: str, key: str, size: int) -> DataFrame:
     """About ``size`` rows of each group, or the whole of smaller ones, always the same for the same keys.
 
-    Rows are chosen by a hash of ``key``, so one pass over ``group`` sets the rates and
-    no row is sorted or moved.
+    Rows are chosen by a hash of ``key``, and of rows that share a key only one stays, so copies
+    cannot swell the sample.  One pass over ``group`` sets the rates; rows not chosen are never moved.
     """
-    rates = [(r["g"], min(1.0, size / r["count"])) for r in df.groupBy(group.alias("g")).count().where("g is not null").collect()]
+    rates = [(r[group], min(1.0, size / r["count"])) for r in df.where(F.col(group).isNotNull()).groupBy(group).count().collect()]
     spot = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) / F.lit(1e6)
     chosen = F.lit(False)
     for value, rate in rates:
-        chosen = chosen | ((group == F.lit(value)) & (spot < F.lit(rate)))
-    return df.where(chosen)
+        chosen = chosen | ((F.col(group) == F.lit(value)) & (spot < F.lit(rate)))
+    return df.where(chosen).dropDuplicates([key])
 
 
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:
