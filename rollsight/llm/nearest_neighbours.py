@@ -2,14 +2,15 @@
 
 The tree is fitted on a bounded sample; every vector is then filed under one leaf.  A query walks
 the tree best bin first: a priority queue always opens the branch whose centre has the largest
-inner product with the query.  How many leaves it visits is calibrated: brute force
-over the sample shows how far visits must widen until the wanted recall is reached.
+inner product with the query.  How many leaves it visits is calibrated: a few queries are
+compared with all vectors, which shows how far visits must widen until the wanted recall is reached.
 
 Equal vectors are searched once.  Only the smallest ids of a vector can appear in a result, so
 a vector that fills a third of the table costs no more than any other.
 """
 
 import heapq
+from collections.abc import Iterator as Rows
 from dataclasses import dataclass, field
 from typing import Iterator
 
@@ -22,7 +23,8 @@ from rollsight.llm.tables import empty_like, written
 
 SAMPLE = 20_000
 BRANCHES = 8
-LEAF_SAMPLE = 48
+LEAVES = 256
+CALIBRATION = 128
 BLOCK = 20_000
 RESULT = "query_id long, rank int, vec_id long, score double"
 
@@ -75,11 +77,12 @@ def _split(x: np.ndarray, rng: np.random.Generator, rounds: int = 10) -> tuple[n
 
 
 def grow(sample: np.ndarray) -> Tree:
-    """Split the sample again and again until a leaf has at most ``LEAF_SAMPLE`` rows or cannot be parted."""
+    """Split the sample again and again, to about ``LEAVES`` leaves; equal rows are not parted."""
+    enough = max(BRANCHES, 2 * len(sample) // LEAVES)
     tree, rng = Tree(), np.random.default_rng(7)
 
     def node(x: np.ndarray, root: bool = False) -> int:
-        if len(x) > LEAF_SAMPLE:
+        if len(x) > enough:
             centres, part = _split(x, rng)
         else:
             centres, part = x.mean(axis=0, keepdims=True), np.zeros(len(x), int)
@@ -102,16 +105,26 @@ def grow(sample: np.ndarray) -> Tree:
     return tree
 
 
-def calibrate(tree: Tree, sample: np.ndarray, top: int, recall: float, queries: int = 300) -> int:
-    """Leaves to visit so that ``recall`` of the true ``top`` neighbours in the sample are met."""
-    leaf = tree.file(sample)
-    asked = sample[:: max(1, len(sample) // queries)]
-    near = np.argsort(-(asked @ sample.T), axis=1)[:, : top + 1]
-    place = np.zeros((len(asked), tree.leaves), np.int64)
-    for i, q in enumerate(asked):
-        place[i, list(tree.visits(q))] = np.arange(tree.leaves)
-    needed = np.sort(np.take_along_axis(place, leaf[near], axis=1).ravel())
-    return int(needed[min(len(needed) - 1, int(np.ceil(recall * len(needed))))]) + 1
+def calibrate(tree: Tree, filed: DataFrame, top: int, recall: float) -> int:
+    """Leaves to visit so that ``recall`` of the true ``top`` neighbours of a few queries are met."""
+    spot = F.xxhash64("key", F.lit("calibration"))
+    asked = _matrix(filed.select("vector", spot.alias("spot")).orderBy("spot").limit(CALIBRATION).toArrow()["vector"])
+
+    def nearest(batches: Rows[pa.RecordBatch]) -> Rows[pa.RecordBatch]:
+        score, leaf = np.zeros((len(asked), 0)), np.zeros((len(asked), 0), np.int64)
+        for batch in batches:
+            score = np.hstack([score, asked @ _matrix(batch.column("vector")).T])
+            leaf = np.hstack([leaf, np.broadcast_to(batch.column("leaf").to_numpy(), (len(asked), len(batch)))])
+            best = np.argsort(-score, axis=1)[:, :top]
+            score, leaf = np.take_along_axis(score, best, 1), np.take_along_axis(leaf, best, 1)
+        query = np.repeat(np.arange(len(asked)), score.shape[1])
+        yield pa.RecordBatch.from_arrays([pa.array(query, pa.int32()), pa.array(-score.ravel()), pa.array(leaf.ravel(), pa.int32())], ["query", "far", "leaf"])
+
+    place = F.row_number().over(Window.partitionBy("query").orderBy("far"))
+    near = filed.select("vector", "leaf").mapInArrow(nearest, "query int, far double, leaf int").withColumn("place", place).where(F.col("place") <= top).collect()
+    turn = [{leaf: n for n, leaf in enumerate(tree.visits(q), 1)} for q in asked]
+    needed = sorted(turn[r["query"]][r["leaf"]] for r in near)
+    return needed[min(len(needed) - 1, int(recall * len(needed)))]
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -126,31 +139,27 @@ def usable(vector: Column) -> Column:
 
 
 def _search(top: int):
-    """Best ``top`` ids of one block for each query of one block."""
+    """Best ``top`` vectors of one block for each query of one block, with the ids that have them."""
 
     def search(asked: pa.Table, filed: pa.Table) -> pa.Table:
-        keys, blocks = asked["key"], []
-        if len(asked) and len(filed):
-            x, ids = _matrix(filed["vector"]), filed["ids"].to_pylist()
-            q = _matrix(asked["vector"])
-            for i in range(0, len(q), 512):
-                part = q[i : i + 512]
-                inner = part @ x.T
-                # A few more than needed, as the exact sums below may order near ties differently.
-                wide = min(len(x), top + 8)
-                best = np.argpartition(-inner, wide - 1, axis=1)[:, :wide]
-                for one, chosen in zip(part, best):
-                    exact = (x[chosen] * one).sum(axis=1).tolist()
-                    blocks.append(sorted((-s, v) for s, c in zip(exact, chosen.tolist()) for v in ids[c])[:top])
-        else:
-            keys = keys.slice(0, 0)
-        kind = pa.list_(pa.struct([("far", pa.float64()), ("vec_id", pa.int64())]))
-        return pa.table({"key": keys, "found": pa.array([[{"far": s, "vec_id": v} for s, v in b] for b in blocks], kind)})
+        x, q, wide = _matrix(filed["vector"]), _matrix(asked["vector"]), min(top, len(filed))
+        ids, kept, scores = filed["ids"].combine_chunks(), [], []
+        for i in range(0, len(q), 512):
+            part = q[i : i + 512]
+            best = np.argpartition(-(part @ x.T), wide - 1, axis=1)[:, :wide]
+            # Summed one by one, a score does not depend on the block it was found in.
+            scores.append(-(x[best] * part[:, None, :]).sum(axis=2).ravel())
+            kept.append(best.ravel())
+        found = pa.StructArray.from_arrays([pa.array(np.concatenate(scores)), ids.take(pa.array(np.concatenate(kept)))], ["far", "ids"])
+        return pa.table({"key": asked["key"], "found": pa.ListArray.from_arrays(pa.array(np.arange(len(q) + 1) * wide, pa.int32()), found)})
+
+    return lambda asked, filed: search(asked, filed) if len(asked) and len(filed) else NOTHING
+
 
-    return search
+NOTHING = pa.table({"key": pa.array([], pa.int64()), "found": pa.array([], pa.list_(pa.struct([("far", pa.float64()), ("ids", pa.list_(pa.int64()))])))})
 
 
-def nearest_neighbours(vectors: DataFrame, query: Column, top: int = 20, recall: float = 0.97, sample_size: int = SAMPLE) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, query: Column, top: int = 20, recall: float = 0.95, sample_size: int = SAMPLE) -> DataFrame:
     """For each row where ``query`` holds, its ``top`` nearest other rows: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Nearness is the inner product in double precision; ties go to
@@ -176,7 +185,6 @@ def nearest_neighbours(vectors: DataFrame, query: Column, top: int = 20, recall:
         drawn = different.limit(1).select("vector").toArrow()
     sample = _matrix(drawn["vector"])
     tree = grow(sample)
-    most = calibrate(tree, sample, top, recall)
     sent = spark.sparkContext.broadcast(tree)
 
     @F.arrow_udf("int")
@@ -185,6 +193,7 @@ def nearest_neighbours(vectors: DataFrame, query: Column, top: int = 20, recall:
             yield pa.array(sent.value.file(_matrix(batch)) if len(batch) else [], pa.int32())
 
     filed = written(different.withColumn("leaf", leaf_of("vector")), "filed-vectors")
+    most = calibrate(tree, filed, top, recall)
     held = {r["leaf"]: (r["n"], r["ids"]) for r in filed.groupBy("leaf").agg(F.count("*").alias("n"), F.sum(F.size("ids")).alias("ids")).collect()}
 
     @F.arrow_udf("array<int>")
@@ -212,8 +221,10 @@ def nearest_neighbours(vectors: DataFrame, query: Column, top: int = 20, recall:
     left = asked.join(cuts, "leaf").select("leaf", own("turns").alias("turn"), upto("parts").alias("part"), "key", "vector")
     right = filed.join(cuts, "leaf").select("leaf", own("parts").alias("part"), upto("turns").alias("turn"), "vector", "ids")
     by = ["leaf", "part", "turn"]
-    found = left.groupBy(*by).cogroup(right.groupBy(*by)).applyInArrow(_search(top + 1), "key long, found array<struct<far: double, vec_id: long>>")
-    best = found.groupBy("key").agg(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, top + 1).alias("found"))
+    found = left.groupBy(*by).cogroup(right.groupBy(*by)).applyInArrow(_search(top + 1), "key long, found array<struct<far: double, ids: array<long>>>")
+    classes = found.groupBy("key").agg(F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, top + 1).alias("found"))
+    each_id = F.transform("found", lambda x: F.transform(x["ids"], lambda i: F.struct(x["far"].alias("far"), i.alias("vec_id"))))
+    best = classes.select("key", F.slice(F.sort_array(F.flatten(each_id)), 1, top + 1).alias("found"))
 
     queries = rows.where("asks").select("key", F.col("vec_id").alias("query_id"))
     others = F.filter("found", lambda x: x["vec_id"] != F.col("query_id"))
