@@ -23,6 +23,7 @@ from rollsight.llm.words import chunks, combine, hash_words, mix
 BANDS, ROWS = 25, 5
 HASHES = BANDS * ROWS
 BATCH = 25
+BLOCK, SLICE = 1_000, 4_096
 _rng = np.random.default_rng(9)
 _FLIP = _rng.integers(0, 2**32, (HASHES, 1), dtype=np.uint32)
 _TIMES = _rng.integers(0, 2**31, (HASHES, 1), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -127,6 +128,59 @@ def _overlap(left: Column, right: Column) -> Column:
     return F.arrow_udf(count, "long")(left, right)
 
 
+def _halves(shingles: Column) -> Column:
+    """The upper 32 bits of every shingle of a full set."""
+
+    def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            yield pa.array([(np.frombuffer(x.as_buffer(), np.uint64) >> np.uint64(32)).astype(np.uint32).tobytes() for x in batch], pa.binary())
+
+    return F.arrow_udf(cut, "binary")(shingles)
+
+
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Number of elements that each two of the sets share, as products of their incidence matrices."""
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    rank = np.cumsum(counts > 1) - 1
+    used = counts[column] > 1
+    row, column = row[used], rank[column[used]]
+    order = np.argsort(column)
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(sets)), np.float32)
+    for first in range(0, int(column.max(initial=-1)) + 1, SLICE):
+        a, b = np.searchsorted(column, (first, first + SLICE))
+        held = np.zeros((len(sets), SLICE), np.float32)
+        held[row[a:b], column[a:b] - first] = 1
+        shared += held @ held.T
+    return shared
+
+
+def _block_links(percent: int):
+    """Links that connect the similar classes of one block: one fewer than it has classes, at most."""
+
+    def link(block: pa.Table) -> pa.Table:
+        classes, groups = block["class"].to_numpy(), block["group"].to_numpy()
+        sets = [np.unique(np.frombuffer(x.as_buffer(), np.uint32)) for x in block["halves"]]
+        size, shared = np.array([len(s) for s in sets]), _overlaps(sets)
+        similar = (groups[:, None] == groups) | (100 * shared >= percent * (size[:, None] + size - shared))
+        unseen, left, right = np.ones(len(classes), bool), [], []
+        for root in range(len(classes)):
+            open_ = [root] if unseen[root] else []
+            unseen[root] = False
+            while open_:
+                here = open_.pop()
+                new = np.flatnonzero(similar[here] & unseen)
+                unseen[new] = False
+                open_ += new.tolist()
+                new = new[groups[new] != groups[here]]
+                left.append(np.full(len(new), classes[here]))
+                right.append(classes[new])
+        return pa.table({"a": pa.array(np.concatenate(left), pa.int64()), "b": pa.array(np.concatenate(right), pa.int64())})
+
+    return link
+
+
 class _Linker:
     """Confirms candidate pairs of classes."""
 
@@ -139,14 +193,17 @@ class _Linker:
         side = lambda name: self.classes.select(F.col("class").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("signature").alias(f"s_{name}"))
         sized = pairs.join(side("a"), "a").join(side("b"), "b").where(100 * F.least("n_a", "n_b") >= self.percent * F.greatest("n_a", "n_b"))
         likely = written(sized.where(_likely(F.col("s_a"), F.col("s_b"), self.percent / 100, self.miss)).select("a", "b", "n_a", "n_b"), "likely-pairs")
-        wanted = likely.select(F.explode(F.array("a", "b")).alias("class")).distinct()
-        texts = self.sketches.join(wanted, "class", "left_semi").groupBy("class").agg(F.min("text_key").alias("text_key"))
-        keyed = self.docs.select(F.xxhash64("text").alias("text_key"), "text").join(texts.select("text_key"), "text_key", "left_semi")
-        sets = written(keyed.dropDuplicates(["text_key"]).select(full_set(F.col("text"), self.width).alias("s")).select("s.*"), "shingle-sets")
+        sets = self.full_sets(likely.select(F.explode(F.array("a", "b")).alias("class")).distinct())
         side = lambda name: sets.select(F.col("class").alias(name), F.col("shingles").alias(f"set_{name}"))
         shared = _overlap(F.col("set_a"), F.col("set_b"))
         return likely.join(side("a"), "a").join(side("b"), "b").withColumn("shared", shared).where(100 * F.col("shared") >= self.percent * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b")
 
+    def full_sets(self, wanted: DataFrame) -> DataFrame:
+        """``class`` and ``shingles`` of the wanted classes, each from one of its texts."""
+        texts = self.sketches.join(wanted, "class", "left_semi").groupBy("class").agg(F.min("text_key").alias("text_key"))
+        keyed = self.docs.select(F.xxhash64("text").alias("text_key"), "text").join(texts.select("text_key"), "text_key", "left_semi")
+        return written(keyed.dropDuplicates(["text_key"]).select(full_set(F.col("text"), self.width).alias("s")).select("s.*"), "shingle-sets")
+
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: float = 1e-6, star_rounds: int = 3) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, ``text_key``, ``n_shingles``, ``component_id`` and ``kept``.
@@ -157,8 +214,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
     Null, empty and wordless texts have no shingle and are linked with nothing.
 
     Within a band's bucket, each class is first compared with one other, chosen anew in every
-    round; classes already joined are left out.  What then is still apart in a bucket is compared
-    pair by pair, so no link is lost and a large group costs a few comparisons for each member.
+    round; classes already joined are left out.  What then is still apart in a bucket is compared in blocks of
+    bounded size.  A block multiplies its sets as matrices and returns only links that connect its
+    groups, so no connection is lost and no table of pairs is made.
     """
     sketches = written(docs.select("doc_id", F.xxhash64("text").alias("text_key"), sketch(F.col("text"), width).alias("s")).select("doc_id", "text_key", "s.*"), "sketches")
     named = sketches.where("n_shingles > 0")
@@ -191,8 +249,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, miss: fl
         chosen = open_.groupBy("bucket").agg(F.min(F.struct(F.xxhash64("class", F.lit(number)).alias("order"), "class", "group")).alias("centre"))
         test(open_.join(chosen, "bucket").where("group != centre.group").select(F.col("class").alias("a"), F.col("centre.class").alias("b")))
     open_ = written(apart(), "open-bands")
-    other = open_.select("bucket", F.col("class").alias("b"), F.col("group").alias("group_b"))
-    test(open_.join(other, "bucket").where("group < group_b").select(F.col("class").alias("a"), "b"))
+    halves = linker.full_sets(open_.select("class").distinct()).select("class", _halves(F.col("shingles")).alias("halves"))
+    parts = open_.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    part = F.pmod(F.xxhash64("class", F.lit("block")), F.col("parts")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    placed = open_.join(parts, "bucket").select("bucket", "class", "group", part.alias("part"), other.alias("other"))
+    blocks = placed.select("bucket", F.least("part", "other").alias("i"), F.greatest("part", "other").alias("j"), "class", "group").join(halves, "class")
+    test(blocks.groupBy("bucket", "i", "j").applyInArrow(_block_links(percent), "a long, b long"))
 
     grouped = sketches.join(groups.withColumnRenamed("node", "class"), "class", "left").withColumn("group", F.coalesce("component", "class"))
     least = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
