@@ -85,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
         if args.out:
             _write(cov, args.out, "csv")
         else:
-            cov.orderBy("trade_date").show(1000, truncate=False)
+            cov.orderBy("trade_date").show(max(1, cov.count()), truncate=False)
     elif args.cmd == "stream-history":
         from pyspark.sql import types as T
 

@@ -53,5 +53,7 @@ def build_session(master: str | None = None, app: str = "rollsight", shuffle_par
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; a cluster needs a folder that every executor can reach")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rollsight-checkpoints-"))
     return spark

@@ -241,3 +241,34 @@ def test_bundle_json_is_compact_and_keeps_nulls(spark, scratch):
     assert text.startswith('{"dates":["20260409"],"picks":{"20260409":[{"rank":1,"TckrSymb":"AAA"')
     assert '"oi_change_pct":null' in text and '"futures_premium_pct":null' in text
     assert "\n" not in text and ": " not in text
+
+
+def _archive_of(lines: str, name: str = "report.csv") -> bytes:
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_STORED) as zf:
+        zf.writestr(name, lines)
+    return out.getvalue()
+
+
+def test_damaged_archives_give_no_rows_and_one_reason():
+    """The reports are made up, and their bytes are damaged on purpose."""
+    from rollsight.schemas import REPORT_NAMES
+    from rollsight.sources import archives
+
+    name = "/in/BhavCopy_NSE_FO_0_0_0_20260105_F_0000.csv.zip"
+    whole = _archive_of(",".join(REPORT_NAMES) + "\n" + ",".join("7" for _ in REPORT_NAMES) + "\n")
+    encrypted = bytearray(whole)
+    encrypted[6] |= 1
+    encrypted[whole.index(b"PK\x01\x02") + 8] |= 1
+    wrong = whole.replace(b"7,7,7", b"8,7,7", 1)
+    assert [r["reason"].isna().all() for r in archives._expand_one(name, whole)] == [True]
+    for damaged in (wrong, bytes(encrypted), whole[:-30]):
+        found = list(archives._expand_one(name, damaged))
+        assert [list(r["reason"]) for r in found] == [[archives.UNREADABLE]]
+
+
+def test_text_keeps_its_blanks_in_written_files(spark, scratch):
+    from rollsight.sinks.writers import write_wide_history
+
+    write_wide_history(spark.createDataFrame([("AB", 1.0), ("AB ", 2.0), (" AB", 3.0)], "TckrSymb string, x double"), str(scratch / "wide"))
+    assert {r["value"] for r in spark.read.text(str(scratch / "wide")).collect()} == {"TckrSymb,x", "AB,1.0", "AB ,2.0", " AB,3.0"}
