@@ -387,6 +387,11 @@ def premium_change(spark: SparkSession, folder: str) -> DataFrame:
     return rolls.premium_change(premium_history_update(spark, folder))
 
 
+def premium_trend(spark: SparkSession, folder: str, sessions: int = 10) -> DataFrame:
+    """Slope of each stock's near roll premium over the newest sessions of the updated history."""
+    return rolls.premium_trend(premium_history_update(spark, folder), sessions)
+
+
 def rollover_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each stock's futures open interest beyond the front expiry, per session."""
     return rolls.rollover_share(report_source.stock_future_rows(_reports(spark, folder)))

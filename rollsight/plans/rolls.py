@@ -28,6 +28,26 @@ def premium_change(history: DataFrame) -> DataFrame:
     )
 
 
+def premium_trend(history: DataFrame, sessions: int = 10) -> DataFrame:
+    """Per stock: the slope of the near roll premium over the newest ``sessions`` sessions of the history.
+
+    Sessions are numbered from the oldest of them, so a session without a premium leaves a gap, and the
+    least-squares slope is in percentage points per session.  Slopes within rounding of zero
+    are 0; stocks with fewer than two premiums there have none.
+    """
+    newest = history.select("trade_date").distinct().orderBy(F.desc("trade_date")).limit(sessions)
+    numbered = newest.withColumn("x", F.row_number().over(Window.orderBy("trade_date")).cast("double"))
+    y = F.when(F.col("x").isNotNull(), F.col("next_current"))
+    slope = F.regr_slope(y, F.col("x"))
+    return (
+        history.join(F.broadcast(numbered), "trade_date", "left")
+        .groupBy("TckrSymb")
+        .agg(F.count(y).alias("points"), slope.alias("slope"))
+        .withColumn("slope", F.when(F.abs("slope") < 1e-9, 0.0).otherwise(F.col("slope")))
+        .withColumn("slope", F.when(F.col("points") >= 2, F.col("slope")))
+    )
+
+
 def rollover_share(stf: DataFrame) -> DataFrame:
     """Per session and stock: open interest beyond the front expiry as a share of all of it.
 
