@@ -87,18 +87,14 @@ def main(argv: list[str] | None = None) -> int:
         else:
             cov.orderBy("trade_date").show(max(1, cov.count()), truncate=False)
     elif args.cmd == "stream-history":
-        from pyspark.sql import types as T
-
         from rollsight import catalog
         from rollsight.plans.store import HistoryStore
-        from rollsight.schemas import REPORT_NAMES
         from rollsight.streaming.history import run_history_stream
 
         store = HistoryStore(spark, args.store)
         if args.tables:
             store.initialise_from_wide(catalog.read_table(spark, args.tables, catalog.STORED_HISTORY))
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in REPORT_NAMES])
-        rows = run_history_stream(spark, args.landing, store, args.checkpoint, schema, fmt="csv")
+        rows = run_history_stream(spark, args.landing, store, args.checkpoint, fmt="csv")
         print(f"history rows: {rows.count()}")
     return 0
 

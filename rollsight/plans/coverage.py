@@ -19,22 +19,14 @@ from rollsight.functions.names import (
     udiff_session,
 )
 from rollsight.operators.calendar import weekdays_between
+from rollsight.sources.reports import list_files
 
 LOOKBACK_DAYS = 7  # nominal sessions the default download covers
 
 
 def listing_of(spark: SparkSession, folder: str) -> DataFrame:
     """File listing of a folder in the ``report_files`` shape (contents are not read)."""
-    return (
-        spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "true")
-        .load(folder)
-        .select(
-            F.col("path"),
-            F.col("length").alias("size_bytes"),
-            F.col("modificationTime").alias("modified_at"),
-        )
-    )
+    return list_files(spark, folder).select("path", "size_bytes", F.col("landed_at").alias("modified_at"))
 
 
 def counted_files(files: DataFrame) -> DataFrame:

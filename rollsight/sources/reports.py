@@ -9,9 +9,12 @@ sorts last counts; rows of the other files are set aside as ``superseded``.
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,7 @@ from rollsight.schemas import DOUBLE_REPORT_COLUMNS, REPORT_COLUMNS, REPORT_NAME
 
 UNDATED = "undated"
 SUPERSEDED = "superseded"
+NO_KEY_COLUMNS = "no_key_columns"
 
 
 @dataclass(frozen=True)
@@ -160,97 +164,102 @@ def stock_future_rows(df: DataFrame) -> DataFrame:
 # -- landed CSV files ---------------------------------------------------------
 
 REPORT_GLOB = "BhavCopy_NSE_FO_*.csv"
+# Columns without which a row names no contract; any other missing column reads as NULL.
+KEY_COLUMNS = ["FinInstrmTp", "TckrSymb", "XpryDt"]
+HEADER_READERS = 16
 
 
-def _first_line(spark: SparkSession, path: str) -> str:
-    """Header line of a file, read through Hadoop so any file system works."""
+def _header(spark: SparkSession, path: str) -> list[str]:
+    """Column names of a CSV file, read through Hadoop so any file system works."""
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(conf)
-    stream = fs.open(hpath)
+    stream = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(hpath)
     try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        line = reader.readLine()
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
     finally:
         stream.close()
-    return (line or "").lstrip("﻿")
+    return [name.strip() for name in next(csv.reader([(line or "").lstrip("\ufeff")]), [])]
 
 
-def list_report_files(spark: SparkSession, folder: str, glob: str = REPORT_GLOB) -> DataFrame:
-    """Listing of landed report CSVs: ``path, source_file, landed_at, size_bytes``.
+def report_headers(spark: SparkSession, paths: list[str]) -> dict[str, list[str]]:
+    """Column names of each file; only first lines are read, several files at a time."""
+    with ThreadPoolExecutor(HEADER_READERS) as pool:
+        return dict(zip(paths, pool.map(lambda path: _header(spark, path), paths)))
 
-    ``binaryFile`` with the ``content`` column pruned lists files without
-    reading them, and the listing is distributed like any scan.
+
+def has_key_columns(header: list[str]) -> bool:
+    """Whether rows under this header can be told apart by contract."""
+    return set(KEY_COLUMNS) <= set(header)
+
+
+def list_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
+    """Files under a folder, empty ones included: ``path, source_file, landed_at, size_bytes``."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    found = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(root, True)
+    files = []
+    while found.hasNext():
+        f = found.next()
+        name = f.getPath().getName()
+        if fnmatchcase(name, glob) and name[0] not in "._":
+            files.append((f.getPath().toString(), name, f.getModificationTime(), f.getLen()))
+    return spark.createDataFrame(files, "path string, source_file string, modified long, size_bytes long").select(
+        "path", "source_file", F.timestamp_millis("modified").alias("landed_at"), "size_bytes"
+    )
+
+
+def landed_files(spark: SparkSession, folder: str, glob: str = REPORT_GLOB) -> DataFrame:
+    """Landed report CSVs: ``path, source_file, trade_date, reason``.
+
+    ``reason`` is NULL for the file that counts for its session, the one whose
+    name sorts last among those with key columns.  Other files are not read:
+    ``undated``, ``no_key_columns`` (an empty file has none either) or ``superseded``.
     """
-    return (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .load(folder)
-        .select(
-            F.col("path"),
-            base_name(F.col("path")).alias("source_file"),
-            F.col("modificationTime").alias("landed_at"),
-            F.col("length").alias("size_bytes"),
-        )
+    files = list_files(spark, folder, glob)
+    headers = report_headers(spark, [r["path"] for r in files.select("path").collect()])
+    keyed = spark.createDataFrame([(p, has_key_columns(h)) for p, h in headers.items()], "path string, keyed boolean")
+    dated = files.join(keyed, "path").withColumn("trade_date", session_from_name(F.col("source_file")))
+    counting = F.max(F.when(F.col("keyed"), F.col("source_file"))).over(Window.partitionBy("trade_date"))
+    return dated.withColumn("counting", counting).select(
+        "path",
+        "source_file",
+        "trade_date",
+        F.when(F.col("trade_date").isNull(), F.lit(UNDATED))
+        .when(~F.col("keyed"), F.lit(NO_KEY_COLUMNS))
+        .when(F.col("source_file") != F.col("counting"), F.lit(SUPERSEDED))
+        .alias("reason"),
     )
 
 
 def read_report_csvs(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Read report CSVs with a header, binding columns by name.
+    """Raw rows of report CSVs, with columns found by header name.
 
-    Spark's CSV reader binds a schema by position, so files are grouped by
-    their header line and each group is read with its own all-string schema;
-    columns are then selected by name and cast.  Empty cells are NULL and text
-    such as the symbol ``NA`` stays text.
+    Spark's CSV reader binds a schema by position, so files with the same header
+    are read together and their columns then named.  Order, quotes around names
+    and extra columns do not matter; a missing value column is NULL.  Files
+    without key columns give no rows (:func:`landed_files` names them).  Empty
+    cells are NULL and text such as the symbol ``NA`` stays text.
     """
-    groups: dict[str, list[str]] = {}
-    for p in paths:
-        groups.setdefault(_first_line(spark, p), []).append(p)
-    frames = []
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for path, header in report_headers(spark, paths).items():
+        if has_key_columns(header):
+            groups.setdefault(tuple(header), []).append(path)
+    text = ", ".join(f"{name} string" for name in REPORT_NAMES)
+    out = spark.createDataFrame([], f"{text}, source_file string, landed_at timestamp")
     for header, members in groups.items():
-        names = [h.strip() for h in header.split(",")]
-        if not set(REPORT_NAMES) <= set(names):
-            continue
-        schema = T.StructType([T.StructField(n, T.StringType()) for n in names])
-        raw = (
-            spark.read.option("header", True)
-            .option("enforceSchema", True)
-            .option("mode", "PERMISSIVE")
-            .schema(schema)
-            .csv(members)
-        )
-        frames.append(
+        schema = T.StructType([T.StructField(f"_c{i}", T.StringType()) for i in range(len(header))])
+        raw = spark.read.option("header", True).option("enforceSchema", True).schema(schema).csv(members)
+        missing = F.lit(None).cast("string")
+        out = out.unionByName(
             raw.select(
-                *[F.col(n) for n in REPORT_NAMES],
+                *[(F.col(f"_c{header.index(n)}") if n in header else missing).alias(n) for n in REPORT_NAMES],
                 F.col("_metadata.file_name").alias("source_file"),
                 F.col("_metadata.file_modification_time").alias("landed_at"),
             )
         )
-    if not frames:
-        empty = T.StructType(
-            [T.StructField(n, T.StringType()) for n in REPORT_NAMES]
-            + [T.StructField("source_file", T.StringType()), T.StructField("landed_at", T.TimestampType())]
-        )
-        return spark.createDataFrame([], empty)
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
     return out
 
 
 def read_landed_reports(spark: SparkSession, folder: str, glob: str = REPORT_GLOB) -> DataFrame:
-    """Counting report rows of a landing folder, reading only the files that count.
-
-    The choice of file per session is made from the listing (names only), so
-    superseded and undated files are never opened.
-    """
-    listing = list_report_files(spark, folder, glob)
-    dated = listing.select("path", "source_file", session_from_name(F.col("source_file")).alias("trade_date"))
-    chosen = (
-        dated.where(F.col("trade_date").isNotNull())
-        .groupBy("trade_date")
-        .agg(F.max_by("path", "source_file").alias("path"))
-    )
-    paths = [r["path"] for r in chosen.collect()]
+    """Counting report rows of a landing folder; of the other files only the header is read."""
+    paths = [r["path"] for r in landed_files(spark, folder, glob).where("reason IS NULL").collect()]
     return report_rows(read_report_csvs(spark, paths), extra=["landed_at"])

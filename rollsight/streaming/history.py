@@ -8,35 +8,37 @@ a stored session never changes, and a late file for an unseen session is
 added whenever it lands (there is no watermark, which would drop it).
 
 Progress lives in the stream checkpoint.  A batch that is retried after a
-failure ignores the sessions its own files added the first time, recomputes
+failure ignores the sessions that it added the first time, recomputes
 them and rewrites the same partitions, so nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from rollsight.plans.premium import first_landed_rows, landed_rows
 from rollsight.plans.store import HistoryStore
 from rollsight.schemas import HISTORY_COLUMNS
+from rollsight.streaming.landing import batch_reports, landed_stream
 
 
-def history_batch(store: HistoryStore):
-    """The ``foreachBatch`` function that adds a batch's new sessions to ``store``."""
+def history_batch(store: HistoryStore, stream: str = ""):
+    """The ``foreachBatch`` function that adds a batch's new sessions to ``store``.
+
+    ``stream`` tells apart the batches of different streams into one store.
+    """
 
     def run(batch: DataFrame, batch_id: int) -> None:
         """Add the batch's new sessions; a retry of the same batch rewrites the same partitions."""
-        rows = landed_rows(batch).persist()
+        name = f"{stream}#{batch_id}"
+        rows = landed_rows(batch_reports(batch)).persist()
         try:
-            files = rows.select("source_file").distinct()
-            stored = store.session_dates(excluding_files=files)
-            added = first_landed_rows(rows, stored).persist()
+            added = first_landed_rows(rows, store.session_dates(except_batch=name)).persist()
             try:
                 sessions = added.select("trade_date", "source_file").distinct()
-                if sessions.limit(1).count():
-                    store.add(added.select(*HISTORY_COLUMNS), sessions)
+                if not sessions.isEmpty():
+                    store.add(added.select(*HISTORY_COLUMNS), sessions, name)
             finally:
                 added.unpersist()
         finally:
@@ -50,34 +52,19 @@ def start_history_stream(
     landing: str,
     store: HistoryStore,
     checkpoint: str,
-    schema,
+    schema=None,
     fmt: str = "parquet",
     files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over ``landing``; ``schema`` is the landed files' schema.
-
-    Landed Parquet files carry ``source_file`` and ``landed_at`` columns; for
-    CSV report files they come from the file metadata.
-    """
-    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.load(landing)
-    if fmt == "csv":
-        stream = stream.select(
-            "*",
-            F.col("_metadata.file_name").alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-        )
-    writer = stream.writeStream.foreachBatch(history_batch(store)).option("checkpointLocation", checkpoint)
+    """Start the stream over ``landing`` (see :func:`rollsight.streaming.landing.landed_stream`)."""
+    stream = landed_stream(spark, landing, schema, fmt, files_per_trigger)
+    writer = stream.writeStream.foreachBatch(history_batch(store, checkpoint)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def run_history_stream(spark: SparkSession, landing: str, store: HistoryStore, checkpoint: str, schema,
+def run_history_stream(spark: SparkSession, landing: str, store: HistoryStore, checkpoint: str, schema=None,
                        fmt: str = "parquet", files_per_trigger: int | None = None) -> DataFrame:
     """Drain everything landed so far and return the stored history rows."""
     q = start_history_stream(spark, landing, store, checkpoint, schema, fmt, files_per_trigger)

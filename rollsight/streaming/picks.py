@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollsight.plans.screener import TOP_N, candidates_from_stf, picks_from_candidates
 from rollsight.plans.premium import landed_rows
+from rollsight.streaming.landing import batch_reports, landed_stream
 
 STREAM_PICK_COLUMNS = [
     "trade_date", "side", "rank", "TckrSymb", "score", "price_chg_pct", "turnover_cr",
@@ -44,7 +45,7 @@ def picks_batch(path: str, n: int = TOP_N):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         """Screen the batch's files and overwrite the (side, session) partitions they give picks for."""
-        picks = latest_file_picks(landed_rows(batch), n)
+        picks = latest_file_picks(landed_rows(batch_reports(batch)), n)
         (
             picks.repartition("side", "trade_date")
             .write.mode("overwrite")
@@ -77,21 +78,10 @@ def read_picks_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(PICKS_STORE_SCHEMA).parquet(path).select(*STREAM_PICK_COLUMNS)
 
 
-def start_picks_stream(spark: SparkSession, landing: str, path: str, checkpoint: str, schema,
+def start_picks_stream(spark: SparkSession, landing: str, path: str, checkpoint: str, schema=None,
                        fmt: str = "parquet", files_per_trigger: int | None = None) -> StreamingQuery:
     """Start the picks stream over ``landing`` (whole files per batch, oldest first)."""
-    reader = spark.readStream.format(fmt).schema(schema).option("recursiveFileLookup", "true")
-    if fmt == "csv":
-        reader = reader.option("header", True)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    stream = reader.load(landing)
-    if fmt == "csv":
-        stream = stream.select(
-            "*",
-            F.col("_metadata.file_name").alias("source_file"),
-            F.col("_metadata.file_modification_time").alias("landed_at"),
-        )
+    stream = landed_stream(spark, landing, schema, fmt, files_per_trigger)
     return (
         stream.writeStream.foreachBatch(picks_batch(path))
         .option("checkpointLocation", checkpoint)
@@ -100,7 +90,7 @@ def start_picks_stream(spark: SparkSession, landing: str, path: str, checkpoint:
     )
 
 
-def run_picks_stream(spark: SparkSession, landing: str, path: str, checkpoint: str, schema,
+def run_picks_stream(spark: SparkSession, landing: str, path: str, checkpoint: str, schema=None,
                      fmt: str = "parquet", files_per_trigger: int | None = None) -> DataFrame:
     """Drain everything landed so far and return the stored picks."""
     q = start_picks_stream(spark, landing, path, checkpoint, schema, fmt, files_per_trigger)

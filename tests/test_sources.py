@@ -53,6 +53,37 @@ def test_csv_reader_binds_by_name(spark, scratch: Path):
     assert spark_rows(by_day[0]) == spark_rows(by_day[1])
 
 
+def test_every_landed_report_is_read_or_named_with_a_reason(spark, scratch: Path):
+    rows = _golden_dicts()
+    name = "BhavCopy_NSE_FO_0_0_0_{}.csv".format
+    no_turnover = [c for c in HEADER if c != "TtlTrfVal"]
+    quoted = _csv(HEADER, rows).replace(",".join(HEADER), ",".join(f'"{c}"' for c in HEADER), 1)
+    (scratch / name("20260407_F_0000")).write_text(quoted)
+    (scratch / name("20260408_F_0000")).write_text(_csv(no_turnover, rows))
+    (scratch / name("20260409_F_0000")).write_text(_csv(HEADER, rows))
+    (scratch / name("20260409_F_0001")).write_text(_csv([c for c in HEADER if c != "TckrSymb"], rows))
+    (scratch / name("20260410_F_0000")).write_text("")
+    (scratch / "BhavCopy_NSE_FO_latest.csv").write_text(_csv(HEADER, rows))
+    got = reports.read_landed_reports(spark, str(scratch))
+    counts = {r["trade_date"].day: (r["n"], r["turnovers"]) for r in got.groupBy("trade_date").agg(
+        F.count("*").alias("n"), F.count("TtlTrfVal").alias("turnovers")).collect()}
+    assert {day: n for day, (n, _) in counts.items()} == {7: len(rows), 8: len(rows), 9: len(rows)}
+    assert counts[8][1] == 0 and counts[7][1] == counts[9][1] > 0
+    unread = reports.landed_files(spark, str(scratch)).where("reason IS NOT NULL").collect()
+    assert {r["source_file"]: r["reason"] for r in unread} == {
+        name("20260409_F_0001"): reports.NO_KEY_COLUMNS,
+        name("20260410_F_0000"): reports.NO_KEY_COLUMNS,
+        "BhavCopy_NSE_FO_latest.csv": reports.UNDATED,
+    }
+
+
+def test_empty_report_file_is_unreadable_not_missing(spark, scratch: Path):
+    from rollsight.plans.coverage import listing_of, report_coverage
+
+    (scratch / "BhavCopy_NSE_FO_0_0_0_20260409_F_0000.csv").write_text("")
+    assert [r["status"] for r in report_coverage(listing_of(spark, str(scratch))).collect()] == ["unreadable"]
+
+
 def _zip(members: dict[str, str]) -> bytes:
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as zf:

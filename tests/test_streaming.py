@@ -70,24 +70,21 @@ def test_picks_stream_keeps_latest_landed_file(spark, scratch):
 
 
 def test_history_stream_over_landed_csv_files(spark, scratch):
-    from pyspark.sql import types as T
-
     from rollsight.schemas import REPORT_NAMES
 
     landing = scratch / "landing"
     landing.mkdir()
-    header = ",".join(REPORT_NAMES)
+    header = ",".join(["Sgmt", *reversed(REPORT_NAMES), "Rmks"])
     files = _files()
     for i, (_, rows) in enumerate(files):
         name = rows[0][11]
-        lines = [header] + [",".join(str(x) for x in r[:11]) for r in rows]
+        lines = [header] + [",".join(["FO", *(str(x) for x in r[10::-1]), ""]) for r in rows]
         path = landing / name
         path.write_text("\n".join(lines) + "\n")
         os.utime(path, (1_700_000_000 + 60 * i, 1_700_000_000 + 60 * i))
-    schema = T.StructType([T.StructField(n, T.StringType()) for n in REPORT_NAMES])
+    (landing / "notes.csv").write_text("not a report\n")
     store = HistoryStore(spark, str(scratch / "history"))
-    got = run_history_stream(spark, str(landing), store, str(scratch / "ckpt"), schema, fmt="csv",
-                             files_per_trigger=1)
+    got = run_history_stream(spark, str(landing), store, str(scratch / "ckpt"), fmt="csv", files_per_trigger=1)
     all_rows = spark.createDataFrame([r for _, rows in files for r in rows], golden.SCHEMA)
     want = premium.history_by_arrival(spark.createDataFrame([], "TckrSymb string"), all_rows).drop("source_file")
     assert spark_rows(got) == spark_rows(want)
@@ -106,3 +103,18 @@ def test_retried_batch_rewrites_the_same_partitions(spark, scratch):
     assert spark_rows(store.rows()) == first
     assert spark_rows(store.sessions()) == sessions_first
     assert {r[0] for r in first} == {dt.date(2026, 4, 8), dt.date(2026, 4, 9)}
+
+
+def test_file_landing_again_in_a_later_batch_changes_nothing(spark, scratch):
+    from rollsight.streaming.history import history_batch
+
+    store = HistoryStore(spark, str(scratch / "history"))
+    run = history_batch(store, "reports")
+    first = _files()[0][1]
+    run(spark.createDataFrame(first, golden.SCHEMA), 0)
+    stored = spark_rows(store.rows())
+    raised = spark.createDataFrame([r[:5] + (r[5] + 1.0,) + r[6:] for r in first], golden.SCHEMA)
+    run(raised, 1)
+    assert spark_rows(store.rows()) == stored
+    history_batch(store, "another stream")(raised, 0)
+    assert spark_rows(store.rows()) == stored
