@@ -8,51 +8,16 @@ from pyspark.sql import functions as F
 from rollsight.functions.numeric import price_change_pct, zero_to_null
 
 
-def picks_followthrough(picks: DataFrame, stf: DataFrame | None = None, summary: DataFrame | None = None) -> DataFrame:
+def picks_followthrough(picks: DataFrame, summary: DataFrame) -> DataFrame:
     """Next-session close of each pick's front-month contract and whether it favoured the side.
 
-    ``picks`` needs ``trade_date, side, rank, TckrSymb, ClsPric, expiry``.
-    Give either ``summary`` (:func:`rollsight.operators.contracts.contract_summary`
-    of the counting stock-futures rows, one row per contract and session) or
-    ``stf`` (the rows themselves).  The next session is the first later session
-    with stock-futures rows: sessions are one row per date, so the ``lead`` over
-    them is small.  Next closes come from the picked contracts only, through a
-    broadcast semi join on at most top-N keys per session.
+    ``picks`` needs ``trade_date, side, rank, TckrSymb, ClsPric, expiry``;
+    ``summary`` is :func:`rollsight.operators.contracts.contract_summary` of the
+    counting stock-futures rows, one row per contract and session.  The next
+    session is the first later one with stock-futures rows: sessions are one row
+    per date, so the ``lead`` over them is small.  Next closes come from the picked
+    contracts only, through a broadcast semi join on at most top-N keys per session.
     """
-    if summary is not None:
-        return _followthrough_from_summary(picks, summary)
-    sessions = stf.select("trade_date").distinct()
-    nxt = sessions.select(
-        "trade_date", F.lead("trade_date").over(Window.orderBy("trade_date")).alias("next_date")
-    )
-    later = picks.join(F.broadcast(nxt), "trade_date", "left")
-    keys = later.where(F.col("next_date").isNotNull()).select(
-        F.col("next_date").alias("trade_date"), "TckrSymb", F.col("expiry").alias("XpryDt")
-    ).distinct()
-    rows = stf.join(F.broadcast(keys), ["trade_date", "TckrSymb", "XpryDt"], "left_semi")
-    closes = rows.groupBy("trade_date", "TckrSymb", "XpryDt").agg(
-        F.min(F.struct("FinInstrmNm", F.col("ClsPric").isNull().alias("m"), "ClsPric")).alias("f")
-    ).select(
-        F.col("trade_date").alias("next_date"), "TckrSymb", F.col("XpryDt").alias("expiry"),
-        zero_to_null(F.col("f.ClsPric")).alias("next_close"),
-    )
-    j = later.join(closes, ["next_date", "TckrSymb", "expiry"], "left")
-    chg = price_change_pct(F.col("next_close"), F.col("ClsPric"))
-    out = j.select("trade_date", "side", "rank", "TckrSymb", "ClsPric", "next_date", "next_close",
-                   chg.alias("next_chg_pct"))
-    good = ((F.col("side") == "long") & (F.col("next_chg_pct") > 0)) | (
-        (F.col("side") == "short") & (F.col("next_chg_pct") < 0)
-    )
-    return out.withColumn(
-        "outcome",
-        F.when(F.col("next_chg_pct").isNull(), F.lit(None))
-        .when(F.col("next_chg_pct") == 0, "flat")
-        .when(good, "win")
-        .otherwise("loss"),
-    )
-
-
-def _followthrough_from_summary(picks: DataFrame, summary: DataFrame) -> DataFrame:
     sessions = summary.select("trade_date").distinct()
     nxt = sessions.select(
         "trade_date", F.lead("trade_date").over(Window.orderBy("trade_date")).alias("next_date")
