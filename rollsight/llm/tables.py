@@ -23,17 +23,19 @@ def small_side(df: DataFrame, limit: int = BROADCAST_ROWS) -> DataFrame:
 
 
 def bounded_sample(df: DataFrame, group: str, key: str, size: int) -> DataFrame:
-    """About ``size`` rows of each group, or the whole of smaller ones, always the same for the same keys.
+    """About ``size`` rows of each group, all with different keys, or one for every key of smaller groups.
 
-    Rows are chosen by a hash of ``key``, and of rows that share a key only one stays, so copies
-    cannot swell the sample.  One pass over ``group`` sets the rates; rows not chosen are never moved.
+    Keys are chosen by a hash, so they are always the same for the same table.  A group's rate comes from the number of its
+    different keys, so copies neither swell the sample nor crowd out other keys.  One pass over hashes of the keys
+    sets the rates; rows not chosen are never moved.
     """
-    rates = [(r[group], min(1.0, size / r["count"])) for r in df.where(F.col(group).isNotNull()).groupBy(group).count().collect()]
+    keys = df.where(F.col(group).isNotNull()).select(F.col(group).alias("part"), F.xxhash64(key).alias("hash")).distinct()
+    rates = [(r["part"], min(1.0, size / r["count"])) for r in keys.groupBy("part").count().collect()]
     spot = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1_000_000)) / F.lit(1e6)
     chosen = F.lit(False)
     for value, rate in rates:
         chosen = chosen | ((F.col(group) == F.lit(value)) & (spot < F.lit(rate)))
-    return df.where(chosen).dropDuplicates([key])
+    return df.where(chosen).dropDuplicates([group, key])
 
 
 def empty_like(spark: SparkSession, schema: str) -> DataFrame:
