@@ -2,8 +2,9 @@
 
 Counts are quantised to powers of two.  An n-gram seen often enough for level q is stored q times,
 as (n-gram, 1) to (n-gram, q), so asking for level after level until one is missing gives its
-quantised count, and rare n-grams cost few bits.  A text's probability interpolates the
-orders.  Word counts are also kept exactly, for the add-one score beside it.
+quantised count, and rare n-grams cost few bits.  About 0.4 % of n-grams never seen are read as
+seen (one in 2 ** FIRST_PROBES), and about 6 % of counts as one level too high (one in 2 ** PROBES); a pair
+never counts more than either of its words.  A text's probability interpolates the orders.  Word counts are also kept exactly, for the add-one score beside it.
 
 The filter grows with the text it is learned from.  It is cut into shards of bounded size; each is
 sent to the workers on its own, and scores the n-grams that belong to it.
@@ -22,6 +23,7 @@ from rollsight.llm.tables import written
 from rollsight.llm.words import chunks, combine, hash_words, mix, sum_by_text
 
 END = np.uint64(0x5EED0F7E7E4D)
+FIRST_PROBES = 8
 PROBES = 4
 BITS_PER_PROBE = 1.45
 GATHERED = 3_000_000
@@ -115,13 +117,14 @@ def _short(keys: np.ndarray, slice_bits: int) -> np.ndarray:
 def _places(short: np.ndarray, level: int, sizes: np.ndarray) -> list[np.ndarray]:
     h = mix(short * np.uint64(64) + np.uint64(level))
     a, b = (h & np.uint64(0xFFFFFFFF)).astype(np.int64), (h >> np.uint64(32)).astype(np.int64)
-    return [(a + i * b) % sizes for i in range(PROBES)]
+    return [(a + i * b) % sizes for i in range(FIRST_PROBES if level == 1 else PROBES)]
 
 
 def _slice_filter(short: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """Bloom filter of one slice's keys at all their levels, as bytes."""
     levels = np.floor(np.log2(counts)).astype(np.int64) + 1
-    bits = np.zeros(64 * int(np.ceil((levels.sum() * PROBES * BITS_PER_PROBE + 1) / 64)), bool)
+    probes = levels.sum() * PROBES + len(levels) * (FIRST_PROBES - PROBES)
+    bits = np.zeros(64 * int(np.ceil((probes * BITS_PER_PROBE + 1) / 64)), bool)
     for q in range(1, int(levels.max(initial=0)) + 1):
         for place in _places(short[levels >= q], q, len(bits)):
             bits[place] = True
@@ -211,7 +214,8 @@ def _scorer(sent, sent_head, total: int, pair_weight: float):
         together = pair.counts(pairs[mine])
         before = np.roll(place, 1)
         before[bounds[:-1]] = np.searchsorted(distinct, END)
-        share = np.minimum(1.0, together / np.maximum(1.0, frequency[before[mine]]))
+        together = np.minimum(together, np.minimum(frequency[before[mine]], frequency[place[mine]]))
+        share = together / np.maximum(1.0, frequency[before[mine]])
         model = np.zeros(len(tokens))
         model[mine] = np.log10(pair_weight * share + (1 - pair_weight) * (frequency[place[mine]] + 1) / total)
         at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
