@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollsight.llm import bloom_lm, decontamination, language_id, mixing, near_duplicates, nearest_neighbours, quality, token_counts, url_filter, warc
+from rollsight.llm import bloom_lm, decontamination, language_id, mixing, near_duplicates, nearest_neighbours, personal_data, quality, token_counts, url_filter, warc
 from rollsight.session import run_folder
 
 URL_RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block")]
@@ -83,3 +83,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = run_folder(spark, "archives")
     warc.write_archives(table(spark, folder, "pages"), archives)
     return warc.read_archives(spark, archives).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def personal_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts and a digest of what patterns match, and all spans as text."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", personal_data.find_personal_data(F.col("text"), personal_data.fit(docs)).alias("found"))
+    matched = F.filter("found", lambda s: s["matched"])
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    kinds = F.transform(matched, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(joined(matched), 256).alias("base_sha256"), joined(F.col("found")).alias("spans"))
