@@ -15,7 +15,7 @@ from rollsight.functions.numeric import oi_change_pct
 from rollsight import catalog
 from rollsight.operators import contracts
 from rollsight.plans import backtest, bundle, coverage, premium, quality, refresh, rolls, screener, views
-from rollsight.session import run_folder, shared_folder
+from rollsight.session import materialised, run_folder, shared_folder
 from rollsight.sources.history import stored_sessions
 from rollsight.sources import archives as archive_source
 from rollsight.sources import picks as picks_source
@@ -364,11 +364,14 @@ def archive_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Updated history plus archive sessions that neither it nor the stored file holds."""
-    updated = premium_history_update(spark, folder)
-    wide = _wide(spark, folder)
-    rows = read_archives(spark, folder)
-    return premium.backfill_from_archives(updated, stored_sessions(wide), rows)
+    """Updated history plus archive sessions that neither it nor the stored file holds.
+
+    Sessions already held are told by the archives' names, so only the others are expanded.
+    """
+    updated = materialised(premium_history_update(spark, folder))
+    held = {*stored_sessions(_wide(spark, folder)), *(r[0] for r in updated.select("trade_date").distinct().collect())}
+    needed = archive_source.without_sessions(catalog.read_table(spark, folder, catalog.LANDED_ARCHIVES), sorted(held))
+    return premium.backfill_from_archives(updated, sorted(held), archive_source.archive_rows(archive_source.expand_archives(needed)))
 
 
 # -- refresh --------------------------------------------------------------------

@@ -22,6 +22,7 @@ from rollsight.functions.numeric import roll_premium, zero_to_null
 from rollsight.operators.contracts import nearest_contracts
 from rollsight.operators.ranking import position_desc
 from rollsight.schemas import HISTORY_COLUMNS, HISTORY_METRICS
+from rollsight.session import materialised
 from rollsight.sources.history import stored_sessions, wide_to_long
 from rollsight.functions.dates import base_name
 from rollsight.sources.reports import dated_rows, dates_frame, report_rows
@@ -260,14 +261,12 @@ def backfill_from_archives(updated: DataFrame, stored: list[dt.date], archive_ro
     """``updated`` plus premium rows of archive sessions it lacks and ``stored`` does not name.
 
     Archive rows (``trade_date, archive`` + report columns) follow the report
-    rules: per session only the archive whose name sorts last counts.
+    rules: per session only the archive whose name sorts last counts.  They are
+    materialised first, so every archive is expanded once.
     """
     rows = archive_rows.withColumn("source_file", base_name(F.col("archive")))
-    winners = F.broadcast(
-        rows.groupBy("trade_date").agg(F.max("source_file").alias("source_file"))
-    )
-    counting = rows.join(winners, ["trade_date", "source_file"], "left_semi")
-    present = updated.select("trade_date").distinct()
-    fresh = counting.where(_not_in_dates("trade_date", stored)).join(present, "trade_date", "left_anti")
-    added = premium_rows(_stf(fresh))
-    return updated.unionByName(added.select(*HISTORY_COLUMNS))
+    fresh = materialised(rows.where(_not_in_dates("trade_date", stored)))
+    winners = F.broadcast(fresh.groupBy("trade_date").agg(F.max("source_file").alias("source_file")))
+    present = F.broadcast(updated.select("trade_date").distinct())
+    counting = fresh.join(winners, ["trade_date", "source_file"], "left_semi").join(present, "trade_date", "left_anti")
+    return updated.unionByName(premium_rows(_stf(counting)).select(*HISTORY_COLUMNS))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -30,6 +30,12 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rollsight-{label}-{uuid.uuid4().hex[:12]}"
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder now: each later use reads it, and lost executors don't repeat the work."""
+    shared_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def build_session(master: str | None = None, app: str = "rollsight", shuffle_partitions: int | None = None) -> SparkSession:
     """A session with adaptive execution on, UTC time and no web UI.
 

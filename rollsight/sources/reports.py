@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from rollsight.functions.dates import base_name, session_from_name
 from rollsight.functions.numeric import nan_to_null
-from rollsight.schemas import DOUBLE_REPORT_COLUMNS, REPORT_COLUMNS, REPORT_NAMES
+from rollsight.schemas import DOUBLE_REPORT_COLUMNS, KEY_COLUMNS, REPORT_COLUMNS, REPORT_NAMES
 
 UNDATED = "undated"
 SUPERSEDED = "superseded"
@@ -164,8 +164,6 @@ def stock_future_rows(df: DataFrame) -> DataFrame:
 # -- landed CSV files ---------------------------------------------------------
 
 REPORT_GLOB = "BhavCopy_NSE_FO_*.csv"
-# Columns without which a row names no contract; any other missing column reads as NULL.
-KEY_COLUMNS = ["FinInstrmTp", "TckrSymb", "XpryDt"]
 HEADER_READERS = 16
 
 

@@ -292,10 +292,34 @@ def test_damaged_archives_give_no_rows_and_one_reason():
     encrypted[6] |= 1
     encrypted[whole.index(b"PK\x01\x02") + 8] |= 1
     wrong = whole.replace(b"7,7,7", b"8,7,7", 1)
-    assert [r["reason"].isna().all() for r in archives._expand_one(name, whole)] == [True]
-    for damaged in (wrong, bytes(encrypted), whole[:-30]):
-        found = list(archives._expand_one(name, damaged))
-        assert [list(r["reason"]) for r in found] == [[archives.UNREADABLE]]
+    assert [row[1] for row in archives._expand_one(name, whole)] == [None]
+    for damaged in (wrong, bytes(encrypted), whole[:-30], _archive_of("A,B\n1,\"2\n3,4\n")):
+        assert [row[1] for row in archives._expand_one(name, damaged)] == [archives.UNREADABLE]
+
+
+def test_every_data_line_of_an_archive_becomes_a_row(spark, monkeypatch):
+    """The lines are made up: late ones too long or too short, commas at line ends, members without a column."""
+    monkeypatch.setattr(archives, "CHUNK_ROWS", 1_000)
+    name = "in/BhavCopy_NSE_FO_0_0_0_20260105_F_0000.csv.zip"
+    out = io.BytesIO()
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        long = [f"STF,S{i},2026-01-29,{i}.5," for i in range(2_500)]
+        long[2_400] += ",,more,,"
+        long[2_401] = "STF,SHORT"
+        zf.writestr("a.csv", "\ufeffFinInstrmTp,TckrSymb,XpryDt,ClsPric\n" + "\n".join(long) + "\n\n")
+        zf.writestr("b.csv", "XpryDt,TckrSymb,FinInstrmTp\n2026-01-29,NA,STF\n")
+        zf.writestr("c.csv", "Other,Columns\n1,2\n")
+    expanded = archives.expand_archives(spark.createDataFrame([(name, out.getvalue())], "path string, content binary"))
+    rows = {r["TckrSymb"]: r for r in archives.archive_rows(expanded).collect()}
+    assert len(rows) == 2_501 and rows["S2400"]["ClsPric"] == 2400.5 and rows["S2499"]["FinInstrmTp"] == "STF"
+    assert rows["SHORT"]["ClsPric"] is None and rows["NA"]["ClsPric"] is None and rows["NA"]["XpryDt"] == dt.date(2026, 1, 29)
+    assert [tuple(r) for r in archives.archive_quarantine(expanded).collect()] == [(name, f"{archives.MISSING_COLUMNS}: c.csv")]
+
+
+def test_archives_of_held_sessions_are_not_expanded(spark):
+    names = ["a/BhavCopy_NSE_FO_0_0_0_20260105_F_0000.csv.zip", "a/BhavCopy_NSE_FO_0_0_0_20260106_F_0000.csv.zip", "a/fo05JAN2026bhav.csv.zip"]
+    table = spark.createDataFrame([(n, b"") for n in names], "path string, content binary")
+    assert {r["path"] for r in archives.without_sessions(table, [dt.date(2026, 1, 5)]).collect()} == set(names[1:])
 
 
 def test_text_keeps_its_blanks_in_written_files(spark, scratch):
