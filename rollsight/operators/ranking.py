@@ -1,18 +1,9 @@
-"""Ranks within groups: average-tie percentile ranks, top-N cuts and positions.
+"""Ranks within groups: average-tie percentile ranks and top-N cuts.
 
-Two plans compute the same exact numbers:
-
-* **window**: one ordered window per rank over each group.  One group is
-  sorted in one task, which is the cheapest plan while groups are small.
-* **bucketed**: values are first counted per distinct (group, value) map-side,
-  then split into buckets at approximate quantile boundaries of each group;
-  counts below a value are the counts of earlier buckets (a small broadcast
-  table) plus a running count inside its bucket.  No task ever holds more than
-  one bucket of one group, and a value held by many rows is a single row.
-
-:func:`choose_plan` picks the window plan only when Catalyst's size estimate of
-the whole input (an upper bound, no job needed) is below a limit, so any one
-group provably fits in a task; beyond it the bucketed plan runs.
+A group may hold a large share of all rows, so it is never sorted in one task.  Approximate quantiles split the
+values of each group into ranges; because a quantile is itself one of the values, every frequent value is a range of
+its own.  Exact counts of rows for each range then give the place where a range begins, and only rows
+inside the same range are sorted.  Rows that hold a boundary value need no sorting at all: their rank follows from the counts.
 """
 
 from __future__ import annotations
@@ -20,110 +11,59 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-WINDOW = "window"
-BUCKETED = "bucketed"
-# Inputs estimated below this size rank with plain windows.
-WINDOW_PLAN_MAX_BYTES = 256 * 1024 * 1024
-BUCKETS = 64
-SKETCH_ACCURACY = 1000
-
-
-def plan_size_bytes(df: DataFrame) -> int:
-    """Catalyst's estimate of the size of ``df`` (no job runs)."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(size if isinstance(size, int) else size.toString())
-
-
-def choose_plan(df: DataFrame, max_bytes: int = WINDOW_PLAN_MAX_BYTES) -> str:
-    """``window`` when the estimated size of ``df`` is at most ``max_bytes``, else ``bucketed``."""
-    return WINDOW if plan_size_bytes(df) <= max_bytes else BUCKETED
-
-
-def avg_percentile_rank(value: Column, group: list[str]) -> Column:
-    """Average-tie percentile rank of ``value`` within ``group``, 0-100 (window plan).
-
-    ``p(v) = (count below v + (count equal to v + 1) / 2) / count * 100`` over the
-    group's non-null values, NULL for a NULL value.  It equals
-    ``(rank + count of values <= v) / 2 / count * 100``: ``rank`` comes from an
-    ordered window and the count of values up to ``v`` from a RANGE frame over
-    the same order, so each percentile costs one sort.
-    """
-    ordered = Window.partitionBy(*group).orderBy(value.asc_nulls_last())
-    rank = F.rank().over(ordered)
-    upto = F.count(value).over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    n = F.count(value).over(Window.partitionBy(*group))
-    return F.when(value.isNotNull(), (rank + upto) / F.lit(2.0) / n * F.lit(100.0))
-
-
-def _percentile_from_counts(below: Column, equal: Column, n: Column) -> Column:
-    # (2 * below + equal + 1) / 2 is the same double as rank + count up to v, halved.
-    return (below * 2 + equal + 1) / F.lit(2.0) / n * F.lit(100.0)
+from rollsight.session import materialised
 
+RANGES = 32
+SKETCH_ACCURACY = 1000
+SPREAD = 64
 
-def _materialised(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` into the shared folder: each later use reads it instead of recomputing."""
-    from rollsight.session import shared_folder
 
-    shared_folder(df.sparkSession)
-    return df.checkpoint(eager=True)
+def _range_of(value: Column, bounds: Column) -> Column:
+    """Number of the value's range: odd for a boundary itself, even between boundaries, -1 for a missing value."""
+    below = F.size(F.filter(bounds, lambda b: b < value))
+    return F.when(value.isNull(), -1).otherwise(below * 2 + F.array_contains(bounds, value).cast("int"))
 
 
-def bucketed_rank_table(df: DataFrame, group: list[str], value: Column, name: str, buckets: int = BUCKETS) -> DataFrame:
-    """One row per distinct (group, value) with the average-tie percentile rank ``name``.
+def _range_counts(df: DataFrame, group: list[str], names: list[str]) -> DataFrame:
+    """For each group, value column and range: ``cnt`` rows, ``below`` in lower ranges, ``n`` in all, and the group's ``bounds``.
 
-    The value column is called ``_{name}_v``.
+    The table has at most ``2 * RANGES`` rows for each group and column, which makes it safe to broadcast.
     """
-    v = f"_{name}_v"
-    hist = (
-        df.select(*group, value.alias(v))
-        .where(F.col(v).isNotNull())
-        .groupBy(*group, v)
-        .agg(F.count(F.lit(1)).alias("_cnt"))
-    )
-    probs = [i / buckets for i in range(1, buckets)]
-    # One row per group with buckets - 1 boundaries: bounded by the number of groups.
-    bounds = hist.groupBy(*group).agg(F.percentile_approx(v, probs, SKETCH_ACCURACY).alias("_bounds"))
-    placed = hist.join(F.broadcast(bounds), group).select(
-        *group, v, "_cnt", F.size(F.filter("_bounds", lambda b: b < F.col(v))).alias("_bucket")
-    )
-    per_bucket = placed.groupBy(*group, "_bucket").agg(F.sum("_cnt").alias("_bt"))
-    bw = Window.partitionBy(*group).orderBy("_bucket")
-    # At most ``buckets`` rows per group: small, broadcast back.
-    offsets = per_bucket.select(
-        *group,
-        "_bucket",
-        F.coalesce(F.sum("_bt").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-        F.sum("_bt").over(Window.partitionBy(*group)).alias("_n"),
-    )
-    iw = Window.partitionBy(*group, "_bucket").orderBy(v)
-    inside = placed.select(
-        *group, v, "_cnt", "_bucket",
-        F.coalesce(F.sum("_cnt").over(iw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_in"),
-    )
-    return inside.join(F.broadcast(offsets), [*group, "_bucket"]).select(
-        *group,
-        v,
-        _percentile_from_counts(F.col("_off") + F.col("_in"), F.col("_cnt"), F.col("_n")).alias(name),
+    probs = [i / RANGES for i in range(1, RANGES)]
+    found = df.groupBy(*group).agg(*[F.array_distinct(F.percentile_approx(f"_v_{n}", probs, SKETCH_ACCURACY)).alias(f"_b_{n}") for n in names])
+    ranged = df.join(F.broadcast(found), group).select(
+        *group, F.inline(F.array(*[F.struct(F.lit(i).alias("_column"), _range_of(F.col(f"_v_{n}"), F.col(f"_b_{n}")).alias("_range")) for i, n in enumerate(names)])), *[f"_b_{n}" for n in names]
     )
+    counts = ranged.where("_range >= 0").groupBy(*group, "_column", "_range").agg(F.count(F.lit(1)).alias("_cnt"), *[F.first(f"_b_{n}").alias(f"_b_{n}") for n in names])
+    column = Window.partitionBy(*group, "_column")
+    before = column.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return counts.select("*", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_below"), F.sum("_cnt").over(column).alias("_n"))
 
 
-def with_percentile_ranks(
-    df: DataFrame, group: list[str], values: dict[str, Column], plan: str | None = None
-) -> DataFrame:
-    """Add one average-tie percentile column per entry of ``values`` (name -> value).
+def with_percentile_ranks(df: DataFrame, group: list[str], values: dict[str, Column], tie: str) -> DataFrame:
+    """Add an average-tie percentile rank (0-100) within ``group`` for each entry of ``values`` (name -> value).
 
-    On the bucketed plan the input is checkpointed once, and every rank table is
-    built from that copy and joined back on (group, value).
+    ``p(v) = (count below v + (count equal to v + 1) / 2) / count * 100`` over the group's non-null values, NULL
+    for a NULL value.  ``tie`` is any column that tells rows of a group apart; it spreads rows of equal value over tasks.
+    ``df`` is materialised, as it is read three times.
     """
-    plan = plan or choose_plan(df)
-    if plan == WINDOW:
-        return df.select("*", *[avg_percentile_rank(v, group).alias(n) for n, v in values.items()])
-    base = _materialised(df)
-    out = base
-    for n, v in values.items():
-        key = f"_{n}_v"
-        out = out.withColumn(key, v).join(bucketed_rank_table(base, group, v, n), [*group, key], "left").drop(key)
-    return out
+    names = list(values)
+    rows = materialised(df.select("*", *[v.alias(f"_v_{n}") for n, v in values.items()]))
+    counts = materialised(_range_counts(rows, group, names))
+    bounds = counts.groupBy(*group).agg(*[F.first(f"_b_{n}").alias(f"_b_{n}") for n in names])
+    out = rows.join(F.broadcast(bounds), group, "left").select(
+        *df.columns, *[f"_v_{n}" for n in names], *[F.coalesce(_range_of(F.col(f"_v_{n}"), F.col(f"_b_{n}")), F.lit(-1)).alias(f"_r_{n}") for n in names]
+    )
+    for i, name in enumerate(names):
+        value, part = F.col(f"_v_{name}"), F.col(f"_r_{name}")
+        bound = part % 2 != 0
+        places = counts.where(F.col("_column") == i).select(*group, F.col("_range").alias(f"_r_{name}"), "_cnt", "_below", "_n")
+        inside = Window.partitionBy(*group, f"_r_{name}", F.when(bound, F.pmod(F.xxhash64(tie), F.lit(SPREAD))).otherwise(0)).orderBy(value)
+        # Twice the number of rows below, plus the number of equal rows, plus 1.
+        sorted_place = F.rank().over(inside) + F.count(value).over(inside.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+        twice = F.col("_below") * 2 + F.when(bound, F.col("_cnt") + 1).otherwise(sorted_place)
+        out = out.join(F.broadcast(places), [*group, f"_r_{name}"], "left").withColumn(name, twice / F.lit(2.0) / F.col("_n") * F.lit(100.0)).drop("_cnt", "_below", "_n")
+    return out.select(*df.columns, *names)
 
 
 def top_n(df: DataFrame, group: list[str], order: list[Column], n: int, name: str = "rank") -> DataFrame:
@@ -134,56 +74,3 @@ def top_n(df: DataFrame, group: list[str], order: list[Column], n: int, name: st
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).where(F.col(name) <= n)
-
-
-def with_position(df: DataFrame, group: list[str], order: list[Column], name: str = "position") -> DataFrame:
-    """Number every row of each group from 1 in ``order`` (window plan)."""
-    w = Window.partitionBy(*group).orderBy(*order)
-    return df.withColumn(name, F.row_number().over(w))
-
-
-def bucketed_position(
-    df: DataFrame, group: list[str], key: Column, tie: str, name: str = "position", buckets: int = BUCKETS
-) -> DataFrame:
-    """Number rows of each group from 1 by ``key`` descending (missing last), then ``tie`` ascending.
-
-    ``tie`` must make the order total within a group.  Rows are bucketed at
-    approximate quantiles of ``key`` (missing keys form the last bucket); a
-    row's position is the row count of earlier buckets plus its place inside
-    its bucket.
-    """
-    k = f"_{name}_k"
-    base = _materialised(df.withColumn(k, key))
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = base.where(F.col(k).isNotNull()).groupBy(*group).agg(
-        F.percentile_approx(k, probs, SKETCH_ACCURACY).alias("_bounds")
-    )
-    placed = base.join(F.broadcast(bounds), group, "left").withColumn(
-        "_bucket",
-        F.when(F.col(k).isNull(), F.lit(buckets)).otherwise(
-            F.size(F.filter(F.coalesce("_bounds", F.array().cast("array<double>")), lambda b: b > F.col(k)))
-        ),
-    ).drop("_bounds")
-    per_bucket = placed.groupBy(*group, "_bucket").agg(F.count(F.lit(1)).alias("_bt"))
-    bw = Window.partitionBy(*group).orderBy("_bucket")
-    offsets = per_bucket.select(
-        *group, "_bucket",
-        F.coalesce(F.sum("_bt").over(bw.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"),
-    )
-    iw = Window.partitionBy(*group, "_bucket").orderBy(F.col(k).desc_nulls_last(), F.col(tie).asc())
-    inside = placed.withColumn("_in", F.row_number().over(iw))
-    return (
-        inside.join(F.broadcast(offsets), [*group, "_bucket"])
-        .withColumn(name, (F.col("_off") + F.col("_in")).cast("int"))
-        .drop(k, "_bucket", "_in", "_off")
-    )
-
-
-def position_desc(
-    df: DataFrame, group: list[str], key: Column, tie: str, name: str = "position", plan: str | None = None
-) -> DataFrame:
-    """Position by ``key`` descending (missing last), then ``tie``, with the plan chosen by size."""
-    plan = plan or choose_plan(df)
-    if plan == WINDOW:
-        return with_position(df, group, [key.desc_nulls_last(), F.col(tie).asc()], name)
-    return bucketed_position(df, group, key, tie, name)

@@ -250,7 +250,7 @@ def premium_grid_search(spark: SparkSession, folder: str) -> DataFrame:
 
 def picks_view(spark: SparkSession, folder: str) -> DataFrame:
     """The newest session's long picks in rank order."""
-    return views.picks_view(daily_picks(spark, folder))
+    return views.picks_view(screener.newest_picks(_reports(spark, folder)))
 
 
 def picks_dates(spark: SparkSession, folder: str) -> DataFrame:

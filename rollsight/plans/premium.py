@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from rollsight.functions.numeric import roll_premium, zero_to_null
 from rollsight.operators.contracts import nearest_contracts
-from rollsight.operators.ranking import position_desc
+from rollsight.operators.positions import with_position
 from rollsight.schemas import HISTORY_COLUMNS, HISTORY_METRICS
 from rollsight.session import materialised
 from rollsight.sources.history import stored_sessions, wide_to_long
@@ -64,16 +64,16 @@ def premium_history(reports: DataFrame) -> DataFrame:
     return premium_rows(_stf(report_rows(reports)))
 
 
-def premium_snapshot(reports: DataFrame, plan: str | None = None) -> DataFrame:
+def premium_snapshot(reports: DataFrame) -> DataFrame:
     """Per session: the three nearest contracts of each stock with premiums and a position.
 
     ``position`` orders a session's rows by ``M2_vs_M1_pct`` descending (missing
-    last), then by symbol; the window or bucketed plan is chosen by size.
+    last), then by symbol.
     """
     snap = premium_rows(_stf(report_rows(reports)), with_names=True)
-    ranked = position_desc(snap, ["trade_date"], F.col("M2_vs_M1_pct"), "TckrSymb", plan=plan)
+    ranked = with_position(snap, [F.col("M2_vs_M1_pct").desc_nulls_last(), F.col("TckrSymb")], ["trade_date"])
     return ranked.select(
-        "trade_date", F.col("position").cast("int"), "TckrSymb",
+        "trade_date", "position", "TckrSymb",
         "M1_Contract", "M1_Close", "M2_Contract", "M2_Close", "M2_vs_M1_pct",
         "M3_Contract", "M3_Close", "M3_vs_M2_pct",
     )

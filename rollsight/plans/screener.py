@@ -8,8 +8,7 @@ rounded price change is negative and ranks the fall instead of the rise.
 
 Plan shape: candidates come from one aggregation keyed by (session, symbol);
 both sides are produced from the same candidates by exploding a ``side``
-column, and all percentile windows and the top-N cut share one shuffle keyed
-by (session, side).
+column.  No session is ever sorted in one task (see :mod:`rollsight.operators.ranking`).
 """
 
 from __future__ import annotations
@@ -27,8 +26,10 @@ from rollsight.functions.numeric import (
     to_crores,
 )
 from rollsight.operators.contracts import front_month_from_summary, front_month_with_oi
-from rollsight.operators.ranking import choose_plan, position_desc, top_n, with_percentile_ranks
-from rollsight.sources.reports import report_rows, select_sessions
+from rollsight.operators.positions import with_position
+from rollsight.operators.ranking import top_n, with_percentile_ranks
+from rollsight.session import materialised
+from rollsight.sources.reports import file_sessions, report_rows, select_sessions
 
 TOP_N = 5
 # Weights of the price, traded-value and open-interest ranks in the score.
@@ -87,13 +88,11 @@ def build_up_candidates(reports: DataFrame) -> DataFrame:
     return candidates_from_stf(stf).drop("expiry")
 
 
-def scored(candidates: DataFrame, group: list[str] | None = None, plan: str | None = None) -> DataFrame:
+def scored(candidates: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Both sides' percentile ranks and score for every candidate.
 
     ``group`` defaults to (session,); ``side`` is always added to it.  A short
-    row exists only for a negative rounded price change.  ``plan`` forces the
-    window or bucketed rank plan (see :mod:`rollsight.operators.ranking`);
-    by default it is chosen from the size of the input.
+    row exists only for a negative rounded price change.
     """
     group = [*(group or ["trade_date"]), "side"]
     sides = F.when(F.col("price_chg_pct") < 0, F.array(F.lit("long"), F.lit("short"))).otherwise(
@@ -105,7 +104,7 @@ def scored(candidates: DataFrame, group: list[str] | None = None, plan: str | No
         both,
         group,
         {"price_rank": price_key, "vol_rank": F.col("TtlTrfVal"), "oi_rank": F.col("combined_oi_change")},
-        plan,
+        "TckrSymb",
     )
     return ranked.withColumn(
         "score",
@@ -123,19 +122,19 @@ def pick_order():
 
 
 def picks_from_candidates(
-    candidates: DataFrame, n: int = TOP_N, group: list[str] | None = None, plan: str | None = None
+    candidates: DataFrame, n: int = TOP_N, group: list[str] | None = None
 ) -> DataFrame:
     """Top ``n`` per (group, side), with the pick columns."""
     group = group or ["trade_date"]
-    s = scored(candidates, group, plan)
+    s = scored(candidates, group)
     top = top_n(s, [*group, "side"], pick_order(), n)
     return top.select(*group, "side", F.col("rank").cast("int"), *PICK_OUTPUT[1:], "expiry")
 
 
-def daily_picks(reports: DataFrame, n: int = TOP_N, plan: str | None = None) -> DataFrame:
+def daily_picks(reports: DataFrame, n: int = TOP_N) -> DataFrame:
     """Both sides' top ``n`` for every session."""
     stf = report_rows(reports).where(F.col("FinInstrmTp") == "STF")
-    return picks_from_candidates(candidates_from_stf(stf), n, plan=plan).drop("expiry")
+    return picks_from_candidates(candidates_from_stf(stf), n).drop("expiry")
 
 
 def side_picks(reports: DataFrame, side: str, n: int = TOP_N) -> DataFrame:
@@ -143,47 +142,56 @@ def side_picks(reports: DataFrame, side: str, n: int = TOP_N) -> DataFrame:
     return daily_picks(reports, n).where(F.col("side") == side).drop("side")
 
 
-def build_up_scores(reports: DataFrame, plan: str | None = None) -> DataFrame:
+def build_up_scores(reports: DataFrame) -> DataFrame:
     """Every candidate's ranks and score on both sides, with its place in the pick order."""
     stf = report_rows(reports).where(F.col("FinInstrmTp") == "STF")
-    cands = candidates_from_stf(stf)
-    plan = plan or choose_plan(cands)
-    s = scored(cands, plan=plan)
-    placed = position_desc(s, ["trade_date", "side"], F.col("score"), "TckrSymb", plan=plan)
-    return placed.select(
-        "trade_date", "side", "TckrSymb", "price_rank", "vol_rank", "oi_rank", "score",
-        F.col("position").cast("int"),
-    )
+    placed = with_position(scored(candidates_from_stf(stf)), pick_order(), ["trade_date", "side"])
+    return placed.select("trade_date", "side", "TckrSymb", "price_rank", "vol_rank", "oi_rank", "score", "position")
+
+
+def landed_sessions(reports: DataFrame) -> list[str]:
+    """Sessions of all dated report files as ``yyyyMMdd``, newest first; only file names are read."""
+    dates = file_sessions(reports).where("trade_date IS NOT NULL").select("trade_date").distinct().collect()
+    return [f"{r[0]:%Y%m%d}" for r in sorted(dates, reverse=True)]
 
 
-def latest_session(reports: DataFrame) -> DataFrame:
-    """The newest session among dated report files (one row, any instrument type)."""
-    return report_rows(reports).agg(F.max("trade_date").alias("trade_date"))
+def session_candidates(reports: DataFrame, date: str) -> DataFrame:
+    """Candidates of one session given as ``yyyyMMdd``; an unknown date gives no rows.
+
+    Every file of the session carries the date in its name, so a filter on the raw column reaches
+    the scan, and the file choice is still made among all of them.
+    """
+    rows = select_sessions(report_rows(reports.where(F.col("source_file").contains(date))), date)
+    return candidates_from_stf(rows.where(F.col("FinInstrmTp") == "STF"))
+
+
+def newest_picks(reports: DataFrame, n: int = TOP_N) -> DataFrame:
+    """Both sides of the newest session that has candidates.
+
+    Sessions are tried from the newest on, each reading its own files only; a special session
+    without stock futures is the usual reason for a second try.
+    """
+    candidates = session_candidates(reports, "no session")
+    for date in landed_sessions(reports):
+        found = materialised(session_candidates(reports, date))
+        if not found.isEmpty():
+            candidates = found
+            break
+    return picks_from_candidates(candidates, n).drop("expiry")
 
 
 def build_up_latest(reports: DataFrame, n: int = TOP_N) -> DataFrame:
     """Both sides for the newest landed session only."""
-    newest = F.broadcast(latest_session(reports))
-    picks = daily_picks(reports, n).join(newest, "trade_date", "left_semi")
-    return picks.select(
+    newest = next(iter(landed_sessions(reports)), "no session")
+    return picks_from_candidates(session_candidates(reports, newest), n).select(
         "trade_date", "side", "rank", "TckrSymb", "score", "price_chg_pct", "turnover_cr",
         "combined_oi_change", "oi_change_pct",
     )
 
 
 def build_up_for_date(reports: DataFrame, date: str, n: int = TOP_N) -> DataFrame:
-    """Both sides for one session given as ``yyyyMMdd``; an unknown date gives no rows.
-
-    The session filter sits on the file name, so it is pushed to the scan and
-    only that session's rows reach the shuffle.
-    """
-    # Every file of the session carries the date in its name: a filter on the raw
-    # column reaches the scan, and the file choice is still made among all of them.
-    named = reports.where(F.col("source_file").contains(date))
-    rows = select_sessions(report_rows(named), date)
-    stf = rows.where(F.col("FinInstrmTp") == "STF")
-    picks = picks_from_candidates(candidates_from_stf(stf), n)
-    return picks.select(
+    """Both sides for one session given as ``yyyyMMdd``; an unknown date gives no rows."""
+    return picks_from_candidates(session_candidates(reports, date), n).select(
         "side", "rank", "TckrSymb", "score", "price_chg_pct", "ClsPric", "turnover_cr",
         "combined_oi_change", "oi_change_pct",
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from rollsight.functions.classify import direction, premium_band
 from rollsight.functions.dates import compact_date
-from rollsight.operators.positions import global_position
+from rollsight.operators.positions import with_position
 from rollsight.operators.ranking import top_n
 from rollsight.schemas import HISTORY_METRICS
 from rollsight.session import shared_folder
@@ -77,10 +77,10 @@ def premium_grid(
         )
         desc = True if descending is None else descending
         order = [F.col("k").desc() if desc else F.col("k").asc(), F.col("TckrSymb").asc()]
-        placed = global_position(keyed, order).select("TckrSymb", "position")
+        placed = with_position(keyed, order).select("TckrSymb", "position")
     else:
         order = [F.col("TckrSymb").desc() if descending else F.col("TckrSymb").asc()]
-        placed = global_position(symbols, order).select("TckrSymb", "position")
+        placed = with_position(symbols, order).select("TckrSymb", "position")
     return grid.join(placed, "TckrSymb").select("position", "TckrSymb", "trade_date", *metrics)
 
 

@@ -19,7 +19,7 @@ from rollsight.functions import (
     short_date,
 )
 from rollsight.functions.numeric import nan_to_null, price_change_pct, spot_premium_pct
-from rollsight.operators.ranking import avg_percentile_rank
+from rollsight.operators.ranking import with_percentile_ranks
 
 
 def test_r2_rounds_half_to_even_and_drops_negative_zero(spark):
@@ -54,7 +54,7 @@ def test_nan_becomes_null(spark):
 def test_average_tie_percentile_rank(spark):
     df = spark.createDataFrame([(1, 10.0), (1, 20.0), (1, 20.0), (1, 30.0), (1, None)], "g int, v double")
     got = sorted(
-        ((r["v"], r["p"]) for r in df.select("v", avg_percentile_rank(F.col("v"), ["g"]).alias("p")).collect()),
+        ((r["v"], r["p"]) for r in with_percentile_ranks(df, ["g"], {"p": F.col("v")}, "v").collect()),
         key=lambda t: (t[0] is not None, t[0] or 0.0),
     )
     assert got == [(None, None), (10.0, 25.0), (20.0, 62.5), (20.0, 62.5), (30.0, 100.0)]

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import re
 
-from rollsight.plans import jobs
+import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
+
+from rollsight import catalog
+from rollsight.operators.positions import with_position
+from rollsight.operators.ranking import with_percentile_ranks
+from rollsight.plans import jobs, screener
 
 
 def _plan(df) -> str:
@@ -21,8 +28,8 @@ def test_no_python_in_report_jobs(spark, sf001):
         assert not any(n in plan for n in PYTHON_NODES), name
 
 
-def test_archives_use_map_in_pandas(spark, sf001):
-    assert "MapInPandas" in _plan(jobs.read_archives(spark, sf001))
+def test_archives_are_expanded_in_arrow_batches(spark, sf001):
+    assert "MapInArrow" in _plan(jobs.read_archives(spark, sf001))
 
 
 def test_top_n_is_limited_before_the_shuffle(spark, sf001):
@@ -52,36 +59,25 @@ def test_counting_file_choice_is_broadcast(spark, sf001):
 
 
 def test_single_session_filter_reaches_the_scan(spark, sf001):
-    text = _plan(jobs.build_up_for_date(spark, sf001))
+    text = _plan(screener.session_candidates(catalog.read_table(spark, sf001, catalog.REPORTS), "20260325"))
     assert "StringContains(source_file,20260325)" in text
 
 
-def test_bucketed_rank_plan_equals_window_plan(spark, sf001):
-    from rollsight import catalog
-    from rollsight.operators.ranking import BUCKETED, WINDOW
-    from rollsight.plans import premium, screener
-    from tests.sqlcheck import spark_rows
-
-    reports = catalog.read_table(spark, sf001, catalog.REPORTS)
-    for fn in (screener.build_up_scores, screener.daily_picks, premium.premium_snapshot):
-        a = fn(reports, plan=WINDOW)
-        b = fn(reports, plan=BUCKETED)
-        assert spark_rows(a) == spark_rows(b), fn.__name__
-
-
-def test_bucketed_rank_with_hot_value_and_nulls(spark):
-    from pyspark.sql import functions as F
-
-    from rollsight.operators.ranking import BUCKETED, WINDOW, with_percentile_ranks, position_desc
-    from tests.sqlcheck import spark_rows
-
-    # Made-up values: one value repeated by a third of the rows, some nulls, two groups.
-    rows = [(g, f"S{i:04d}", None if i % 17 == 0 else (5.0 if i % 3 == 0 else float(i % 50)))
-            for g in (1, 2) for i in range(600)]
-    df = spark.createDataFrame(rows, "g int, sym string, v double")
-    a = with_percentile_ranks(df, ["g"], {"p": F.col("v")}, WINDOW)
-    b = with_percentile_ranks(df, ["g"], {"p": F.col("v")}, BUCKETED)
-    assert spark_rows(a) == spark_rows(b)
-    pa = position_desc(df, ["g"], F.col("v"), "sym", plan=WINDOW)
-    pb = position_desc(df, ["g"], F.col("v"), "sym", plan=BUCKETED)
-    assert spark_rows(pa) == spark_rows(pb)
+def test_ranks_and_positions_with_a_hot_value_and_nulls(spark):
+    # Made-up values: one value repeated by a third of the rows, some nulls, many close together, a group of nulls only.
+    rows = [(g, f"S{i:04d}", None if i % 17 == 0 else 5.0 if i % 3 == 0 else 5.0 + i * 1e-9 if i % 2 else float(i % 50)) for g in (1, 2) for i in range(900)]
+    rows += [(3, "X", None), (4, "Y", 0.0), (4, "Z", -0.0)]
+    df = spark.createDataFrame(rows, "g int, sym string, v double").repartition(7)
+    ranked = with_percentile_ranks(df, ["g"], {"p": F.col("v"), "q": -F.col("v")}, "sym")
+    found = {(r["g"], r["sym"]): (r["p"], r["q"]) for r in ranked.collect()}
+    placed = with_position(df, [F.col("v").desc_nulls_last(), F.col("sym")], ["g"])
+    places = {(r["g"], r["sym"]): r["position"] for r in placed.collect()}
+    frame = pd.DataFrame(rows, columns=["g", "sym", "v"])
+    for g, part in frame.groupby("g"):
+        for sign in (1, -1):
+            want = (sign * part["v"]).rank(pct=True) * 100
+            for sym, p in zip(part["sym"], want):
+                got = found[g, sym][sign < 0]
+                assert got is None if np.isnan(p) else got == p
+        ordered = part.sort_values(["v", "sym"], ascending=[False, True], na_position="last")["sym"]
+        assert [places[g, sym] for sym in ordered] == list(range(1, len(part) + 1))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rollsight.functions import r1, r2
-from rollsight.operators.ranking import BUCKETED, WINDOW, with_percentile_ranks
+from rollsight.operators.ranking import with_percentile_ranks
 
 finite = st.floats(min_value=-1e6, max_value=1e6, allow_nan=False, allow_infinity=False)
 
@@ -35,16 +35,9 @@ groups = st.lists(
 def test_percentile_rank_matches_pandas(spark, data):
     rows = [(g, i, v) for g, vals in enumerate(data) for i, v in enumerate(vals)]
     df = spark.createDataFrame(rows, "g int, i int, v double")
-    for plan in (WINDOW, BUCKETED):
-        got = {
-            (r["g"], r["i"]): r["p"]
-            for r in with_percentile_ranks(df, ["g"], {"p": F.col("v")}, plan).collect()
-        }
-        for g, vals in enumerate(data):
-            want = pd.Series(vals, dtype="float64").rank(pct=True) * 100
-            for i, w in enumerate(want):
-                p = got[(g, i)]
-                if np.isnan(w):
-                    assert p is None
-                else:
-                    assert p == w
+    got = {(r["g"], r["i"]): r["p"] for r in with_percentile_ranks(df, ["g"], {"p": F.col("v")}, "i").collect()}
+    for g, vals in enumerate(data):
+        want = pd.Series(vals, dtype="float64").rank(pct=True) * 100
+        for i, w in enumerate(want):
+            p = got[(g, i)]
+            assert p is None if np.isnan(w) else p == w
