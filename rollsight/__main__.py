@@ -2,10 +2,13 @@
 
 Commands:
 
-* ``job NAME --tables DIR --out PATH [--format parquet|csv|json]``  run one job of
-  :mod:`rollsight.plans.jobs` over the tables in DIR and write its result.
+* ``job NAME --tables DIR --out PATH [--format parquet|csv|json] [--set NAME=VALUE ...]``  run one job of
+  :mod:`rollsight.plans.jobs` over the tables in DIR and write its result; ``--set`` gives its parameters,
+  such as ``date=20260325``, ``side=short`` or ``days=5``.
 * ``jobs``  list the job names.
 * ``refresh --tables DIR --warehouse DIR``  the scheduled refresh (history, picks, bundle).
+* ``refresh-landing --landing DIR --tables DIR --warehouse DIR``  the same from a folder of report CSVs and archives,
+  with an account of every file.
 * ``coverage --landing DIR [--out PATH]``  the coverage audit of a landing folder.
 * ``stream-history --landing DIR --store DIR --checkpoint DIR [--tables DIR]``  drain
   landed report CSVs into the history store (``--tables`` imports the stored wide history
@@ -28,6 +31,12 @@ def _job_names() -> list[str]:
     )
 
 
+def _parameters(pairs: list[str]) -> dict[str, str | int]:
+    """``NAME=VALUE`` texts as keyword arguments; whole numbers of up to 7 digits are numbers, so dates stay text."""
+    named = dict(pair.split("=", 1) for pair in pairs)
+    return {name: int(value) if value.isdigit() and len(value) < 8 else value for name, value in named.items()}
+
+
 def _write(df, path: str, fmt: str) -> None:
     writer = df.write.mode("overwrite")
     if fmt == "csv":
@@ -44,7 +53,12 @@ def main(argv: list[str] | None = None) -> int:
     j.add_argument("--tables", required=True)
     j.add_argument("--out", required=True)
     j.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
+    j.add_argument("--set", action="append", default=[], metavar="NAME=VALUE")
     sub.add_parser("jobs")
+    f = sub.add_parser("refresh-landing")
+    f.add_argument("--landing", required=True)
+    f.add_argument("--tables", required=True)
+    f.add_argument("--warehouse", required=True)
     r = sub.add_parser("refresh")
     r.add_argument("--tables", required=True)
     r.add_argument("--warehouse", required=True)
@@ -66,7 +80,7 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = build_session()
     if args.cmd == "job":
-        _write(getattr(jobs, args.name)(spark, args.tables), args.out, args.format)
+        _write(getattr(jobs, args.name)(spark, args.tables, **_parameters(args.set)), args.out, args.format)
     elif args.cmd == "refresh":
         from rollsight import catalog
         from rollsight.plans.refresh import refresh
@@ -78,6 +92,12 @@ def main(argv: list[str] | None = None) -> int:
             args.warehouse,
         )
         print(result)
+    elif args.cmd == "refresh-landing":
+        from rollsight import catalog
+        from rollsight.plans.landing import refresh_landing
+
+        files = refresh_landing(spark, args.landing, catalog.read_table(spark, args.tables, catalog.STORED_HISTORY), args.warehouse)
+        files.orderBy("trade_date", "file").show(max(1, files.count()), truncate=False)
     elif args.cmd == "coverage":
         from rollsight.plans.coverage import listing_of, report_coverage
 

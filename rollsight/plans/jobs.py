@@ -15,9 +15,12 @@ from rollsight.functions.numeric import oi_change_pct
 from rollsight import catalog
 from rollsight.operators import contracts
 from rollsight.plans import backtest, bundle, coverage, premium, quality, refresh, rolls, screener, views
+from rollsight.plans.store import HistoryStore
+from rollsight.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from rollsight.session import materialised, run_folder, shared_folder
-from rollsight.sources.history import stored_sessions
+from rollsight.sinks.writers import append_history, write_picks, write_snapshot
 from rollsight.sources import archives as archive_source
+from rollsight.sources.history import stored_sessions
 from rollsight.sources import picks as picks_source
 from rollsight.sources import reports as report_source
 from rollsight.sources import scanner as scanner_source
@@ -31,6 +34,14 @@ def _wide(spark: SparkSession, folder: str) -> DataFrame:
     return catalog.read_table(spark, folder, catalog.STORED_HISTORY)
 
 
+def _updated(spark: SparkSession, folder: str) -> DataFrame:
+    return premium.update_history(_wide(spark, folder), _reports(spark, folder))
+
+
+def _picks(spark: SparkSession, folder: str) -> DataFrame:
+    return screener.daily_picks(_reports(spark, folder))
+
+
 # -- reports ------------------------------------------------------------------
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,19 +56,26 @@ def report_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- premiums -----------------------------------------------------------------
 
-def premium_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Long roll-premium history from all landed reports."""
-    return premium.premium_history(_reports(spark, folder))
+def premium_history(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Long roll-premium history from all landed reports, written to ``out`` (a fresh shared folder by default)."""
+    path = out or run_folder(spark, "history")
+    append_history(premium.premium_history(_reports(spark, folder)), path)
+    return spark.read.schema(HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
 
 
-def premium_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Three nearest contracts per session and stock, with premiums and position."""
-    return premium.premium_snapshot(_reports(spark, folder))
+def premium_snapshot(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Three nearest contracts per session and stock, with premiums and position; the newest session is written to ``out`` as CSV."""
+    snapshot = premium.premium_snapshot(_reports(spark, folder))
+    write_snapshot(snapshot, out or run_folder(spark, "snapshot"))
+    return snapshot
 
 
-def premium_history_update(spark: SparkSession, folder: str) -> DataFrame:
-    """Stored history extended with the report sessions it lacks."""
-    return premium.update_history(_wide(spark, folder), _reports(spark, folder))
+def premium_history_update(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The history store at ``store`` (by default a fresh one, begun from the stored wide file) with every report session it lacked."""
+    history = HistoryStore(spark, store or run_folder(spark, "history"))
+    history.initialise_from_wide(_wide(spark, folder))
+    history.extend(_reports(spark, folder))
+    return history.rows()
 
 
 def premium_history_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +85,9 @@ def premium_history_by_arrival(spark: SparkSession, folder: str) -> DataFrame:
 
 def premium_history_wide(spark: SparkSession, folder: str) -> DataFrame:
     """The updated history as the wide file, newest session first."""
-    return premium.to_wide(premium_history_update(spark, folder))
+    updated = materialised(_updated(spark, folder))
+    sessions = {*stored_sessions(_wide(spark, folder)), *(r[0] for r in updated.select("trade_date").distinct().collect())}
+    return premium.to_wide(updated, sorted(sessions))
 
 
 def stored_history_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,7 +102,7 @@ def new_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def history_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-line summary of the updated history."""
-    return premium.history_summary(premium_history_update(spark, folder))
+    return premium.history_summary(_updated(spark, folder))
 
 
 def stored_history_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +112,7 @@ def stored_history_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def symbol_lifespan(spark: SparkSession, folder: str) -> DataFrame:
     """First and last session of each stock in the updated history."""
-    return premium.symbol_lifespan(premium_history_update(spark, folder))
+    return premium.symbol_lifespan(_updated(spark, folder))
 
 
 # -- screen -------------------------------------------------------------------
@@ -117,9 +137,11 @@ def build_up_short(spark: SparkSession, folder: str) -> DataFrame:
     return screener.side_picks(_reports(spark, folder), "short")
 
 
-def daily_picks(spark: SparkSession, folder: str) -> DataFrame:
-    """Both sides' picks for every session."""
-    return screener.daily_picks(_reports(spark, folder))
+def daily_picks(spark: SparkSession, folder: str, out: str | None = None, n: int = screener.TOP_N) -> DataFrame:
+    """Both sides' ``n`` best picks for every session, written to ``out`` as one CSV for each session and side."""
+    picks = materialised(screener.daily_picks(_reports(spark, folder), n))
+    write_picks(picks, out or run_folder(spark, "picks"))
+    return picks
 
 
 def build_up_latest(spark: SparkSession, folder: str) -> DataFrame:
@@ -210,72 +232,74 @@ def download_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def available_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Sessions of the updated history, newest first."""
-    return views.available_dates(premium_history_update(spark, folder))
+    return views.available_dates(_updated(spark, folder))
 
 
 def premium_bands(spark: SparkSession, folder: str) -> DataFrame:
     """Colour band of every roll premium of the updated history."""
-    return views.premium_bands(premium_history_update(spark, folder))
+    return views.premium_bands(_updated(spark, folder))
 
 
 def premium_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Per session, stocks in each band of the near roll premium."""
-    return views.premium_band_counts(premium_history_update(spark, folder))
+    return views.premium_band_counts(_updated(spark, folder))
 
 
 def premium_extremes(spark: SparkSession, folder: str) -> DataFrame:
     """Per session, the ten richest and ten cheapest near roll premiums."""
-    return views.premium_extremes(premium_history_update(spark, folder))
+    return views.premium_extremes(_updated(spark, folder))
 
 
 def premium_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Per session, approximate quartiles of the near roll premium."""
-    return views.premium_quantiles_approx(premium_history_update(spark, folder))
+    return views.premium_quantiles_approx(_updated(spark, folder))
 
 
-def premium_grid(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored symbol against the newest ten sessions, in symbol order."""
-    return views.premium_grid(premium_history_update(spark, folder), days=10)
+def premium_grid(spark: SparkSession, folder: str, days: int = views.GRID_DAYS, search: str = "", sort_by: str | None = None, descending: bool | None = None) -> DataFrame:
+    """Every stored symbol against the newest sessions, in symbol order or sorted by a metric of the newest one."""
+    return views.premium_grid(_updated(spark, folder), days, search, sort_by=sort_by, descending=descending)
 
 
 def premium_grid_search(spark: SparkSession, folder: str) -> DataFrame:
     """The grid over five sessions, searched for 'kri', sorted by the newest near premium."""
     return views.premium_grid(
-        premium_history_update(spark, folder), days=5, search="  kri ",
+        _updated(spark, folder), days=5, search="  kri ",
         metrics=["next_current", "far_next"], sort_by="next_current",
     )
 
 
 # -- picks views ----------------------------------------------------------------
 
-def picks_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest session's long picks in rank order."""
-    return views.picks_view(screener.newest_picks(_reports(spark, folder)))
+def picks_view(spark: SparkSession, folder: str, date: str | None = None, side: str = "long") -> DataFrame:
+    """One side's picks of one session (``yyyyMMdd``; by default the newest with picks) in rank order."""
+    reports = _reports(spark, folder)
+    picks = screener.picks_from_candidates(screener.session_candidates(reports, date)) if date else screener.newest_picks(reports)
+    return views.picks_view(picks, date, side)
 
 
 def picks_dates(spark: SparkSession, folder: str) -> DataFrame:
     """The newest seven pick dates, with the sides that have picks."""
-    return views.picks_dates(daily_picks(spark, folder))
+    return views.picks_dates(_picks(spark, folder))
 
 
 def pick_directions(spark: SparkSession, folder: str) -> DataFrame:
     """Direction classes of every pick."""
-    return views.pick_directions(daily_picks(spark, folder))
+    return views.pick_directions(_picks(spark, folder))
 
 
 def picks_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per side: sessions, picks, newest session and symbols."""
-    return views.picks_summary(daily_picks(spark, folder))
+    return views.picks_summary(_picks(spark, folder))
 
 
 def pick_frequency(spark: SparkSession, folder: str) -> DataFrame:
     """How often each stock was picked on each side."""
-    return views.pick_frequency(daily_picks(spark, folder))
+    return views.pick_frequency(_picks(spark, folder))
 
 
 def picks_both_sides(spark: SparkSession, folder: str) -> DataFrame:
     """Stocks on both lists in the same session."""
-    return views.picks_both_sides(daily_picks(spark, folder))
+    return views.picks_both_sides(_picks(spark, folder))
 
 
 def picks_followthrough(spark: SparkSession, folder: str) -> DataFrame:
@@ -292,7 +316,7 @@ def picks_followthrough(spark: SparkSession, folder: str) -> DataFrame:
 def picks_with_scanner(spark: SparkSession, folder: str) -> DataFrame:
     """Picks the external scanner listed the same day."""
     rows = scanner_source.read_scanner(catalog.read_table(spark, folder, catalog.SCANNER_DAYS))
-    return views.picks_with_scanner(daily_picks(spark, folder), rows)
+    return views.picks_with_scanner(_picks(spark, folder), rows)
 
 
 # -- stored picks, bundle, scanner ------------------------------------------------
@@ -318,7 +342,7 @@ def stored_picks_for_date(spark: SparkSession, folder: str, date: str = "2025121
 
 def picks_bundle(spark: SparkSession, folder: str) -> DataFrame:
     """The bundle document (one row) of every session's picks on both sides."""
-    return bundle.picks_bundle(daily_picks(spark, folder))
+    return bundle.picks_bundle(_picks(spark, folder))
 
 
 def read_bundle(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,15 +387,17 @@ def archive_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return archive_source.archive_quarantine(_expanded_archives(spark, folder))
 
 
-def archive_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Updated history plus archive sessions that neither it nor the stored file holds.
+def archive_backfill(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """The updated history store plus archive sessions that neither it nor the stored file holds.
 
     Sessions already held are told by the archives' names, so only the others are expanded.
     """
-    updated = materialised(premium_history_update(spark, folder))
-    held = {*stored_sessions(_wide(spark, folder)), *(r[0] for r in updated.select("trade_date").distinct().collect())}
-    needed = archive_source.without_sessions(catalog.read_table(spark, folder, catalog.LANDED_ARCHIVES), sorted(held))
-    return premium.backfill_from_archives(updated, sorted(held), archive_source.archive_rows(archive_source.expand_archives(needed)))
+    path = store or run_folder(spark, "history")
+    premium_history_update(spark, folder, path)
+    history = HistoryStore(spark, path)
+    needed = archive_source.without_sessions(catalog.read_table(spark, folder, catalog.LANDED_ARCHIVES), history.session_dates())
+    history.backfill(archive_source.archive_rows(archive_source.expand_archives(needed)))
+    return history.rows()
 
 
 # -- refresh --------------------------------------------------------------------
@@ -387,12 +413,12 @@ def refresh_all(spark: SparkSession, folder: str, warehouse: str | None = None)
 
 def premium_change(spark: SparkSession, folder: str) -> DataFrame:
     """Change of each stock's roll premiums since its previous session in the updated history."""
-    return rolls.premium_change(premium_history_update(spark, folder))
+    return rolls.premium_change(_updated(spark, folder))
 
 
 def premium_trend(spark: SparkSession, folder: str, sessions: int = 10) -> DataFrame:
     """Slope of each stock's near roll premium over the newest sessions of the updated history."""
-    return rolls.premium_trend(premium_history_update(spark, folder), sessions)
+    return rolls.premium_trend(_updated(spark, folder), sessions)
 
 
 def rollover_share(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Jobs that must write intermediate tables (stream state, a round-tripped
 document, a refresh warehouse when none is given) put them under the folder
-the cluster names in ``spark.checkpoint.dir``; it is read from the session, and
-:func:`build_session` sets one only when it is unset (local runs and tests).
+the cluster names in ``spark.checkpoint.dir``; it is read from the session and
+set only where it is unset (local runs and tests).
 """
 
 from __future__ import annotations
@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``)."""
+    """The cluster's shared checkpoint folder (``spark.checkpoint.dir``); local runs without one get a temporary folder."""
     sc = spark.sparkContext
     path = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        if not sc.master.startswith("local["):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every executor can reach")
+        path = tempfile.mkdtemp(prefix="rollsight-checkpoints-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
@@ -56,10 +58,5 @@ def build_session(master: str | None = None, app: str = "rollsight", shuffle_par
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark = b.getOrCreate()
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not sc.master.startswith("local["):
-            raise RuntimeError("spark.checkpoint.dir is not set; a cluster needs a folder that every executor can reach")
-        sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="rollsight-checkpoints-"))
+    shared_folder(spark)
     return spark

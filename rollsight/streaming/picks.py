@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rollsight.plans.screener import TOP_N, candidates_from_stf, picks_from_candidates
 from rollsight.plans.premium import landed_rows
+from rollsight.plans.store import path_exists
 from rollsight.streaming.landing import batch_reports, landed_stream
 
 STREAM_PICK_COLUMNS = [
@@ -74,7 +75,9 @@ PICKS_STORE_SCHEMA = T.StructType(
 
 
 def read_picks_store(spark: SparkSession, path: str) -> DataFrame:
-    """The stored stream picks as rows."""
+    """The stored stream picks as rows (none before the first write)."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], PICKS_STORE_SCHEMA).select(*STREAM_PICK_COLUMNS)
     return spark.read.schema(PICKS_STORE_SCHEMA).parquet(path).select(*STREAM_PICK_COLUMNS)
 
 
