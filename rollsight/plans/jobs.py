@@ -14,7 +14,7 @@ from rollsight.functions.numeric import oi_change_pct
 
 from rollsight import catalog
 from rollsight.operators import contracts
-from rollsight.plans import backtest, bundle, coverage, premium, quality, refresh, rolls, screener, views
+from rollsight.plans import backtest, bundle, coverage, futures, options, premium, quality, refresh, rolls, screener, views
 from rollsight.plans.store import HistoryStore
 from rollsight.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from rollsight.session import materialised, run_folder, shared_folder
@@ -313,6 +313,16 @@ def picks_followthrough(spark: SparkSession, folder: str) -> DataFrame:
     return backtest.picks_followthrough(picks, summary=summary)
 
 
+def picks_equity_curve(spark: SparkSession, folder: str, n: int = screener.TOP_N) -> DataFrame:
+    """Growth of money that follows the picks from session to session, beside trading every candidate."""
+    return backtest.picks_equity_curve(backtest.scored_with_gains(report_source.stock_future_rows(_reports(spark, folder))), n)
+
+
+def screen_weight_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Weights of the screen's ranks that fit the next session's gains best, for each side."""
+    return backtest.screen_weight_fit(backtest.scored_with_gains(report_source.stock_future_rows(_reports(spark, folder))))
+
+
 def picks_with_scanner(spark: SparkSession, folder: str) -> DataFrame:
     """Picks the external scanner listed the same day."""
     rows = scanner_source.read_scanner(catalog.read_table(spark, folder, catalog.SCANNER_DAYS))
@@ -424,3 +434,15 @@ def premium_trend(spark: SparkSession, folder: str, sessions: int = 10) -> DataF
 def rollover_share(spark: SparkSession, folder: str) -> DataFrame:
     """Share of each stock's futures open interest beyond the front expiry, per session."""
     return rolls.rollover_share(report_source.stock_future_rows(_reports(spark, folder)))
+
+
+# -- prices and options -----------------------------------------------------------
+
+def continuous_futures(spark: SparkSession, folder: str) -> DataFrame:
+    """One near-month price series for each stock, back-adjusted over changes of contract."""
+    return futures.continuous_futures(report_source.stock_future_rows(_reports(spark, folder)))
+
+
+def option_max_pain(spark: SparkSession, folder: str) -> DataFrame:
+    """Put-call ratio and strike of least payout for each session, underlying and option expiry."""
+    return options.option_max_pain(options.option_rows(_reports(spark, folder)))
