@@ -65,6 +65,11 @@ def closest(pattern: str, text: str, budget: int) -> tuple[int, int] | None:
     return best
 
 
+def _whole_words(text: str, start: int, end: int) -> bool:
+    """Whether a part of a text neither begins nor ends inside a word."""
+    return not (text[max(0, start - 1) : start].isalnum() or text[end : end + 1].isalnum())
+
+
 class PassageFinder:
     """All pieces of some items in one automaton."""
 
@@ -91,7 +96,7 @@ class PassageFinder:
                     continue
                 seen.add((n, start))
                 item = self.items[n]
-                if text.startswith(item.text, max(0, start)):
+                if text.startswith(item.text, max(0, start)) and (len(item.text) >= LEAST_CHARS or _whole_words(text, start, start + len(item.text))):
                     found[n] = (item.item_id, 0, start, start + len(item.text))
                 elif item.budget:
                     begin = max(0, start - item.budget)
@@ -106,12 +111,12 @@ def item_blocks(benchmark: DataFrame, errors: float = ERRORS, least: int = LEAST
     texts = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
     for r in texts.orderBy("item_id", "text").toLocalIterator():
         text = plain(r["text"])
-        if len(text) < least:
+        if len(text) < max(1, least):
             continue
         if block and size + len(text) > most:
             yield block
             block, size = [], 0
-        block.append(Item(r["item_id"], text, int(errors * len(text))))
+        block.append(Item(r["item_id"], text, int(errors * len(text)) if len(text) >= LEAST_CHARS else 0))
         size += len(text)
     if block:
         yield block
@@ -130,15 +135,15 @@ def passages(text: Column, items: list[Item]) -> Column:
     return F.arrow_udf(find, MATCH)(text)
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS) -> DataFrame:
+def contaminated(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS, least: int = LEAST_CHARS) -> DataFrame:
     """One row for each document row and benchmark item it holds: ``doc_id``, ``item_id``, ``distance``, ``begins``, ``ends``.
 
     ``benchmark`` has ``item_id`` and ``text``.  Case and white space do not count; up to ``errors`` times an item's length
-    may be edited.  Items that are null or shorter than ``LEAST_CHARS`` say too little and match nothing;
-    equal items count once, under the smallest id.  Null and empty texts hold nothing.
+    may be edited.  Null items and those with fewer than ``least`` characters match nothing.  With a lower ``least``, items under
+    ``LEAST_CHARS`` count too, but only unedited and as whole words, because so little text also turns up by chance.  Equal items count once, under the smallest id.  Null and empty texts hold nothing.
     """
     found = None
-    for items in item_blocks(benchmark, errors):
+    for items in item_blocks(benchmark, errors, least):
         part = docs.select("doc_id", F.explode(passages(F.col("text"), items)).alias("m")).select("doc_id", "m.*")
         found = part if found is None else found.union(part)
     if found is None:
@@ -146,9 +151,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS)
     return found
 
 
-def without_benchmark(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS) -> DataFrame:
+def without_benchmark(docs: DataFrame, benchmark: DataFrame, errors: float = ERRORS, least: int = LEAST_CHARS) -> DataFrame:
     """``docs`` without the rows that hold a benchmark item (see :func:`contaminated`)."""
     clean = None
-    for items in item_blocks(benchmark, errors):
+    for items in item_blocks(benchmark, errors, least):
         clean = (docs if clean is None else written(clean, "clean-documents")).where(F.size(passages(F.col("text"), items)) == 0)
     return docs if clean is None else clean
