@@ -4,7 +4,11 @@ Counts are quantised to powers of two.  An n-gram seen often enough for level q
 as (n-gram, 1) to (n-gram, q), so asking for level after level until one is missing gives its
 quantised count, and rare n-grams cost few bits.  About 0.4 % of n-grams never seen are read as
 seen (one in 2 ** FIRST_PROBES), and about 6 % of counts as one level too high (one in 2 ** PROBES); a pair
-never counts more than either of its words.  A text's probability interpolates the orders.  Word counts are also kept exactly, for the add-one score beside it.
+never counts more than either of its words.
+
+A text's probability interpolates the orders.  A quantised count is the least that its level allows, and what it is divided
+by is exact for frequent words and the most that the level allows for others.  So the probabilities of all words after a word, and those of
+all texts, add up to 1 at most, but for the false hits above.  Word counts are also kept exactly, for the add-one score beside it.
 
 The filter grows with the text it is learned from.  It is cut into shards of bounded size; each is
 sent to the workers on its own, and scores the n-grams that belong to it.
@@ -89,8 +93,8 @@ class FrequencyFilter:
         part = self.slice_of(keys)
         return (part >= 0) & (part < len(self.starts) - 1)
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """Quantised count of each key of this shard: level after level, until one is missing."""
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """Level of each key of this shard (0: unseen): one after the other is asked for, until one is missing."""
         level, left = np.zeros(len(keys), np.int64), np.arange(len(keys))
         part = self.slice_of(keys)
         for q in range(1, LEVELS):
@@ -103,10 +107,12 @@ class FrequencyFilter:
             if not len(left):
                 break
             level[left] = q
-        return TYPICAL[level]
+        return level
 
 
-TYPICAL = np.array([0.0, 1.0, *(1.4 * 2.0 ** (q - 1) for q in range(2, LEVELS + 1))])
+# Least and most that an n-gram of each level can have occurred.
+LEAST = np.array([0.0, *(2.0 ** (q - 1) for q in range(1, LEVELS))])
+MOST = np.array([1.0, *(2.0**q - 1 for q in range(1, LEVELS))])
 
 
 def _short(keys: np.ndarray, slice_bits: int) -> np.ndarray:
@@ -208,18 +214,18 @@ def _scorer(sent, sent_head, total: int, pair_weight: float):
         known, known_counts = sent_head.value
         tokens, bounds = _tokens(texts)
         distinct, place = np.unique(tokens, return_inverse=True)
-        frequency = single.counts(mix(distinct))
+        at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
+        exact = np.where(known[at] == distinct, known_counts[at], 0) if len(known) else np.zeros(len(distinct), np.int64)
+        level = single.levels(mix(distinct))
+        least, most = np.where(exact > 0, exact, LEAST[level]), np.where(exact > 0, exact, MOST[level])
         pairs = _pairs(tokens, bounds)
         mine = np.flatnonzero(pair.holds(pairs))
-        together = pair.counts(pairs[mine])
         before = np.roll(place, 1)
         before[bounds[:-1]] = np.searchsorted(distinct, END)
-        together = np.minimum(together, np.minimum(frequency[before[mine]], frequency[place[mine]]))
-        share = together / np.maximum(1.0, frequency[before[mine]])
+        together = np.minimum(LEAST[pair.levels(pairs[mine])], np.minimum(least[before[mine]], least[place[mine]]))
         model = np.zeros(len(tokens))
-        model[mine] = np.log10(pair_weight * share + (1 - pair_weight) * (frequency[place[mine]] + 1) / total)
-        at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
-        exactly = (np.where(known[at] == distinct, known_counts[at], 0) if len(known) else np.zeros(len(distinct), np.int64))[place]
+        model[mine] = np.log10(pair_weight * together / most[before[mine]] + (1 - pair_weight) * (least[place[mine]] + 1) / total)
+        exactly = exact[place]
         rare = np.flatnonzero(exactly == 0)
         return pa.StructArray.from_arrays([
             pa.array(np.diff(bounds), pa.int64()),
