@@ -112,7 +112,7 @@ def stored_history_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 def symbol_lifespan(spark: SparkSession, folder: str) -> DataFrame:
     """First and last session of each stock in the updated history."""
-    return premium.symbol_lifespan(_updated(spark, folder))
+    return premium.symbol_lifespan(materialised(_updated(spark, folder)))
 
 
 # -- screen -------------------------------------------------------------------
@@ -159,6 +159,16 @@ def buildup_quadrants(spark: SparkSession, folder: str) -> DataFrame:
     return screener.buildup_quadrants(_reports(spark, folder))
 
 
+def oi_buildup_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Quadrants of every stock over all sessions as a full grid, for a heat map."""
+    return screener.buildup_grid(buildup_quadrants(spark, folder))
+
+
+def build_up_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Unbroken runs of sessions that a stock spent in the same quadrant."""
+    return screener.buildup_runs(buildup_quadrants(spark, folder))
+
+
 def expiry_ladder(spark: SparkSession, folder: str) -> DataFrame:
     """Every stock-futures row numbered by expiry within its session and symbol."""
     return contracts.expiry_ladder(report_source.stock_future_rows(_reports(spark, folder)))

@@ -25,7 +25,7 @@ from rollsight.schemas import HISTORY_COLUMNS, HISTORY_METRICS
 from rollsight.session import materialised
 from rollsight.sources.history import stored_sessions, wide_to_long
 from rollsight.functions.dates import base_name
-from rollsight.sources.reports import dated_rows, dates_frame, report_rows
+from rollsight.sources.reports import dated_rows, dates_frame, file_sessions, report_rows, unstored_files
 
 
 def _stf(rows: DataFrame) -> DataFrame:
@@ -93,10 +93,9 @@ def stored_long(wide: DataFrame) -> DataFrame:
 def new_history_rows(reports: DataFrame, stored: list[dt.date]) -> DataFrame:
     """Premium rows of report sessions absent from ``stored`` (compared by date only).
 
-    The filter on the session runs before the shuffle, so stored sessions are
-    never ranked or pivoted.
+    Only files of those sessions are read.
     """
-    return premium_rows(_stf(report_rows(reports, skip=stored)))
+    return premium_rows(_stf(report_rows(unstored_files(reports, stored))))
 
 
 def update_history(wide: DataFrame, reports: DataFrame) -> DataFrame:
@@ -176,12 +175,12 @@ def history_summary(history: DataFrame) -> DataFrame:
 
 
 def history_drift(wide: DataFrame, reports: DataFrame) -> DataFrame:
-    """Stored against freshly computed values, for sessions both stored and reported."""
+    """Stored against freshly computed values, for sessions both stored and reported; other sessions' files are not read."""
     stored = stored_long(wide)
-    fresh = premium_history(reports)
-    stored_dates = stored_sessions(wide)
-    report_dates = report_rows(reports).select("trade_date").distinct()
-    both = report_dates.join(F.broadcast(dates_frame(wide.sparkSession, stored_dates)), "trade_date", "left_semi")
+    report_dates = {r[0] for r in file_sessions(reports).where("trade_date IS NOT NULL").select("trade_date").distinct().collect()}
+    shared = report_dates & set(stored_sessions(wide))
+    fresh = premium_history(unstored_files(reports, sorted(report_dates - shared)))
+    both = dates_frame(wide.sparkSession, sorted(shared))
     s = stored.join(F.broadcast(both), "trade_date", "left_semi").select(
         "trade_date", "TckrSymb", F.lit(True).alias("in_stored"),
         F.col("current_px").alias("stored_px"), F.col("next_current").alias("stored_next"),

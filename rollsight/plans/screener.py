@@ -13,7 +13,7 @@ column.  No session is ever sorted in one task (see :mod:`rollsight.operators.ra
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rollsight.functions.classify import quadrant
@@ -204,3 +204,34 @@ def buildup_quadrants(reports: DataFrame) -> DataFrame:
         "trade_date", "TckrSymb", "price_chg_pct", "combined_oi_change",
         quadrant("price_chg_pct", "combined_oi_change").alias("quadrant"),
     )
+
+
+def buildup_grid(quadrants: DataFrame) -> DataFrame:
+    """A row for every stock and session of ``quadrants``; values are NULL where the stock has no row.
+
+    Each stock carries the array of sessions (one date each) and meets its own rows in one join.
+    """
+    rows = materialised(quadrants)
+    sessions = rows.agg(F.array_sort(F.collect_set("trade_date")).alias("days"))
+    cells = rows.select("TckrSymb").distinct().crossJoin(F.broadcast(sessions)).select("TckrSymb", F.explode("days").alias("trade_date"))
+    return cells.join(rows, ["TckrSymb", "trade_date"], "left").select("TckrSymb", "trade_date", "quadrant", "price_chg_pct", "combined_oi_change")
+
+
+def buildup_runs(quadrants: DataFrame) -> DataFrame:
+    """Longest chains of successive sessions in which a stock keeps its quadrant, with the move over each.
+
+    A session is numbered among all sessions with any row, so days without a report break nothing.  A missing or neutral
+    session ends a run.  Within a stock and quadrant, session number minus place is the same for a whole run.
+    ``price_move`` compounds the daily changes in percent; ``running`` tells runs that reach the newest session.
+    """
+    rows = materialised(quadrants)
+    days = rows.select("trade_date").distinct()
+    numbered = days.select("trade_date", F.row_number().over(Window.orderBy("trade_date")).alias("number"), F.max("trade_date").over(Window.partitionBy()).alias("newest"))
+    held = rows.where("quadrant != 'neutral'").join(F.broadcast(numbered), "trade_date")
+    place = F.row_number().over(Window.partitionBy("TckrSymb", "quadrant").orderBy("trade_date"))
+    runs = held.withColumn("run", F.col("number") - place).groupBy("TckrSymb", "quadrant", "run").agg(
+        F.min("trade_date").alias("first_date"), F.max("trade_date").alias("last_date"), F.count(F.lit(1)).alias("sessions"),
+        ((F.product(1 + F.col("price_chg_pct") / 100) - 1) * 100).alias("price_move"), F.sum("combined_oi_change").alias("oi_change"),
+        (F.max("trade_date") == F.first("newest")).alias("running"),
+    )
+    return runs.select("TckrSymb", "first_date", "quadrant", "last_date", "sessions", "price_move", "oi_change", "running")

@@ -91,6 +91,16 @@ def skip_sessions(files: DataFrame, sessions: list | None) -> DataFrame:
     return files.join(F.broadcast(dates_frame(files.sparkSession, sessions)), "trade_date", "left_anti")
 
 
+def unstored_files(df: DataFrame, sessions: list) -> DataFrame:
+    """Report rows of the files that count for sessions other than ``sessions``.
+
+    Their names (one for each landed file) are gathered first, from the name column alone, so the filter
+    reaches the scan and rows of stored sessions are not read.
+    """
+    files = skip_sessions(file_sessions(df).where("reason IS NULL"), sessions)
+    return df.where(F.col("source_file").isin([r["source_file"] for r in files.select("source_file").collect()]))
+
+
 def dates_frame(spark: SparkSession, dates: list) -> DataFrame:
     """A one-column table ``trade_date`` of the given dates (one row per session)."""
     return spark.createDataFrame([(d,) for d in sorted(set(dates))], "trade_date date")

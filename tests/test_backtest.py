@@ -110,6 +110,29 @@ def test_fit_and_equity_curve_equal_plain_sums(spark, folder):
         assert fit[side]["n"] == len(rows) and np.allclose(tuple(fit[side])[2:], [*weights, r_squared], rtol=1e-6, atol=1e-9)
 
 
+def test_grid_and_runs_equal_a_walk_through_the_sessions(spark, folder):
+    rows = {(r["TckrSymb"], r["trade_date"]): tuple(r)[2:] for r in jobs.buildup_quadrants(spark, folder).collect()}
+    days, stocks = sorted({d for _, d in rows}), {s for s, _ in rows}
+    cells = {(r[0], r[1]): (r["price_chg_pct"], r["combined_oi_change"], r["quadrant"]) for r in jobs.oi_buildup_history(spark, folder).collect()}
+    assert cells == {(s, d): rows.get((s, d), (None, None, None)) for s in stocks for d in days}
+    want = {}
+    for stock in stocks:
+        run = None
+        for day in days:
+            change, interest, quadrant = rows.get((stock, day), (None, None, None))
+            if run and run[0] != quadrant:
+                run = None
+            if quadrant in (None, "neutral"):
+                continue
+            if not run:
+                run = want[stock, day] = [quadrant, day, 0, 1.0, 0, False]
+            run[1:] = day, run[2] + 1, run[3] * (1 + change / 100), run[4] + interest, day == days[-1]
+    found = {(r[0], r[1]): tuple(r)[2:] for r in jobs.build_up_runs(spark, folder).collect()}
+    assert found.keys() == want.keys()
+    for key, (quadrant, last, n, growth, interest, running) in want.items():
+        assert found[key][:3] == (quadrant, last, n) and found[key][4:] == (interest, running) and _close(found[key][3], (growth - 1) * 100)
+
+
 def test_weights_that_are_not_unique_are_missing(spark):
     schema = "side string, price_rank double, vol_rank double, oi_rank double, gain double"
     rows = [("flat", float(i), float(i * i % 7), float(i % 3), 2.0) for i in range(9)]
