@@ -25,7 +25,7 @@ from rollsight.schemas import HISTORY_COLUMNS, HISTORY_METRICS
 from rollsight.session import materialised
 from rollsight.sources.history import stored_sessions, wide_to_long
 from rollsight.functions.dates import base_name
-from rollsight.sources.reports import dated_rows, dates_frame, file_sessions, report_rows, unstored_files
+from rollsight.sources.reports import dated_rows, dates_frame, file_sessions, report_rows, rows_of_files, unstored_files
 
 
 def _stf(rows: DataFrame) -> DataFrame:
@@ -95,7 +95,7 @@ def new_history_rows(reports: DataFrame, stored: list[dt.date]) -> DataFrame:
 
     Only files of those sessions are read.
     """
-    return premium_rows(_stf(report_rows(unstored_files(reports, stored))))
+    return premium_history(rows_of_files(reports, unstored_files(reports, stored)))
 
 
 def update_history(wide: DataFrame, reports: DataFrame) -> DataFrame:
@@ -179,7 +179,7 @@ def history_drift(wide: DataFrame, reports: DataFrame) -> DataFrame:
     stored = stored_long(wide)
     report_dates = {r[0] for r in file_sessions(reports).where("trade_date IS NOT NULL").select("trade_date").distinct().collect()}
     shared = report_dates & set(stored_sessions(wide))
-    fresh = premium_history(unstored_files(reports, sorted(report_dates - shared)))
+    fresh = premium_history(rows_of_files(reports, unstored_files(reports, sorted(report_dates - shared))))
     both = dates_frame(wide.sparkSession, sorted(shared))
     s = stored.join(F.broadcast(both), "trade_date", "left_semi").select(
         "trade_date", "TckrSymb", F.lit(True).alias("in_stored"),

@@ -12,6 +12,7 @@ from __future__ import annotations
 import csv
 import datetime as dt
 import re
+from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from fnmatch import fnmatchcase
@@ -91,14 +92,18 @@ def skip_sessions(files: DataFrame, sessions: list | None) -> DataFrame:
     return files.join(F.broadcast(dates_frame(files.sparkSession, sessions)), "trade_date", "left_anti")
 
 
-def unstored_files(df: DataFrame, sessions: list) -> DataFrame:
-    """Report rows of the files that count for sessions other than ``sessions``.
+def unstored_files(df: DataFrame, sessions: list) -> dict:
+    """Name of the file that counts for each session other than ``sessions``, as ``{source_file: trade_date}``.
 
-    Their names (one for each landed file) are gathered first, from the name column alone, so the filter
-    reaches the scan and rows of stored sessions are not read.
+    One entry for each landed file at most, read from the name column alone.
     """
     files = skip_sessions(file_sessions(df).where("reason IS NULL"), sessions)
-    return df.where(F.col("source_file").isin([r["source_file"] for r in files.select("source_file").collect()]))
+    return {r["source_file"]: r["trade_date"] for r in files.select("source_file", "trade_date").collect()}
+
+
+def rows_of_files(df: DataFrame, names: Iterable[str]) -> DataFrame:
+    """Report rows of the named files; the filter reaches the scan, so other files' rows are not read."""
+    return df.where(F.col("source_file").isin(sorted(names)))
 
 
 def dates_frame(spark: SparkSession, dates: list) -> DataFrame:
