@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 from rollsight import catalog
 from rollsight.operators.positions import with_position
 from rollsight.operators.ranking import with_percentile_ranks
-from rollsight.plans import jobs, screener
+from rollsight.plans import jobs, premium, screener
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _history(spark, folder):
+    """The history before it is written."""
+    return premium.premium_history(catalog.read_table(spark, folder, catalog.REPORTS))
+
+
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas", "PythonUDF")
 
 
@@ -34,9 +39,8 @@ def test_archives_are_expanded_in_arrow_batches(spark, sf001):
 
 def test_top_n_is_limited_before_the_shuffle(spark, sf001):
     # The expiry rank (<= 3) and the extremes (<= 10) cut each group map-side.
-    for name in ["premium_history", "premium_extremes"]:
-        plan = _plan(getattr(jobs, name)(spark, sf001))
-        assert re.search(r"WindowGroupLimit .*Partial", plan), name
+    for df in (_history(spark, sf001), jobs.premium_extremes(spark, sf001)):
+        assert re.search(r"WindowGroupLimit .*Partial", _plan(df))
 
 
 def test_windows_over_contracts_are_partitioned(spark, sf001):
@@ -47,7 +51,7 @@ def test_windows_over_contracts_are_partitioned(spark, sf001):
 
 
 def test_scan_reads_only_needed_columns(spark, sf001):
-    plan = _plan(jobs.premium_history(spark, sf001))
+    plan = _plan(_history(spark, sf001))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas
     for s in schemas:
@@ -55,7 +59,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 
 
 def test_counting_file_choice_is_broadcast(spark, sf001):
-    assert "BroadcastHashJoin" in _plan(jobs.premium_history(spark, sf001))
+    assert "BroadcastHashJoin" in _plan(_history(spark, sf001))
 
 
 def test_single_session_filter_reaches_the_scan(spark, sf001):
