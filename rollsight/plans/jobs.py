@@ -14,7 +14,7 @@ from rollsight.functions.numeric import oi_change_pct
 
 from rollsight import catalog
 from rollsight.operators import contracts
-from rollsight.plans import backtest, bundle, coverage, futures, options, premium, quality, refresh, rolls, screener, views
+from rollsight.plans import backtest, bundle, continuity, coverage, futures, options, partners, premium, quality, refresh, rolls, screener, spreads, versions, views, volatility
 from rollsight.plans.store import HistoryStore
 from rollsight.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA
 from rollsight.session import materialised, run_folder, shared_folder
@@ -456,3 +456,33 @@ def continuous_futures(spark: SparkSession, folder: str) -> DataFrame:
 def option_max_pain(spark: SparkSession, folder: str) -> DataFrame:
     """Put-call ratio and strike of least payout for each session, underlying and option expiry."""
     return options.option_max_pain(options.option_rows(_reports(spark, folder)))
+
+
+def implied_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Every option row with the yearly volatility that its close implies."""
+    return volatility.implied_volatility(_reports(spark, folder))
+
+
+# -- checks, versions and pairs ---------------------------------------------------
+
+def report_continuity(spark: SparkSession, folder: str) -> DataFrame:
+    """Contracts of each report that do not carry on from the report before."""
+    return continuity.report_continuity(_reports(spark, folder))
+
+
+def premium_history_versions(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Every version of the premium history, written to ``out`` (a fresh shared folder by default)."""
+    found = versions.premium_history_versions(_reports(spark, folder))
+    path = out or run_folder(spark, "history-versions")
+    append_history(found, path)
+    return spark.read.schema(found.schema).parquet(path).select(*found.columns)
+
+
+def spread_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Paper trades of calendar spreads whose roll premium was unusual."""
+    return spreads.spread_backtest(report_source.stock_future_rows(_reports(spark, folder)))
+
+
+def pair_partners(spark: SparkSession, folder: str) -> DataFrame:
+    """For each stock, the five others whose futures follow it most closely."""
+    return partners.pair_partners(screener.build_up_candidates(_reports(spark, folder)))
