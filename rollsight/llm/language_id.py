@@ -21,6 +21,8 @@ from rollsight.llm.tables import bounded_sample, written
 from rollsight.llm.words import chunks
 
 DIMENSIONS = 4096
+# Texts whose vectors are in memory at once, however short they are.
+TEXTS = 1000
 UNKNOWN = "und"
 
 _LETTERS = np.arange(256, dtype=np.int64)
@@ -90,7 +92,7 @@ def fit(docs: DataFrame, per_language: int = 1000, clusters: int = 4, slack: flo
     def frequencies(batches: Rows[pa.RecordBatch]) -> Rows[pa.RecordBatch]:
         seen, n = np.zeros(DIMENSIONS, np.int64), 0
         for batch in batches:
-            for _, part in chunks(batch.column("text")):
+            for _, part in chunks(batch.column("text"), rows=TEXTS):
                 seen += (trigram_counts(part) > 0).sum(axis=0)
                 n += len(part)
         yield pa.RecordBatch.from_arrays([pa.array([seen.tobytes()]), pa.array([n], pa.int64())], ["seen", "n"])
@@ -100,7 +102,7 @@ def fit(docs: DataFrame, per_language: int = 1000, clusters: int = 4, slack: flo
     idf = np.log((1 + sum(r["n"] for r in parts)) / (1 + seen)) + 0.1
 
     def centres(group: pd.DataFrame) -> pd.DataFrame:
-        x = np.concatenate([vectors(part, idf) for _, part in chunks(pa.array(group["text"].sort_values(), pa.string()))])
+        x = np.concatenate([vectors(part, idf) for _, part in chunks(pa.array(group["text"].sort_values(), pa.string()), rows=TEXTS)])
         found, cosine = _cluster(x, clusters)
         return pd.DataFrame({"lang": group["lang"].iloc[0], "centre": [c.astype(np.float32).tobytes() for c in found], "floor": float(np.quantile(cosine, 0.001)) * slack})
 
@@ -120,7 +122,7 @@ def predict(text: Column, model: Centroids) -> Column:
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array(model.langs, dtype=object)
         for texts in batches:
-            found = [model.nearest(part) for _, part in chunks(texts)] or [(np.zeros(0, int), np.zeros(0))]
+            found = [model.nearest(part) for _, part in chunks(texts, rows=TEXTS)] or [(np.zeros(0, int), np.zeros(0))]
             best, score = (np.concatenate(x) for x in zip(*found))
             yield pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(np.clip(score, 0, 1), pa.float64()), pa.array(score < model.floors[best])], ["lang", "score", "rejected"])
 

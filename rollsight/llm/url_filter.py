@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from rollsight.llm.tables import small_side, written
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-MOST_RULES = 5_000_000
+MOST_RULES = 1_000_000
+# Smaller filters would save nothing, but err more often, and every level costs a pass over the keys.
+LEAST_BITS, MOST_PROBES = 1 << 16, 16
 
 
 @dataclass(frozen=True)
@@ -31,23 +33,22 @@ class BloomLevel:
 
     def accepts(self, key: Column) -> Column:
         words = F.split(F.lit(" ".join(map(str, self.words))), " ").cast("array<bigint>")
-        hit = F.lit(True)
-        for place in _places(key, self.bits, self.probes, self.seed):
-            hit = hit & (F.getbit(F.get(words, F.shiftright(place, 6).cast("int")), (place % 64).cast("int")) == 1)
-        return hit
+        return F.forall(_places(key, self.bits, self.probes, self.seed), lambda place: F.getbit(F.get(words, F.shiftright(place, 6).cast("int")), (place % 64).cast("int")) == 1)
 
 
-def _places(key: Column, bits: int, probes: int, seed: int) -> list[Column]:
+def _places(key: Column, bits: int, probes: int, seed: int) -> Column:
+    """The bits that stand for a key."""
     h = F.xxhash64(key, F.lit(seed))
     first, step = h.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(h, 32)
-    return [(first + step * i) % bits for i in range(probes)]
+    return F.array(*[(first + step * i) % bits for i in range(probes)])
 
 
 def _level(keys: DataFrame, count: int, others: int, seed: int) -> BloomLevel:
-    """A filter over ``keys`` sized so that about as many of ``others`` keys are wrongly accepted."""
+    """A filter over ``keys`` sized so that at most about as many of ``others`` keys are wrongly accepted."""
     probes = max(1, round(math.log2(max(2.0, 1.4 * others / count))))
-    bits = 64 * math.ceil((count * probes * 1.45 + 1) / 64)
-    place = F.explode(F.array(*_places(F.col("key"), bits, probes, seed)))
+    bits = max(LEAST_BITS, 64 * math.ceil((count * probes * 1.45 + 1) / 64))
+    probes = max(1, min(MOST_PROBES, int(bits / count / 1.45)))
+    place = F.explode(_places(F.col("key"), bits, probes, seed))
     found = keys.select(place.alias("place")).groupBy(F.shiftright("place", 6).alias("word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("place") % 64).cast("int"))).alias("set"))
     words = [0] * (bits // 64)
     for row in found.collect():  # at most a few words for each rule
@@ -82,33 +83,59 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(part(1), UPPER, LOWER), part(2)
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
+def _matchable(shapes: dict[int, list[int]]) -> Column:
+    """Every key that rules of these shapes could match in ``host`` and ``path``.
+
+    ``shapes`` has the path lengths of rules by the number of labels in their host.  Labels make one expression each, lengths are data.
+    """
+    labels = F.size(F.split("host", "[.]"))
+    keys = []
+    for n, lengths in sorted(shapes.items()):
+        host = F.substring_index("host", ".", -n)
+        fitting = F.filter(F.split(F.lit(" ".join(map(str, sorted(lengths)))), " ").cast("array<int>"), lambda size: size <= F.length("path"))
+        keys.append(F.when(labels >= n, F.transform(fitting, lambda size: F.concat(host, F.substr("path", F.lit(1), size)))).otherwise(F.array().cast("array<string>")))
+    return F.concat(*keys)
+
+
+def filter_urls(pages: DataFrame, rules: DataFrame, most_rules: int = MOST_RULES) -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` and ``verdict`` (``allow`` or ``block``) of each ``url``.
 
     ``rules`` has ``rule`` (host, then path from its first ``/``) and ``verdict``.  A rule fits its host and
     all subdomains if the URL's path starts with the rule's; the longest fitting rule decides.  A URL
     that no rule fits is not listed and gets ``allow``.  Repeated rules count once (``block`` wins),
     null rules are ignored, and result columns that are already there are replaced.
+
+    Tasks hold the filters of at most about ``most_rules`` rules at once.  Longer lists are split, and each part judges all URLs in turn.
     """
-    kept = pages.drop("host", "path", "rule", "verdict")
     listed = written(
         rules.where("rule is not null").groupBy(F.translate(F.substring_index("rule", "/", 1), UPPER, LOWER).alias("host"), F.regexp_extract("rule", "(?s)^[^/]*(.*)", 1).alias("path"))
         .agg(F.max(F.col("verdict") == "block").alias("blocks"))
         .select(F.concat("host", "path").alias("key"), F.size(F.split("host", "[.]")).alias("labels"), F.length("path").alias("length"), "blocks"),
         "url-rules",
     )
-    if (count := listed.count()) > MOST_RULES:
-        raise ValueError(f"{count} rules are more than the {MOST_RULES} whose filters are sent to every task")
-    shapes = sorted((r["labels"], r["length"]) for r in listed.select("labels", "length").distinct().collect())
+    parts = math.ceil(listed.count() / most_rules)
     host, path = url_parts(F.col("url"))
-    judged = kept.withColumns({"host": host, "path": path})
-    # Each rule has as many host labels and path characters as one of the shapes, so these are all keys a URL can match.
-    keys = [F.concat(F.substring_index("host", ".", -labels), F.substring("path", 1, length)) for labels, length in shapes]
-    if not keys:
-        return judged.withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit("allow")})
-    universe = judged.select(F.explode(F.array(*keys)).alias("key"))
-    known = FilterCascade(listed.select("key"), universe, pages.count() * len(keys))
-    blocked = FilterCascade(listed.where("blocks").select("key"), listed.where("not blocks").select("key"), count)
-    fitting = [F.when(known.contains(k), F.struct(F.length(k).alias("n"), k.alias("key"))) for k in keys]
-    longest = fitting[0] if len(fitting) == 1 else F.greatest(*fitting)
-    return judged.withColumn("rule", longest["key"]).withColumn("verdict", F.when(blocked.contains(F.col("rule")), "block").otherwise("allow"))
+    judged = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host, "path": path, "rule": F.lit(None).cast("struct<size:int,key:string,blocks:boolean>")})
+    for part in range(parts):
+        if part:
+            judged = written(judged, "judged-urls")
+        judged = _judge(judged, listed.where(F.pmod(F.xxhash64("key", F.lit("part")), F.lit(parts)) == part))
+    return judged.withColumn("verdict", F.when(F.col("rule.blocks"), "block").otherwise("allow")).withColumn("rule", F.col("rule.key"))
+
+
+def _judge(judged: DataFrame, listed: DataFrame) -> DataFrame:
+    """``judged`` with the longest fitting rule of ``listed`` in ``rule``, where it is longer than the one there."""
+    shapes: dict[int, list[int]] = {}
+    for row in listed.select("labels", "length").distinct().collect():  # as many as rules have different lengths
+        shapes.setdefault(row["labels"], []).append(row["length"])
+    if not shapes:
+        return judged
+    keys = _matchable(shapes)
+    universe = judged.select(F.explode(keys).alias("key"))
+    known = FilterCascade(listed.select("key"), universe, universe.count())
+    blocked = FilterCascade(listed.where("blocks").select("key"), listed.where("not blocks").select("key"), listed.count())
+    longest = F.array_max(F.transform(F.filter(keys, known.contains), lambda key: F.struct(F.length(key).alias("size"), key.alias("key"))))
+    # A column of its own, so that the search is done once and not for every use of its result.
+    judged = judged.withColumn("verdict", longest)
+    found = F.struct("verdict.size", "verdict.key", blocked.contains(F.col("verdict.key")).alias("blocks"))
+    return judged.withColumn("rule", F.greatest("rule", F.when(F.col("verdict").isNotNull(), found))).drop("verdict")

@@ -55,14 +55,14 @@ def combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return mix(left * np.uint64(0x9FB21C651E98DF25) + right)
 
 
-def chunks(texts: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, pa.Array]]:
-    """Consecutive slices of at most ``limit`` bytes (or one longer text), with their first row."""
+def chunks(texts: pa.Array, limit: int = CHUNK_BYTES, rows: int = 1 << 31) -> Iterator[tuple[int, pa.Array]]:
+    """Consecutive slices of at most ``rows`` texts and ``limit`` bytes (or one longer text), with their first row."""
     if not len(texts):
         return
     ends = np.cumsum(byte_lengths(texts))
     first, done = 0, 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(ends, done + limit, "right")))
+        last = min(first + rows, max(first + 1, int(np.searchsorted(ends, done + limit, "right"))))
         yield first, texts.slice(first, last - first)
         first, done = last, int(ends[last - 1])
 

@@ -1,5 +1,7 @@
 """URL rules, web archives and nearest neighbours against brute force and exact round trips."""
 
+import random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,21 +9,39 @@ from pyspark.sql import functions as F
 from rollsight.llm import nearest_neighbours, url_filter, warc
 
 
+def judge(url, rules):
+    """Host, path, rule and verdict of a URL, by trying every rule."""
+    rest = url.partition("://")[2] if url else ""
+    cut = min((rest.find(c) for c in "/?#" if c in rest), default=len(rest))
+    host, path = rest[:cut].lower(), rest[cut:].partition("?")[0].partition("#")[0]
+    fits = [(len(r), r, v) for r, v in rules for h, slash, p in [r.partition("/")] if ("." + host).endswith("." + h) and path.startswith(slash + p)]
+    return (host, path, *(max(fits)[1:] if fits else (None, "allow")))
+
+
 def test_url_rules_equal_a_plain_loop(spark):
     rules = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block")]
     urls = [None, "", "nothing", "http://Example.COM/en/1", "http://www.example.com/en/x?y", "http://a.www.example.com/en/", "https://example.com", "http://notexample.com/en/", "x://net/es/1", "http://a.net/es", "http://a.net/EN/#/es/", "http://org/com/", "://com/"]
-
-    def judge(url):
-        rest = url.partition("://")[2] if url else ""
-        cut = min((rest.find(c) for c in "/?#" if c in rest), default=len(rest))
-        host, path = rest[:cut].lower(), rest[cut:].partition("?")[0].partition("#")[0]
-        fits = [(len(r), r, v) for r, v in rules for h, _, p in [r.partition("/")] if ("." + host).endswith("." + h) and path.startswith("/" + p)]
-        return (host, path, *(max(fits)[1:] if fits else (None, "allow")))
-
     pages = spark.createDataFrame([(i, u, "kept") for i, u in enumerate(urls)], "page_id long, url string, key string")
-    found = url_filter.filter_urls(pages, spark.createDataFrame(rules, "rule string, verdict string")).collect()
-    assert {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in found} == {i: judge(u) for i, u in enumerate(urls)}
+    listed = spark.createDataFrame(rules, "rule string, verdict string")
+    found = url_filter.filter_urls(pages, listed).collect()
+    assert {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in found} == {i: judge(u, rules) for i, u in enumerate(urls)}
     assert {r["key"] for r in found} == {"kept"}
+    assert url_filter.filter_urls(pages.limit(0), listed).count() == 0
+    assert {(r["rule"], r["verdict"]) for r in url_filter.filter_urls(pages, listed.limit(0)).collect()} == {(None, "allow")}
+
+
+def test_rules_of_many_shapes_in_one_part_or_several(spark):
+    rng = random.Random(3)
+    name = lambda: "".join(rng.choice("ab") for _ in range(rng.randint(1, 3)))
+    address = lambda labels, steps: ".".join(name() for _ in range(rng.randint(1, labels))) + "".join("/" + name() for _ in range(rng.randint(0, steps)))
+    rules = sorted({address(4, 6): rng.choice(("allow", "block")) for _ in range(600)}.items())
+    urls = [f"http://{address(6, 9)}" for _ in range(1500)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    want = {i: judge(u, rules) for i, u in enumerate(urls)}
+    assert len({rule for _, _, rule, _ in want.values()}) > 50
+    for most in (1000, 250):
+        found = url_filter.filter_urls(pages, spark.createDataFrame(rules, "rule string, verdict string"), most).collect()
+        assert {r["page_id"]: (r["host"], r["path"], r["rule"], r["verdict"]) for r in found} == want
 
 
 def test_archives_give_back_every_page(spark, scratch):
