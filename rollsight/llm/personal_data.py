@@ -237,14 +237,11 @@ def fit_texts(texts: list[str]) -> Model:
 
 
 def spans_of(texts: list[str], model: Model) -> list[list[dict]]:
-    """All spans of each text in order; those that no pattern matched come from the field.
-
-    The field only spreads labels that patterns gave, so it is left out of texts without any.
-    """
+    """All spans of each text in order; those that no pattern matched come from the field, which judges every text."""
     field, parts = Field(), []
     for text in texts:
         spans = matched_spans(text)
-        words = _words(text, spans) if spans else []
+        words = _words(text, spans)
         nodes = _add_text(field, text, words, [label for *_, label in words])
         field.link_alike([(node, text[start:end]) for node, (start, end, _) in zip(nodes, words)])
         parts.append((spans, words, nodes))

@@ -75,3 +75,11 @@ def test_an_empty_table_teaches_nothing(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert docs.select(pd.find_personal_data(F.col("text"), pd.fit(docs))).count() == 0
     assert [s["kind"] for s in pd.spans_of(["a@b.example, a@b.exampel"], pd.fit_texts([]))[0]] == ["email", "email"]
+
+
+def test_texts_without_any_match_are_judged_too():
+    rng = random.Random(11)
+    octets = lambda: ".".join(str(rng.randrange(256)) for _ in range(4))
+    model = pd.fit_texts([f"Host {octets()} serves {rng.randrange(1000)} users of m{i}@mail.example and room {rng.randrange(100)}." for i in range(150)])
+    found = pd.spans_of(["Ask 10.2.3.400 now", "nothing here", "Room 12 has 3 doors"], model)
+    assert found == [[{"kind": "ip", "start": 4, "end": 14, "matched": False}], [], []]
