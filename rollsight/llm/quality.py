@@ -1,11 +1,10 @@
 """Quality filter: perplexity under a Kneser-Ney word model of trusted text.
 
-The model is an interpolated modified Kneser-Ney trigram model.  Its counts, continuation counts
-and discounts come from grouped counts and joins over a bounded sample of trusted texts.  The
-finished table is cut into shards of the key space and broadcast; workers look up each text's n-grams
-in it and get one perplexity for the whole text, so no n-gram of a document is shuffled.  The table must fit
-in the memory of the driver and of each worker.  A text is kept if its perplexity
-does not exceed the limit of its language, a quantile over trusted texts that the model has not seen.
+The model is an interpolated modified Kneser-Ney trigram model of all trusted texts but those that set the limits.  It is never in
+one place: words are dealt out by the word before them, so that the trigrams of the trusted texts meet those of the judged
+documents part by part.  Each part gives every document the sum of its words' log probabilities, and the sums are added up.
+Only the probabilities of single words are broadcast.  A text is kept if its perplexity does not exceed the limit of its
+language, a quantile over trusted texts that the model has not seen.
 """
 
 from collections.abc import Iterator as Rows
@@ -15,19 +14,19 @@ from typing import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollsight.llm.tables import bounded_sample, small_side, written
-from rollsight.llm.words import chunks, combine, hash_words, mix, sum_by_text
+from rollsight.llm.tables import small_side, written
+from rollsight.llm.words import chunks, combine, hash_words, mix, row_of_word, sum_by_text
 
 EDGE = np.uint64(0x1D0C5E0F)
-PER_LANGUAGE = 1_500
 QUANTILE = 0.995
 SLACK = 1.25
-SHARDS = 64
-SHARD_BITS = 6
+LEAST_PARTS, PART_BYTES = 64, 32 << 20
+CHUNK_BYTES, CHUNK_ROWS = 4 << 20, 1 << 16
 BACKOFF = np.uint64(0xB0FF << 40)
+BLOCKS = "part int, judged boolean, chunk long, n int, tokens binary, texts binary, sizes binary"
 
 
 @dataclass
@@ -55,138 +54,175 @@ def _pair(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before << np.uint64(32) | word)
 
 
-def trigram_counts(texts: DataFrame) -> DataFrame:
-    """Count ``n`` of every trigram of ``text``: ``second``, ``before`` and ``word``, in partitions by ``before``."""
-    names = ["second", "before", "word"]
+Table = tuple[np.ndarray, np.ndarray]
 
-    def count(batches: Rows[pa.RecordBatch]) -> Rows[pa.RecordBatch]:
-        for batch in batches:
-            for _, part in chunks(batch.column(0)):
-                grams = Grams.of(part)
-                _, first, counts = np.unique(combine(_pair(grams.second, grams.before), grams.word), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([*(pa.array(getattr(grams, c)[first].astype(np.uint32).view(np.int32)) for c in names), pa.array(counts, pa.int32())], [*names, "n"])
 
-    found = texts.select("text").mapInArrow(count, "second int, before int, word int, n int")
-    return found.repartition("before").groupBy(*names).agg(F.sum("n").cast("int").alias("n"))
+def _find(table: Table, keys: np.ndarray) -> np.ndarray:
+    """Value of each key, NaN where it is missing."""
+    known, values = table
+    if not len(known):
+        return np.full(len(keys), np.nan)
+    distinct, place = np.unique(keys, return_inverse=True)
+    at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
+    return np.where(known[at] == distinct, values[at].astype(np.float64), np.nan)[place]
 
 
-def _discount(counts: DataFrame, n: Column) -> Column:
-    """What is taken off an n-gram seen ``n`` times, from the numbers of n-grams seen one to four times."""
-    found = {r["n"]: r["count"] for r in counts.where("n <= 4").groupBy("n").count().collect()}
-    seen = [max(1, found.get(i, 0)) for i in range(1, 5)]
+def _discounts(seen: dict[int, int]) -> np.ndarray:
+    """What is taken off an n-gram seen once, twice or more often, from the numbers of n-grams seen one to four times."""
+    seen = [max(1, seen.get(i, 0)) for i in range(1, 5)]
     rate = seen[0] / (seen[0] + 2 * seen[1])
-    off = [min(i - 0.1, max(0.1, i - (i + 1) * rate * seen[i] / seen[i - 1])) for i in (1, 2, 3)]
-    return F.when(n == 1, off[0]).when(n == 2, off[1]).otherwise(off[2])
-
-
-Table = tuple[np.ndarray, np.ndarray]
+    return np.array([min(i - 0.1, max(0.1, i - (i + 1) * rate * seen[i] / seen[i - 1])) for i in (1, 2, 3)])
 
 
-def _shard(keys: np.ndarray) -> np.ndarray:
-    return (keys >> np.uint64(64 - SHARD_BITS)).astype(np.int8)
+def _off(n: np.ndarray, discounts: np.ndarray) -> np.ndarray:
+    return discounts[np.minimum(n, 3) - 1]
 
 
-def _short(keys: np.ndarray) -> np.ndarray:
-    """The 32 bits after those of the shard; within a shard they tell n-grams apart well enough."""
-    return (keys >> np.uint64(32 - SHARD_BITS)).astype(np.uint32)
-
+@dataclass
+class Singles:
+    """What all parts of the model share: probabilities of single words and the discounts of pairs and trigrams.
 
-def _table(keys: np.ndarray, values: np.ndarray) -> Table:
-    keys, first = np.unique(keys, return_index=True)
-    return keys, values[first].astype(np.float32)
+    ``ranks`` numbers the words from the likeliest, 1, and ``ranked`` holds them in that order; 0 is any other word.
+    """
 
+    words: Table
+    unknown: float
+    pairs: np.ndarray
+    trigrams: np.ndarray
+    ranks: np.ndarray
+    ranked: np.ndarray
 
-def _find(table: Table, keys: np.ndarray) -> np.ndarray:
-    """Value of each key, NaN where it is missing."""
-    known, values = table
-    if not len(known):
-        return np.full(len(keys), np.nan, np.float32)
-    at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
-    return np.where(known[at] == keys, values[at].astype(np.float32), np.float32(np.nan))
+    def rank(self, words: np.ndarray) -> np.ndarray:
+        return np.nan_to_num(_find((self.words[0], self.ranks), words)).astype(np.uint32)
 
 
 @dataclass
 class WordModel:
-    """Log10 probabilities of words, and shards of those of longer n-grams and of back-off weights."""
+    """Log10 probabilities of trigrams and pairs, and back-off weights, for some or all of the middle words."""
 
-    words: Table
-    shards: list[Table]
-    unknown: float
+    singles: Singles
+    table: Table
 
-    def look_up(self, keys: np.ndarray) -> np.ndarray:
-        """A merge join of the distinct keys with every shard."""
-        distinct, place = np.unique(keys, return_inverse=True)
-        cuts, short = np.searchsorted(_shard(distinct), np.arange(SHARDS + 1)), _short(distinct)
-        return np.concatenate([_find(shard, short[a:b]) for shard, a, b in zip(self.shards, cuts, cuts[1:])])[place]
+    @classmethod
+    def of(cls, singles: Singles, second: np.ndarray, before: np.ndarray, word: np.ndarray) -> "WordModel":
+        """From all tokens that follow the words in ``before``."""
+        triples, first, n = np.unique(combine(_pair(second, before), word), return_index=True, return_counts=True)
+        second, before, word = second[first], before[first], word[first]
+        pairs, first, pair, follows = np.unique(_pair(before, word), return_index=True, return_inverse=True, return_counts=True)
+        contexts, context = np.unique(_pair(second, before), return_inverse=True)
+        middles, after_one = np.unique(before, return_counts=True)
+        middle = np.searchsorted(middles, before[first])
+        off_pair, off_triple = _off(follows, singles.pairs), _off(n, singles.trigrams)
+        after_two = np.bincount(context, n, len(contexts))
+        share_one = np.bincount(middle, off_pair, len(middles)) / after_one
+        share_two = np.bincount(context, off_triple, len(contexts)) / after_two
+        p_pair = (follows - off_pair) / after_one[middle] + share_one[middle] * _find(singles.words, word[first])
+        p_triple = (n - off_triple) / after_two[context] + share_two[context] * p_pair[pair]
+        keys = np.concatenate([triples, pairs, mix(contexts ^ BACKOFF), mix(middles ^ BACKOFF)])
+        order = np.argsort(keys)
+        return cls(singles, (keys[order], np.log10(np.concatenate([p_triple, p_pair, share_two, share_one]))[order].astype(np.float32)))
 
     def log_probabilities(self, grams: Grams) -> np.ndarray:
         """log10 probability of every token after the two before it."""
         context = _pair(grams.second, grams.before)
-        score = self.look_up(combine(context, grams.word))
+        score = _find(self.table, combine(context, grams.word))
         left = np.flatnonzero(np.isnan(score))
-        pair = self.look_up(_pair(grams.before[left], grams.word[left]))
+        pair = _find(self.table, _pair(grams.before[left], grams.word[left]))
         deeper = np.flatnonzero(np.isnan(pair))
         rest = left[deeper]
-        single = np.nan_to_num(_find(self.words, grams.word[rest]), nan=self.unknown)
-        pair[deeper] = np.nan_to_num(self.look_up(mix(grams.before[rest] ^ BACKOFF))) + single
-        score[left] = np.nan_to_num(self.look_up(mix(context[left] ^ BACKOFF))) + pair
+        single = np.log10(np.nan_to_num(_find(self.singles.words, grams.word[rest]), nan=self.singles.unknown))
+        pair[deeper] = np.nan_to_num(_find(self.table, mix(grams.before[rest] ^ BACKOFF))) + single
+        score[left] = np.nan_to_num(_find(self.table, mix(context[left] ^ BACKOFF))) + pair
         return score
 
 
-def fit(texts: DataFrame) -> WordModel:
-    """Train on all rows of ``texts``, which the caller bounds; without any word, every text is equally likely.
+def _planes(values: np.ndarray) -> bytes:
+    """First bytes, then second bytes and so on, which compress better."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
 
-    Everything about a trigram but the probability of its last word is found among the trigrams with the same
-    middle word, so one exchange by that word serves all sums.
+
+def dealt_tokens(texts: DataFrame, parts: int, judged: bool, sent: Broadcast | None = None) -> DataFrame:
+    """Every token of ``text`` with the two before it, in blocks by part and chunk of texts; the word before it decides on the part.
+
+    Words are hashes or, if ``Singles`` are sent, their shorter ranks.  The first block of a chunk also holds the hashes
+    of its texts, from column ``text_hash``, and their numbers of tokens.
     """
-    counts = written(trigram_counts(texts), "trigram-counts")
-    pairs = counts.groupBy("before", "word").agg(F.count("*").alias("n"))
-    words = written(pairs.groupBy("word").agg(F.count("*").alias("n")), "word-counts")
-    vocabulary = words.count() + 1
-    off = _discount(words, F.col("n"))
-    total, spared = words.agg(F.sum("n"), F.sum(off)).first()
-    share = spared / total if total else 1.0
-    single = words.select("word", ((F.col("n") - off) / F.lit(total) + share / vocabulary).alias("p")).toArrow()
-    chance = _table(single["word"].to_numpy().view(np.uint32).astype(np.uint64), single["p"].to_numpy())
-
-    by = lambda *names: Window.partitionBy(*names)
-    off_pair, off_triple = _discount(pairs, F.col("follows")), _discount(counts, F.col("n"))
-    smoothed = (
-        counts.repartition("before")
-        .withColumn("follows", F.count("*").over(by("before", "word")))
-        .withColumn("after_one", F.count("*").over(by("before")))
-        .withColumn("share_one", F.sum(off_pair / F.col("follows")).over(by("before")) / F.col("after_one"))
-        .withColumn("after_two", F.sum("n").over(by("before", "second")))
-        .withColumn("share_two", F.sum(off_triple).over(by("before", "second")) / F.col("after_two"))
-        .select("second", "before", "word", "share_one", "share_two", ((F.col("follows") - off_pair) / F.col("after_one")).alias("own_pair"), ((F.col("n") - off_triple) / F.col("after_two")).alias("own_triple"))
-    )
-    sent = texts.sparkSession.sparkContext.broadcast(chance)
-
-    def entries(batches: Rows[pa.RecordBatch]) -> Rows[pa.RecordBatch]:
+
+    def deal(batches: Rows[pa.RecordBatch]) -> Rows[pa.RecordBatch]:
         for batch in batches:
-            second, before, word = (batch.column(i).to_numpy().view(np.uint32).astype(np.uint64) for i in range(3))
-            share_one, share_two, own_pair, own_triple = (batch.column(i).to_numpy() for i in range(3, 7))
-            p_pair = own_pair + share_one * _find(sent.value, word)
-            context = _pair(second, before)
-            keys = np.concatenate([combine(context, word), _pair(before, word), mix(context ^ BACKOFF), mix(before ^ BACKOFF)])
-            keys, values = _table(keys, np.log10(np.concatenate([own_triple + share_two * p_pair, p_pair, share_two, share_one])))
-            cuts, short = np.searchsorted(_shard(keys), np.arange(SHARDS + 1)), _short(keys)
-            used = np.flatnonzero(np.diff(cuts))
-            blocks = [pa.array([x[cuts[s] : cuts[s + 1]].tobytes() for s in used], pa.binary()) for x in (short, values)]
-            yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), *blocks], ["shard", "keys", "values"])
-
-    def gather(blocks: pa.Table) -> pa.Table:
-        keys, values = _table(*(np.concatenate([np.frombuffer(b, kind) for b in blocks.column(c).to_pylist()]) for c, kind in (("keys", np.uint32), ("values", np.float32))))
-        whole = [pa.array([x.tobytes()], pa.binary()) for x in (keys, values.astype(np.float16))]
-        return pa.table([blocks.column("shard").slice(0, 1), *whole], ["shard", "keys", "values"])
-
-    # Workers sort and merge the shards, so the driver holds little more than the finished model.
-    schema = "shard long, keys binary, values binary"
-    table = written(smoothed.mapInArrow(entries, schema).groupBy("shard").applyInArrow(gather, schema), "word-model")
-    shards = [(np.zeros(0, np.uint32), np.zeros(0, np.float16))] * SHARDS
-    for r in table.toLocalIterator():
-        shards[r["shard"]] = (np.frombuffer(r["keys"], np.uint32), np.frombuffer(r["values"], np.float16))
-    return WordModel((chance[0], np.log10(chance[1])), shards, float(np.log10(share / vocabulary)))
+            hashes = batch.column(1).to_numpy()
+            for start, texts in chunks(batch.column(0), CHUNK_BYTES, CHUNK_ROWS):
+                grams, ids = Grams.of(texts), hashes[start : start + len(texts)]
+                chunk = int(np.bitwise_xor.reduce(mix(ids.view(np.uint64) + np.arange(len(ids), dtype=np.uint64))).view(np.int64))
+                part = grams.before % np.uint64(parts)
+                order = np.argsort(part << np.uint64(32) | grams.before, kind="stable")
+                cuts = np.searchsorted(part[order], np.arange(parts + 1))
+                words = [(sent.value.rank(x) if sent else x.astype(np.uint32))[order] for x in (grams.second, grams.before, grams.word)]
+                columns = [*words, row_of_word(grams.bounds).astype(np.uint16)[order]]
+                heads = [ids.tobytes(), np.diff(grams.bounds).astype(np.int32).tobytes()]
+                rows = []
+                for i in np.flatnonzero(np.diff(cuts)):
+                    a, b = cuts[i], cuts[i + 1]
+                    packed = pa.compress(b"".join(_planes(x[a:b]) for x in columns), "zstd", asbytes=True)
+                    rows.append((int(i), judged, chunk, int(b - a), packed, *([None, None] if rows else heads)))
+                yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], names)
+
+    names = ["part", "judged", "chunk", "n", "tokens", "texts", "sizes"]
+    kinds = [pa.int32(), pa.bool_(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    return texts.select("text", "text_hash").mapInArrow(deal, BLOCKS)
+
+
+def _unpacked(tokens: bytes, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``second``, ``before``, ``word`` and the place of the text of each token in a block."""
+    planes = np.frombuffer(pa.decompress(tokens, 14 * n, "zstd", asbytes=True), np.uint8).reshape(14, n)
+    second, before, word = (np.ascontiguousarray(planes[i : i + 4].T).view(np.uint32)[:, 0].astype(np.uint64) for i in (0, 4, 8))
+    return second, before, word, np.ascontiguousarray(planes[12:].T).view(np.uint16)[:, 0]
+
+
+def _joined(blocks: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
+    return [np.concatenate([np.zeros(0, np.uint64), *(b[i] for b in blocks)]) for i in range(3)]
+
+
+def _read(tokens: pa.Array, sizes: pa.Array) -> list[tuple[np.ndarray, ...]]:
+    return [_unpacked(t, n) for t, n in zip(tokens.to_pylist(), sizes.to_pylist())]
+
+
+def singles_of(blocks: DataFrame, parts: int) -> Singles:
+    """From dealt tokens; without any word, every text is equally likely."""
+
+    def count(batches: Rows[pa.RecordBatch]) -> Rows[pa.RecordBatch]:
+        second, before, word = _joined([block for batch in batches for block in _read(batch.column(0), batch.column(1))])
+        _, first, n = np.unique(combine(_pair(second, before), word), return_index=True, return_counts=True)
+        before, word = before[first], word[first]
+        _, first, follows = np.unique(_pair(before, word), return_index=True, return_counts=True)
+        for kind, (keys, counts) in enumerate(np.unique(x, return_counts=True) for x in (word[first], follows[follows <= 4], n[n <= 4])):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(keys), kind, np.int32)), pa.array(keys.astype(np.int64)), pa.array(counts.astype(np.int64))], ["kind", "key", "n"])
+
+    counted = blocks.repartition(parts, "part").select("tokens", "n").mapInArrow(count, "kind int, key long, n long")
+    found = counted.groupBy("kind", "key").agg(F.sum("n").alias("n")).toArrow()
+    kind, keys, n = (found.column(c).to_numpy() for c in ("kind", "key", "n"))
+    pairs, trigrams = (_discounts(dict(zip(keys[kind == k].tolist(), n[kind == k].tolist()))) for k in (1, 2))
+    words, n = keys[kind == 0].astype(np.uint64), n[kind == 0]
+    off = _off(n, _discounts(dict(enumerate(np.bincount(n[n <= 4]).tolist()))))
+    total = n.sum()
+    unknown = (off.sum() / total if total else 1.0) / (len(words) + 1)
+    order = np.argsort(words)
+    words, n, off = words[order], n[order], off[order]
+    likeliest, ranks = np.argsort(-n, kind="stable"), np.zeros(len(n), np.uint32)
+    ranks[likeliest] = np.arange(1, len(n) + 1)
+    none = np.array([1 << 32], np.uint64)
+    return Singles((words, ((n - off) / max(1, total) + unknown).astype(np.float32)), float(unknown), pairs, trigrams, ranks, np.concatenate([none, words[likeliest]]))
+
+
+def _hashed(texts: DataFrame) -> DataFrame:
+    return texts.where("text is not null").select("text", F.xxhash64("text").alias("text_hash"))
+
+
+def fit(texts: DataFrame) -> WordModel:
+    """The whole model in memory, for texts that are few enough for that."""
+    blocks = dealt_tokens(_hashed(texts), 1, False)
+    found = blocks.select("tokens", "n").toArrow()
+    return WordModel.of(singles_of(blocks, 1), *_joined(_read(found["tokens"], found["n"])))
 
 
 def perplexity(text: Column, sent: Broadcast) -> Column:
@@ -204,31 +240,75 @@ def perplexity(text: Column, sent: Broadcast) -> Column:
     return F.arrow_udf(judge, "double")(text)
 
 
-def trusted_texts(docs: DataFrame, labels: DataFrame, per_language: int = PER_LANGUAGE) -> DataFrame:
-    """``text`` and ``lang`` of documents labelled good and not toxic, with about twice ``per_language`` different texts in each language.
+def perplexities(texts: DataFrame, trusted: DataFrame) -> DataFrame:
+    """``text_hash`` and ``perplexity`` of every different text of ``texts`` under the model of all texts of ``trusted``; both have ``text`` and ``text_hash``."""
+    parts = LEAST_PARTS + (trusted.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    sent = texts.sparkSession.sparkContext.broadcast(singles_of(dealt_tokens(trusted, parts, False), parts))
 
-    ``labels`` has ``doc_id``, ``quality`` and ``toxic``.  Only ids and hashes of texts are joined; the texts of the chosen few are read after that.
+    def judge(batches: Rows[pa.RecordBatch]) -> Rows[pa.RecordBatch]:
+        """The tokens to learn from come first in each part."""
+        last, seen, model = None, [], None
+        for batch in batches:
+            sums = []
+            for part, judged, n, tokens in zip(*(batch.column(c).to_pylist() for c in ("part", "judged", "n", "tokens"))):
+                if part != last:
+                    last, seen, model = part, [], None
+                *ranks, text = _unpacked(tokens, n)
+                second, before, word = (sent.value.ranked[x] for x in ranks)
+                if not judged:
+                    seen.append((second, before, word))
+                    continue
+                if model is None:
+                    model, seen = WordModel.of(sent.value, *_joined(seen)), []
+                sums.append(np.bincount(text, model.log_probabilities(Grams(second, before, word, np.array([0, n])))).astype(np.float32).tobytes())
+            rows = batch.filter(batch.column("judged"))
+            yield pa.RecordBatch.from_arrays([*(rows.column(c) for c in ("chunk", "part", "texts", "sizes")), pa.array(sums, pa.binary())], ["chunk", "part", "texts", "sizes", "sums"])
+
+    def add_up(blocks: pa.Table) -> pa.Table:
+        """Equal chunks have equal blocks, of which one counts."""
+        found = {r["part"]: r for r in blocks.to_pylist()}
+        head = next(r for r in found.values() if r["texts"])
+        n, total = np.frombuffer(head["sizes"], np.int32), np.zeros(len(head["sizes"]) // 4)
+        for part in sorted(found):
+            sums = np.frombuffer(found[part]["sums"], np.float32)
+            total[: len(sums)] += sums
+        x = np.where(n > 1, 10 ** np.minimum(300, -total / n), np.nan)
+        return pa.table([pa.array(np.frombuffer(head["texts"], np.int64)), pa.array(x, from_pandas=True)], ["text_hash", "perplexity"])
+
+    blocks = dealt_tokens(trusted, parts, False, sent).union(dealt_tokens(texts, parts, True, sent)).repartition(parts, "part").sortWithinPartitions("part", "judged")
+    sums = blocks.mapInArrow(judge, "chunk long, part int, texts binary, sizes binary, sums binary")
+    found = sums.groupBy("chunk").applyInArrow(add_up, "text_hash long, perplexity double")
+    return found.groupBy("text_hash").agg(F.min("perplexity").alias("perplexity"))
+
+
+def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``text`` and ``lang`` of all documents labelled good and not toxic, one for each different text of a language.
+
+    ``labels`` has ``doc_id``, ``quality`` and ``toxic``.  Only ids and hashes of texts are joined and compared; the texts are read after that.
     """
     good = labels.where("quality = 1 and toxic = 0").select("doc_id").distinct()
     hashed = docs.where("text is not null").select("doc_id", "lang", F.xxhash64("text").alias("hash"))
-    ids = bounded_sample(hashed.join(good, "doc_id", "left_semi"), "lang", "hash", 2 * per_language)
-    return docs.join(small_side(written(ids.select("doc_id"), "trusted-ids")), "doc_id", "left_semi").select("text", "lang")
+    ids = hashed.join(good, "doc_id", "left_semi").groupBy("lang", "hash").agg(F.min("doc_id").alias("doc_id"))
+    return docs.join(small_side(written(ids.select("doc_id").distinct(), "trusted-ids")), "doc_id", "left_semi").select("text", "lang")
 
 
-def judge_quality(docs: DataFrame, trusted: DataFrame, per_language: int = PER_LANGUAGE, quantile: float = QUANTILE, slack: float = SLACK) -> DataFrame:
+def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTILE, slack: float = SLACK) -> DataFrame:
     """``docs`` with ``perplexity``, the ``max_perplexity`` of its language and ``good``.
 
-    ``trusted`` has ``text`` and ``lang``.  About ``per_language`` of its texts in each language train the model, and as many
-    others set the limit: ``slack`` times the ``quantile`` of their perplexities.  A language without trusted texts, null
+    ``trusted`` has ``text`` and ``lang``.  Half of its different texts train the model, and the others set the
+    limit of their language: ``slack`` times the ``quantile`` of their perplexities.  A language without trusted texts, null
     included, gets the highest limit of all.  A text without words is not good.  Without any
     trusted text everything that has words is good.  Columns of these names are replaced.
     """
     fold = F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(2))
-    sample = written(bounded_sample(trusted.where("text is not null"), "lang", "text", 2 * per_language).select("text", "lang", fold.alias("fold")), "trusted-texts")
-    model = docs.sparkSession.sparkContext.broadcast(fit(sample.where("fold = 0")))
-    limits = {r["lang"]: r["q"] * slack for r in sample.where("fold = 1").select("lang", perplexity(F.col("text"), model).alias("x")).groupBy("lang").agg(F.percentile("x", F.lit(quantile)).alias("q")).collect() if r["q"] is not None}
+    known = written(trusted.where("text is not null").select("text", "lang").distinct().select("text", "lang", F.xxhash64("text").alias("text_hash"), fold.alias("fold")), "trusted-texts")
+    held = known.where("fold = 1")
+    texts = _hashed(docs).union(held.select("text", "text_hash"))
+    found = written(perplexities(texts, known.where("fold = 0")), "perplexities")
+    limits = {r["lang"]: r["q"] * slack for r in held.where("lang is not null").select("lang", "text_hash").join(found, "text_hash").groupBy("lang").agg(F.percentile("perplexity", F.lit(quantile)).alias("q")).collect() if r["q"] is not None}
     limit = F.lit(max(limits.values(), default=float("inf")))
     for lang, most in limits.items():
         limit = F.when(F.col("lang") == lang, most).otherwise(limit)
-    judged = docs.withColumn("perplexity", perplexity(F.col("text"), model)).withColumn("max_perplexity", limit)
+    judged = docs.join(small_side(found.toDF("judged_text", "judged_perplexity")), F.xxhash64(docs["text"]) == F.col("judged_text"), "left")
+    judged = judged.withColumn("perplexity", F.col("judged_perplexity")).withColumn("max_perplexity", limit).drop("judged_text", "judged_perplexity")
     return judged.withColumn("good", F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False)))

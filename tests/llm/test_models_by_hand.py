@@ -66,6 +66,20 @@ def test_perplexity_follows_the_definition(spark):
     assert {found[i] for i in range(len(texts), len(texts) + 3)} == {None}
 
 
+def test_all_trusted_texts_train_the_model_and_set_the_limits(spark):
+    """More texts than a bounded sample of some thousand would take, against the definition."""
+    rng = random.Random(24)
+    texts = sorted({words(rng, rng.randint(3, 9)) for _ in range(9_000)})
+    trusted = spark.createDataFrame([(t, "a") for t in texts], "text string, lang string")
+    fold = F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(2)).alias("fold")
+    plain = KneserNey([r["text"] for r in trusted.select("text", fold).where("fold = 0").collect()])
+    asked = [*texts[:20], "never seen", "w1 never w2", words(rng, 150), texts[0]]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate([*asked, None, ""])], "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["perplexity"] for r in quality.judge_quality(docs, trusted).collect()}
+    assert [found[i] for i in range(len(asked))] == pytest.approx([plain.perplexity(t) for t in asked], rel=1e-4)
+    assert found[len(asked)] is None and found[len(asked) + 1] is None
+
+
 def test_quality_of_repeated_very_long_and_no_rows(spark):
     rng = random.Random(22)
     trusted = spark.createDataFrame([(words(rng, 30), "a") for _ in range(100)], "text string, lang string")

@@ -108,10 +108,10 @@ def test_copies_do_not_crowd_other_texts_out_of_samples(spark):
     rows = [(i, t, "a", None, "x") for i, t in enumerate(texts)] + [(10_000 + i, t, "b", None, "x") for i, t in enumerate(texts[-30:])]
     docs = spark.createDataFrame(rows, DOCS)
     labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
-    for found in (bounded_sample(docs, "lang", "text", 200), quality.trusted_texts(docs, labels, 100)):
+    for found, least, most in ((bounded_sample(docs, "lang", "text", 200), 151, 249), (quality.trusted_texts(docs, labels), 401, 401)):
         sample = [(r["lang"], r["text"]) for r in found.collect()]
         assert len(set(sample)) == len(sample)
-        assert 150 < sum(lang == "a" for lang, _ in sample) < 250
+        assert least <= sum(lang == "a" for lang, _ in sample) <= most
         assert {t for lang, t in sample if lang == "b"} == set(texts[-30:])
 
 
