@@ -24,7 +24,7 @@ EDGE = np.uint64(0x1D0C5E0F)
 QUANTILE = 0.995
 SLACK = 1.25
 LEAST_PARTS, PART_BYTES = 64, 32 << 20
-CHUNK_BYTES, CHUNK_ROWS = 4 << 20, 1 << 16
+CHUNK_ROWS = 1 << 16
 BACKOFF = np.uint64(0xB0FF << 40)
 BLOCKS = "part int, judged boolean, chunk long, n int, tokens binary, texts binary, sizes binary"
 
@@ -62,7 +62,7 @@ def _find(table: Table, keys: np.ndarray) -> np.ndarray:
     known, values = table
     if not len(known):
         return np.full(len(keys), np.nan)
-    distinct, place = np.unique(keys, return_inverse=True)
+    distinct, place = np.unique(keys.astype(known.dtype, copy=False), return_inverse=True)
     at = np.minimum(np.searchsorted(known, distinct), len(known) - 1)
     return np.where(known[at] == distinct, values[at].astype(np.float64), np.nan)[place]
 
@@ -151,7 +151,7 @@ def dealt_tokens(texts: DataFrame, parts: int, judged: bool, sent: Broadcast | N
     def deal(batches: Rows[pa.RecordBatch]) -> Rows[pa.RecordBatch]:
         for batch in batches:
             hashes = batch.column(1).to_numpy()
-            for start, texts in chunks(batch.column(0), CHUNK_BYTES, CHUNK_ROWS):
+            for start, texts in chunks(batch.column(0), rows=CHUNK_ROWS):
                 grams, ids = Grams.of(texts), hashes[start : start + len(texts)]
                 chunk = int(np.bitwise_xor.reduce(mix(ids.view(np.uint64) + np.arange(len(ids), dtype=np.uint64))).view(np.int64))
                 part = grams.before % np.uint64(parts)
@@ -207,11 +207,10 @@ def singles_of(blocks: DataFrame, parts: int) -> Singles:
     total = n.sum()
     unknown = (off.sum() / total if total else 1.0) / (len(words) + 1)
     order = np.argsort(words)
-    words, n, off = words[order], n[order], off[order]
+    words, n, off = words[order].astype(np.uint32), n[order], off[order]
     likeliest, ranks = np.argsort(-n, kind="stable"), np.zeros(len(n), np.uint32)
     ranks[likeliest] = np.arange(1, len(n) + 1)
-    none = np.array([1 << 32], np.uint64)
-    return Singles((words, ((n - off) / max(1, total) + unknown).astype(np.float32)), float(unknown), pairs, trigrams, ranks, np.concatenate([none, words[likeliest]]))
+    return Singles((words, ((n - off) / max(1, total) + unknown).astype(np.float32)), float(unknown), pairs, trigrams, ranks, np.concatenate([np.zeros(1, np.uint32), words[likeliest]]))
 
 
 def _hashed(texts: DataFrame) -> DataFrame:
@@ -250,11 +249,12 @@ def perplexities(texts: DataFrame, trusted: DataFrame) -> DataFrame:
         last, seen, model = None, [], None
         for batch in batches:
             sums = []
-            for part, judged, n, tokens in zip(*(batch.column(c).to_pylist() for c in ("part", "judged", "n", "tokens"))):
+            for row in zip(*(batch.column(c) for c in ("part", "judged", "n", "tokens"))):
+                part, judged, n, tokens = (x.as_py() for x in row)
                 if part != last:
                     last, seen, model = part, [], None
                 *ranks, text = _unpacked(tokens, n)
-                second, before, word = (sent.value.ranked[x] for x in ranks)
+                second, before, word = (sent.value.ranked[x].astype(np.uint64) for x in ranks)
                 if not judged:
                     seen.append((second, before, word))
                     continue
