@@ -3,12 +3,14 @@
 The model is an interpolated modified Kneser-Ney trigram model of all trusted texts but those that set the limits.  It is never in
 one place: words are dealt out by the word before them, so that the trigrams of the trusted texts meet those of the judged
 documents part by part.  Each part gives every document the sum of its words' log probabilities, and the sums are added up.
-Only the probabilities of single words are broadcast.  A text is kept if its perplexity does not exceed the limit of its
+Only the probabilities of single words are broadcast.  Tokens take more room than their texts, so the documents are judged in
+slices, one after the other, and the disk holds the tokens of one slice at a time.  A text is kept if its perplexity does not exceed the limit of its
 language, a quantile over trusted texts that the model has not seen.
 """
 
 from collections.abc import Iterator as Rows
 from dataclasses import dataclass
+from functools import reduce
 from typing import Iterator
 
 import numpy as np
@@ -17,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollsight.llm.tables import small_side, written
+from rollsight.llm.tables import shuffles_freed, small_side, written
 from rollsight.llm.words import chunks, combine, hash_words, mix, row_of_word, sum_by_text
 
 EDGE = np.uint64(0x1D0C5E0F)
@@ -25,6 +27,7 @@ QUANTILE = 0.995
 SLACK = 1.25
 LEAST_PARTS, PART_BYTES = 64, 32 << 20
 CHUNK_ROWS = 1 << 16
+SLICES = 3
 BACKOFF = np.uint64(0xB0FF << 40)
 BLOCKS = "part int, judged boolean, chunk long, n int, tokens binary, texts binary, sizes binary"
 
@@ -240,7 +243,10 @@ def perplexity(text: Column, sent: Broadcast) -> Column:
 
 
 def perplexities(texts: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``text_hash`` and ``perplexity`` of every different text of ``texts`` under the model of all texts of ``trusted``; both have ``text`` and ``text_hash``."""
+    """``text_hash`` and ``perplexity`` of every different text of ``texts`` under the model of all texts of ``trusted``; both have ``text`` and ``text_hash``.
+
+    Each slice of ``texts`` is judged and written before the next one starts.
+    """
     parts = LEAST_PARTS + (trusted.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
     sent = texts.sparkSession.sparkContext.broadcast(singles_of(dealt_tokens(trusted, parts, False), parts))
 
@@ -275,10 +281,14 @@ def perplexities(texts: DataFrame, trusted: DataFrame) -> DataFrame:
         x = np.where(n > 1, 10 ** np.minimum(300, -total / n), np.nan)
         return pa.table([pa.array(np.frombuffer(head["texts"], np.int64)), pa.array(x, from_pandas=True)], ["text_hash", "perplexity"])
 
-    blocks = dealt_tokens(trusted, parts, False, sent).union(dealt_tokens(texts, parts, True, sent)).repartition(parts, "part").sortWithinPartitions("part", "judged")
-    sums = blocks.mapInArrow(judge, "chunk long, part int, texts binary, sizes binary, sums binary")
-    found = sums.groupBy("chunk").applyInArrow(add_up, "text_hash long, perplexity double")
-    return found.groupBy("text_hash").agg(F.min("perplexity").alias("perplexity"))
+    def judged(some: DataFrame) -> DataFrame:
+        blocks = dealt_tokens(trusted, parts, False, sent).union(dealt_tokens(some, parts, True, sent)).repartition(parts, "part").sortWithinPartitions("part", "judged")
+        sums = blocks.mapInArrow(judge, "chunk long, part int, texts binary, sizes binary, sums binary")
+        found = sums.groupBy("chunk").applyInArrow(add_up, "text_hash long, perplexity double")
+        return found.groupBy("text_hash").agg(F.min("perplexity").alias("perplexity"))
+
+    slices = [texts.where(F.pmod("text_hash", F.lit(SLICES)) == i) for i in range(SLICES)]
+    return reduce(DataFrame.union, [written(judged(some), "perplexities") for some in slices])
 
 
 def trusted_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -301,14 +311,16 @@ def judge_quality(docs: DataFrame, trusted: DataFrame, quantile: float = QUANTIL
     trusted text everything that has words is good.  Columns of these names are replaced.
     """
     fold = F.pmod(F.xxhash64("text", F.lit("fold")), F.lit(2))
-    known = written(trusted.where("text is not null").select("text", "lang").distinct().select("text", "lang", F.xxhash64("text").alias("text_hash"), fold.alias("fold")), "trusted-texts")
-    held = known.where("fold = 1")
-    texts = _hashed(docs).union(held.select("text", "text_hash"))
-    found = written(perplexities(texts, known.where("fold = 0")), "perplexities")
+    with shuffles_freed(docs.sparkSession):
+        known = written(trusted.where("text is not null").select("text", "lang").distinct().select("text", "lang", F.xxhash64("text").alias("text_hash"), fold.alias("fold")), "trusted-texts")
+        held, texts = known.where("fold = 1"), _hashed(docs)
+        others = written(held.select("text_hash").join(texts.select("text_hash"), "text_hash", "left_anti"), "other-texts")
+        texts = texts.union(held.join(small_side(others), "text_hash", "left_semi").select("text", "text_hash"))
+        found = perplexities(texts, known.where("fold = 0"))
     limits = {r["lang"]: r["q"] * slack for r in held.where("lang is not null").select("lang", "text_hash").join(found, "text_hash").groupBy("lang").agg(F.percentile("perplexity", F.lit(quantile)).alias("q")).collect() if r["q"] is not None}
     limit = F.lit(max(limits.values(), default=float("inf")))
     for lang, most in limits.items():
         limit = F.when(F.col("lang") == lang, most).otherwise(limit)
-    judged = docs.join(small_side(found.toDF("judged_text", "judged_perplexity")), F.xxhash64(docs["text"]) == F.col("judged_text"), "left")
+    judged = docs.withColumn("judged_text", F.xxhash64("text")).join(small_side(found.toDF("judged_text", "judged_perplexity")), "judged_text", "left")
     judged = judged.withColumn("perplexity", F.col("judged_perplexity")).withColumn("max_perplexity", limit).drop("judged_text", "judged_perplexity")
     return judged.withColumn("good", F.coalesce(F.col("perplexity") <= F.col("max_perplexity"), F.lit(False)))

@@ -1,7 +1,9 @@
 """Word model, language vectors and source targets against plain loops, on made-up texts with odd rows."""
 
 import math
+import os
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -90,6 +92,24 @@ def test_quality_of_repeated_very_long_and_no_rows(spark):
     assert quality.judge_quality(docs.limit(0), trusted).count() == 0
 
 
+def test_judging_gives_back_the_disk_of_its_shuffles(spark):
+    """Tokens take more room than the texts, so their shuffles must not stay until the session ends."""
+    rng = random.Random(25)
+    texts = [words(rng, 300) for _ in range(400)]
+    docs = spark.createDataFrame([(i, t, "a") for i, t in enumerate(texts)], "doc_id long, text string, lang string")
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled() -> dict[str, int]:
+        return {f: os.path.getsize(f) for f in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in f and os.path.exists(f)}
+
+    before, wait_until = shuffled(), time.monotonic() + 20
+    judged = quality.judge_quality(docs, docs.limit(200))
+    while (left := sum(n for f, n in shuffled().items() if f not in before)) > 50_000 and time.monotonic() < wait_until:
+        time.sleep(0.5)
+    assert left <= 50_000 < sum(map(len, texts)) / 5
+    assert judged.where("good").count() == judged.where("good").count() >= 390
+
+
 def test_language_scores_are_cosines_of_plain_trigram_vectors(spark):
     rng = random.Random(23)
     sound = {"aa": "tro kli sna ger", "bb": "moa lua nei oia"}
