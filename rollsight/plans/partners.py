@@ -40,15 +40,15 @@ def pair_partners(candidates: DataFrame, n: int = 5, least_sessions: int = 20) -
     every = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
     dealt = stocks.withColumn("block", F.pmod(F.xxhash64("TckrSymb"), F.lit(blocks)).cast("int"))
     left = dealt.withColumn("other", every)
-    right = dealt.withColumnRenamed("block", "other").withColumn("block", every)
+    right = dealt.select(F.col("TckrSymb").alias("partner"), F.col("moves").alias("partner_moves"), F.col("block").alias("other"), every.alias("block"))
 
     def compare(ours: pd.DataFrame, theirs: pd.DataFrame) -> pd.DataFrame:
-        days = {day: i for i, day in enumerate(sorted({m["day"] for side in (ours, theirs) for stock in side["moves"] for m in stock}))}
-        (x, a), (y, b) = _matrix(ours["moves"], days), _matrix(theirs["moves"], days)
+        days = {day: i for i, day in enumerate(sorted({m["day"] for side in (ours["moves"], theirs["partner_moves"]) for stock in side for m in stock}))}
+        (x, a), (y, b) = _matrix(ours["moves"], days), _matrix(theirs["partner_moves"], days)
         count, sum_x, sum_y = a @ b.T, x @ b.T, a @ y.T
         spread_x, spread_y = count * ((x * x) @ b.T) - sum_x**2, count * (a @ (y * y).T) - sum_y**2
         shared = count * (x @ y.T) - sum_x * sum_y
-        names, others = ours["TckrSymb"].to_numpy(), theirs["TckrSymb"].to_numpy()
+        names, others = ours["TckrSymb"].to_numpy(), theirs["partner"].to_numpy()
         fits = (count >= least_sessions) & (spread_x > 0) & (spread_y > 0) & (names[:, None] != others)
         with np.errstate(divide="ignore", invalid="ignore"):
             corr = np.where(fits, np.round(shared / np.sqrt(spread_x * spread_y), 6) + 0.0, -np.inf)

@@ -174,8 +174,9 @@ def test_partners_equal_every_pair_by_itself(spark, folder, block, monkeypatch):
             if other != stock and len(days) >= 20 and np.ptp(x) > 0 and np.ptp(y) > 0:
                 fits.append((-round(float(np.corrcoef(x, y)[0, 1]), 6), other, len(days), float(np.polyfit(y, x, 1)[0])))
         want |= {(stock, i): f for i, f in enumerate(sorted(fits)[:5], 1)}
-    found = {(r["TckrSymb"], r["place"]): r for r in jobs.pair_partners(spark, folder).collect()}
-    assert want and found.keys() == want.keys()
+    partners = jobs.pair_partners(spark, folder)
+    found = {(r["TckrSymb"], r["place"]): r for r in partners.collect()}
+    assert want and found.keys() == want.keys() and partners.count() == len(want)
     for key, (corr, other, days, beta) in want.items():
         r = found[key]
         assert (r["partner"], r["sessions"]) == (other, days) and r["corr"] == pytest.approx(-corr, abs=2e-6) and r["beta"] == pytest.approx(beta, rel=1e-6)
